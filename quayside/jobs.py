@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import audit, cleaning, features
+from quayside.plans import audit, cleaning, features, insights, publishing
+from quayside.session import work_path
 from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_table, read_tables
 
 
@@ -197,3 +198,116 @@ def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.eda_summary(read_tables(spark, folder, RAW_TABLES))
+
+
+# Reports
+
+
+def _clean(spark: SparkSession, folder: str) -> features.CleanTables:
+    return features.CleanTables(_raw(spark, folder))
+
+
+def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.status_breakdown(read_table(spark, folder, "shop_orders"))
+
+
+def visit_sequence_full(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.visit_sequence_full(
+        read_table(spark, folder, "shop_orders"), read_table(spark, folder, "customers")
+    ).drop("order_purchase_timestamp")
+
+
+def visit_sequence_top20(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.visit_sequence_top20(read_table(spark, folder, "shop_orders"), read_table(spark, folder, "customers"))
+
+
+def orders_without_customer(spark: SparkSession, folder: str) -> DataFrame:
+    clean = features.CleanTables(read_tables(spark, folder, ("shop_orders", "customers")))
+    return insights.orders_without_customer(clean)
+
+
+def hidden_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_table(spark, folder, "shop_orders")
+    return insights.hidden_delivered_orders(raw, cleaning.clean_orders(raw))
+
+
+def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.cohort_funnel(_clean(spark, folder))
+
+
+def feature_store_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.feature_store_checks(order_feature_store(spark, folder))
+
+
+def clean_key_assertions(spark: SparkSession, folder: str) -> DataFrame:
+    clean = _clean(spark, folder)
+    return insights.clean_key_assertions(clean, features.order_feature_store(clean.raw))
+
+
+def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    clean = _clean(spark, folder)
+    dims = features.item_dimensions(features.capped_items(clean.items), clean.products, clean.sellers)
+    return insights.seller_late_rate(dims, features.order_feature_store(clean.raw))
+
+
+def state_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.state_late_rate(order_feature_store(spark, folder))
+
+
+def category_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_late_rate(order_feature_store(spark, folder))
+
+
+def monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.monthly_late_rate(order_feature_store(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_lifetime_summary(order_feature_store(spark, folder))
+
+
+def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.payment_type_mix(clean_order_payments(spark, folder))
+
+
+def payment_item_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    clean = features.CleanTables(read_tables(spark, folder, ("order_items", "order_payments")))
+    return insights.payment_item_mismatch(clean)
+
+
+def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.repeat_customer_share(order_feature_store(spark, folder))
+
+
+def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.seller_concentration(clean_order_items(spark, folder))
+
+
+def top_categories_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.top_categories_by_revenue(item_dimensions(spark, folder))
+
+
+# Publishing. Outputs go under this library's folder in the shared checkpoint directory.
+
+
+def feature_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.refresh_feature_store(_raw(spark, folder), work_path(spark, "feature_store"))
+
+
+def feature_store_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    fs = order_feature_store(spark, folder)
+    path = publishing.export_feature_csv(fs, work_path(spark, "exports", "feature_store_csv"))
+    return publishing.read_export_lines(spark, path)
+
+
+def clean_tables_build(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.publish_clean_tables(_raw(spark, folder), work_path(spark, "clean"))
+
+
+def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    return publishing.export_reports(read_tables(spark, folder, RAW_TABLES), work_path(spark, "reports"))
+
+
+def all_phases_run(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_tables(spark, folder, RAW_TABLES, missing_ok=True)
+    return publishing.run_all_phases(spark, tables, work_path(spark, "runs"))

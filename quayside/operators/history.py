@@ -24,6 +24,15 @@ DEFAULT_ROWS_PER_SPLIT = 1_000_000
 _LAST_BUCKET = 9_000_000_000_000_000_000  # holds NULL times, which sort last
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL entity is one group too)."""
+    renamed = right.select(
+        *[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def sequence_history(
     df: DataFrame,
     key: str,
@@ -68,7 +77,7 @@ def sequence_history(
         .otherwise(F.floor((secs - F.col("__lo")) / F.col("__width")).cast("long"))
     )
     rows = (
-        df.join(heavy, key, "left")
+        _join_null_safe(df, heavy, [key], "left")
         .withColumn("__bucket", bucket)
         .withColumn("__heavy", F.col("__width").isNotNull())
         .drop("__lo", "__width")
@@ -109,7 +118,7 @@ def sequence_history(
             "__ctail"
         ),
     )
-    rows = rows.join(carry, [key, "__bucket"], "left")
+    rows = _join_null_safe(rows, carry, [key, "__bucket"], "left")
 
     ctail = F.coalesce(F.col("__ctail"), F.array())
     number = (F.coalesce(F.col("__ccnt"), F.lit(0)) + F.col("__rn")).cast("int")

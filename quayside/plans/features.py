@@ -16,6 +16,7 @@ Per-order rollups are aggregated before they are joined, so no join can multiply
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,18 +70,40 @@ FEATURE_COLUMNS = (
 
 
 class CleanTables:
-    """The six cleaned tables, built lazily once from the raw ones and shared by every step."""
+    """The six cleaned tables, each built lazily on first use from the raw ones and then shared.
+
+    Only the raw tables a caller actually touches need to be present in ``raw``.
+    """
 
     def __init__(self, raw: Mapping[str, DataFrame], validate: bool = True):
         self.raw = raw
-        self.orders = cleaning.clean_orders(raw["shop_orders"])
-        self.items = cleaning.clean_order_items(raw["order_items"])
-        self.customers = cleaning.clean_customers(raw["customers"])
-        self.products = cleaning.clean_products(
-            raw["products"], raw["product_category_translation"], validate=validate
+        self.validate = validate
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return cleaning.clean_orders(self.raw["shop_orders"])
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return cleaning.clean_order_items(self.raw["order_items"])
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return cleaning.clean_customers(self.raw["customers"])
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return cleaning.clean_products(
+            self.raw["products"], self.raw["product_category_translation"], validate=self.validate
         )
-        self.sellers = cleaning.clean_sellers(raw["sellers"])
-        self.payments = cleaning.clean_order_payments(raw["order_payments"])
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return cleaning.clean_sellers(self.raw["sellers"])
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return cleaning.clean_order_payments(self.raw["order_payments"])
 
 
 def price_caps(items: DataFrame, p: float = CAP_PERCENTILE) -> DataFrame:
