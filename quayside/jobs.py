@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import audit, cleaning, features, insights, publishing
+from quayside.plans import audit, cleaning, features, insights, publishing, upserts
 from quayside.session import work_path
+from quayside.streaming import cleaning as stream_cleaning
+from quayside.streaming import counters as stream_counters
+from quayside.streaming import features as stream_features
+from quayside.streaming.changelog import source_tag
 from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_table, read_tables
 
 
@@ -311,3 +315,64 @@ def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def all_phases_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_tables(spark, folder, RAW_TABLES, missing_ok=True)
     return publishing.run_all_phases(spark, tables, work_path(spark, "runs"))
+
+
+# Streams. Each source folder keeps its own checkpoint and change log, so a rerun resumes.
+
+
+def _stream_root(spark: SparkSession, name: str, folder: str) -> str:
+    return work_path(spark, "streams", name, source_tag(folder))
+
+
+def streaming_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_cleaning.streaming_order_dedup(spark, folder, _stream_root(spark, "order_dedup", folder))
+
+
+def streaming_item_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_cleaning.streaming_item_dedup(spark, folder, _stream_root(spark, "item_dedup", folder))
+
+
+def streaming_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_counters.streaming_status_counts(spark, folder, _stream_root(spark, "status_counts", folder))
+
+
+def streaming_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_counters.streaming_daily_orders(spark, folder, _stream_root(spark, "daily_orders", folder))
+
+
+def streaming_defect_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_counters.streaming_defect_counters(spark, folder, _stream_root(spark, "defect_counters", folder))
+
+
+def streaming_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_features.streaming_feature_store(spark, folder, _stream_root(spark, "feature_store", folder))
+
+
+# Upserts: an initial load, then a second load merged into the store.
+
+UPSERT_ORDERS_CUTOFF = "2018-01-01 00:00:00"
+UPSERT_PAYMENTS_SPLIT = "8"
+
+
+def upsert_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, folder, "shop_orders")
+    early = F.col("order_purchase_timestamp") < F.lit(UPSERT_ORDERS_CUTOFF).cast("timestamp_ntz")
+    root = work_path(spark, "upserts", "clean_orders", source_tag(folder))
+    upserts.start_store(raw.where(early), root, "shop_orders")
+    kept = upserts.merge_load(raw.where(~F.coalesce(early, F.lit(False))), root, "shop_orders")
+    return upserts.cleaned(kept, "shop_orders")
+
+
+def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from quayside.functions.text import trim_spaces
+
+    raw = read_table(spark, folder, "order_payments")
+    first = trim_spaces("order_id") < F.lit(UPSERT_PAYMENTS_SPLIT)
+    root = work_path(spark, "upserts", "clean_order_payments", source_tag(folder))
+    upserts.start_store(raw.where(first), root, "order_payments")
+    kept = upserts.merge_load(raw.where(~F.coalesce(first, F.lit(False))), root, "order_payments")
+    return upserts.cleaned(kept, "order_payments")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numeric import floor_at_zero
-from quayside.functions.text import normalize_text, trim_spaces
+from quayside.functions.text import col, normalize_text, trim_spaces
 from quayside.operators.dedup import keep_best, losers, present_first
 
 
@@ -43,6 +43,18 @@ class CleaningRule:
     def preference(self) -> list[Column]:
         return list(self._prefer())
 
+    def rank_struct(self, df: DataFrame) -> Column:
+        """A struct whose minimum over a key's rows is that key's best row (``row`` field).
+
+        It encodes the same total order as :meth:`preference` plus the raw-column tie-break, so
+        ``min`` over it, a map-side-combinable aggregate, picks exactly the row the window picks.
+        """
+        fields = [t.alias(f"p{i}") for i, t in enumerate(RANK_TERMS[self.table]())]
+        for i, name in enumerate(df.columns):
+            fields += [col(name).isNull().alias(f"n{i}"), col(name).alias(f"c{i}")]
+        fields.append(F.struct(*[col(c) for c in df.columns]).alias("row"))
+        return F.struct(*fields)
+
 
 # Per table: the trimmed text key, other key columns, and the preferred copy within a key.
 RULES: dict[str, CleaningRule] = {
@@ -74,6 +86,29 @@ RULES: dict[str, CleaningRule] = {
 }
 
 
+# The same preferences as ascending struct terms (NULLs last via an is-null flag first).
+RANK_TERMS = {
+    "shop_orders": lambda: [F.col("order_purchase_timestamp").isNull(), F.col("order_purchase_timestamp")],
+    "order_items": lambda: [F.col("product_id").isNull(), F.col("seller_id").isNull(), F.col("price").isNull()],
+    "customers": lambda: [F.col("customer_unique_id").isNull()],
+    "products": lambda: [F.col("product_id").isNull(), F.col("product_id")],
+    "sellers": lambda: [F.col("seller_id").isNull(), F.col("seller_id")],
+    "order_payments": lambda: [F.col("payment_value").isNull(), -F.col("payment_value")],
+}
+
+
+def best_rows(df: DataFrame, table: str) -> DataFrame:
+    """Best raw row per key by aggregation instead of a window; works on streams too.
+
+    Returns the key columns (``__k0``, ...) and the winning raw columns. ``min`` over the rank
+    struct combines map-side, so a key with many copies never travels whole.
+    """
+    rule = RULES[table]
+    keys = [k.alias(f"__k{i}") for i, k in enumerate(rule.key_columns())]
+    best = df.where(rule.has_key()).groupBy(*keys).agg(F.min(rule.rank_struct(df)).alias("__best"))
+    return best.select(*[f"__k{i}" for i in range(len(keys))], "__best.row.*")
+
+
 def kept_raw_rows(df: DataFrame, table: str) -> DataFrame:
     """The raw rows that cleaning keeps for ``table``, untouched (one per trimmed key)."""
     rule = RULES[table]
@@ -148,6 +183,16 @@ def normalize_order_payments(kept: DataFrame) -> DataFrame:
     )
 
 
+# Normalization of the kept raw row, per table (products also need the category lookup).
+NORMALIZERS = {
+    "shop_orders": normalize_orders,
+    "order_items": normalize_order_items,
+    "customers": normalize_customers,
+    "sellers": normalize_sellers,
+    "order_payments": normalize_order_payments,
+}
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """One row per trimmed order id, keeping the earliest purchase (NULL last)."""
     return normalize_orders(kept_raw_rows(orders, "shop_orders"))
@@ -212,7 +257,12 @@ def clean_products(products: DataFrame, translation: DataFrame, validate: bool =
     """
     if validate:
         assert_translation_unique(translation)
-    kept = kept_raw_rows(products, "products").select(
+    return normalize_products(kept_raw_rows(products, "products"), translation)
+
+
+def normalize_products(kept_rows: DataFrame, translation: DataFrame) -> DataFrame:
+    """Trim the id and translate the normalized category of kept product rows."""
+    kept = kept_rows.select(
         trim_spaces("product_id").alias("product_id"),
         normalize_text("product_category_name", "lower").alias("category_key"),
         "product_weight_g",

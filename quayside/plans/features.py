@@ -79,6 +79,13 @@ class CleanTables:
         self.raw = raw
         self.validate = validate
 
+    @classmethod
+    def from_cleaned(cls, cleaned: Mapping[str, DataFrame]) -> "CleanTables":
+        """Wrap already cleaned tables (keys: orders, items, customers, products, sellers, payments)."""
+        out = cls({}, validate=False)
+        out.__dict__.update(cleaned)
+        return out
+
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw["shop_orders"])
