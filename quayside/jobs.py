@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import audit, cleaning, features, insights, publishing, upserts
+from quayside.plans import audit, cleaning, features, insights, modeling, publishing, upserts
 from quayside.session import work_path
 from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters as stream_counters
@@ -376,3 +376,20 @@ def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     upserts.start_store(raw.where(first), root, "order_payments")
     kept = upserts.merge_load(raw.where(~F.coalesce(first, F.lit(False))), root, "order_payments")
     return upserts.cleaned(kept, "order_payments")
+
+
+# Late-delivery model
+
+
+def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    fs = order_feature_store(spark, folder)
+    return modeling.train_and_evaluate(fs, work_path(spark, "models", "late_delivery", source_tag(folder)))
+
+
+def late_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "models", "late_delivery", source_tag(folder))
+    model = modeling.load_model(spark, root)
+    if model is None:
+        late_delivery_classifier(spark, folder)
+        model = modeling.load_model(spark, root)
+    return modeling.score_open_orders(_raw(spark, folder), model)
