@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import shared_root
+
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
 _LAST_BUCKET = 9_000_000_000_000_000_000  # holds NULL times, which sort last
 
@@ -42,12 +44,18 @@ def sequence_history(
     n_prior: int = 3,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     prefix: str = "seq_",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``<prefix>number``, ``<prefix>prev_time`` and, with ``value_col``, ``<prefix>prior_sum``.
 
     ``order`` must be a total order within the key whose first criterion is ``time_col``
-    ascending with NULLs last. ``prior_sum`` is NULL on an entity's first row.
+    ascending with NULLs last. ``prior_sum`` is NULL on an entity's first row. With
+    ``materialize`` the input is checkpointed first (to the shared checkpoint folder), because
+    it is read twice: once for the per-entity counts and once for the windows.
     """
+    if materialize:
+        shared_root(df.sparkSession)
+        df = df.checkpoint()
     t = F.col(time_col)
     secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
 
@@ -85,21 +93,25 @@ def sequence_history(
 
     part = [F.col(key), F.col("__bucket")]
     w = Window.partitionBy(*part).orderBy(*order)
-    rows = rows.withColumn("__rn", F.row_number().over(w)).withColumn(
-        "__prev", F.lag(t).over(w)
-    )
+    local = [F.row_number().over(w).alias("__rn"), F.lag(t).over(w).alias("__prev")]
     if value_col is not None:
-        rows = rows.withColumn(
-            "__lsum", F.sum(F.col(value_col)).over(w.rowsBetween(-n_prior, -1))
-        )
-    rows = rows.withColumn("__bcnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+        local.append(F.sum(F.col(value_col)).over(w.rowsBetween(-n_prior, -1)).alias("__lsum"))
+    windowed = rows.select("*", *local)
 
-    # Last rows of each heavy bucket, then what carries into each bucket from the earlier ones.
+    # Heavy buckets only: their last rows, then what carries into each bucket from earlier ones.
     tail_fields = [F.col("__rn").alias("rn"), t.alias("t")]
     if value_col is not None:
         tail_fields.append(F.col(value_col).alias("v"))
+    heavy_rows = rows.where("__heavy").select(
+        key,
+        "__bucket",
+        F.row_number().over(w).alias("__rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("__bcnt"),
+        t,
+        *([F.col(value_col)] if value_col is not None else []),
+    )
     tails = (
-        rows.where(F.col("__heavy") & (F.col("__rn") > F.col("__bcnt") - n_prior))
+        heavy_rows.where(F.col("__rn") > F.col("__bcnt") - n_prior)
         .groupBy(key, "__bucket")
         .agg(
             F.max("__bcnt").alias("__cnt"),
@@ -118,26 +130,23 @@ def sequence_history(
             "__ctail"
         ),
     )
-    rows = _join_null_safe(rows, carry, [key, "__bucket"], "left")
+    joined = _join_null_safe(windowed, carry, [key, "__bucket"], "left")
 
     ctail = F.coalesce(F.col("__ctail"), F.array())
     number = (F.coalesce(F.col("__ccnt"), F.lit(0)) + F.col("__rn")).cast("int")
     prev = F.when(F.col("__rn") > 1, F.col("__prev")).otherwise(
         F.try_element_at(ctail, F.lit(-1)).getField("t")
     )
-    out = rows.withColumn(f"{prefix}number", number).withColumn(f"{prefix}prev_time", prev)
+    outputs = [number.alias(f"{prefix}number"), prev.alias(f"{prefix}prev_time")]
     if value_col is not None:
-        sum_type = out.schema["__lsum"].dataType.simpleString()
+        sum_type = windowed.schema["__lsum"].dataType.simpleString()
         need = F.lit(n_prior) - (F.col("__rn") - 1)
         take = F.slice(ctail, F.greatest(F.size(ctail) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
+        zero = F.lit(0).cast(sum_type)
         carried_sum = F.aggregate(
-            take,
-            F.lit(0).cast(sum_type),
-            lambda acc, x: (acc + F.coalesce(x.getField("v").cast(sum_type), F.lit(0).cast(sum_type))).cast(sum_type),
-        )
-        extra = F.when((need > 0) & (F.size(ctail) > 0), carried_sum).otherwise(F.lit(0).cast(sum_type))
-        total = (F.coalesce(F.col("__lsum"), F.lit(0).cast(sum_type)) + extra).cast(sum_type)
-        out = out.withColumn(
-            f"{prefix}prior_sum", F.when(F.col(f"{prefix}number") == 1, F.lit(None).cast(sum_type)).otherwise(total)
+            take, zero, lambda acc, x: (acc + F.coalesce(x.getField("v").cast(sum_type), zero)).cast(sum_type)
         )
-    return out.drop("__bucket", "__heavy", "__rn", "__prev", "__lsum", "__bcnt", "__ccnt", "__ctail")
+        extra = F.when((need > 0) & (F.size(ctail) > 0), carried_sum).otherwise(zero)
+        total = (F.coalesce(F.col("__lsum"), zero) + extra).cast(sum_type)
+        outputs.append(F.when(number == 1, F.lit(None).cast(sum_type)).otherwise(total).alias(f"{prefix}prior_sum"))
+    return joined.select(*df.columns, *outputs)

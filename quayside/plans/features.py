@@ -27,6 +27,7 @@ from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
 from quayside.operators.percentiles import percentile_expr
 from quayside.plans import cleaning
+from quayside.session import shared_root
 
 # Categories kept by name in product_category_bucket; others become 'other', NULL 'unknown'.
 KEPT_CATEGORIES = (
@@ -94,6 +95,16 @@ class CleanTables:
     def items(self) -> DataFrame:
         return cleaning.clean_order_items(self.raw["order_items"])
 
+    @cached_property
+    def stored_items(self) -> DataFrame:
+        """Cleaned items checkpointed to the shared checkpoint folder.
+
+        The caps and the per-item features both read the cleaned items; storing them once
+        saves a second deduplication shuffle of the largest table and cuts the lineage.
+        """
+        shared_root(self.items.sparkSession)
+        return self.items.checkpoint()
+
     @cached_property
     def customers(self) -> DataFrame:
         return cleaning.clean_customers(self.raw["customers"])
@@ -228,8 +239,9 @@ def order_context(
     clean: CleanTables, caps: DataFrame | None = None, orders: DataFrame | None = None
 ) -> DataFrame:
     """Labelled orders joined to customer, item and payment features (one row per order)."""
-    caps = price_caps(clean.items) if caps is None else caps
-    dims = item_dimensions(capped_items(clean.items, caps), clean.products, clean.sellers)
+    items = clean.stored_items
+    caps = price_caps(items) if caps is None else caps
+    dims = item_dimensions(capped_items(items, caps), clean.products, clean.sellers)
     items = item_rollup(dims)
     pays = payment_rollup(clean.payments)
     cust = clean.customers.select(
@@ -318,7 +330,7 @@ def holdout_caps(clean: CleanTables, cutoff: str, p: float = CAP_PERCENTILE) ->
     train_orders = clean.orders.where(
         F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
     ).select("order_id")
-    return price_caps(clean.items.join(train_orders, "order_id", "left_semi"), p)
+    return price_caps(clean.stored_items.join(train_orders, "order_id", "left_semi"), p)
 
 
 def holdout_capped_features(
