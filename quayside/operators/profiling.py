@@ -45,15 +45,19 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def null_blank_counts(table_name: str, df: DataFrame, batch: int = DEFAULT_BATCH) -> DataFrame:
-    """``table_name, column_name, data_type, null_count, blank_count`` per column.
-
-    ``blank_count`` is NULL for non-string columns.
+def null_blank_counts(
+    table_name: str, df: DataFrame, batch: int = DEFAULT_BATCH, with_table_row: bool = False
+) -> DataFrame:
+    """``table_name, column_name, data_type, is_nullable, null_count, blank_count, row_count``.
+
+    One row per column; ``blank_count`` is NULL for non-string columns and ``row_count`` is the
+    table's row count. With ``with_table_row`` an extra row with column name ``*`` carries the
+    row count, so one scan serves column and table facts alike.
     """
     frames = []
-    for fields in _batches(df.schema.fields, batch):
-        aggs: list[Column] = []
-        rows: list[Column] = []
+    for b, fields in enumerate(_batches(df.schema.fields, batch)):
+        aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
+        structs: list[Column] = []
         for i, f in enumerate(fields):
             aggs.append(F.count_if(col(f.name).isNull()).alias(f"n{i}"))
             if isinstance(f.dataType, T.StringType):
@@ -61,19 +65,28 @@ def null_blank_counts(table_name: str, df: DataFrame, batch: int = DEFAULT_BATCH
                 blank = F.col(f"b{i}")
             else:
                 blank = F.lit(None).cast("long")
-            rows.append(
-                F.struct(
-                    F.lit(table_name).alias("table_name"),
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col(f"n{i}").cast("long").alias("null_count"),
-                    blank.cast("long").alias("blank_count"),
-                )
+            structs.append(
+                _profile_row(table_name, f.name, f.dataType.simpleString(), "YES" if f.nullable else "NO",
+                             F.col(f"n{i}"), blank)
             )
-        frames.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+        if with_table_row and b == 0:
+            structs.append(_profile_row(table_name, "*", "bigint", "NO", F.lit(None), F.lit(None)))
+        frames.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
     return _union_all(frames)
 
 
+def _profile_row(table: str, column: str, data_type: str, nullable: str, nulls: Column, blanks: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(data_type).alias("data_type"),
+        F.lit(nullable).alias("is_nullable"),
+        nulls.cast("long").alias("null_count"),
+        blanks.cast("long").alias("blank_count"),
+        F.col("rows").cast("long").alias("row_count"),
+    )
+
+
 def numeric_stats(
     table_name: str, df: DataFrame, exact_median: bool = True, batch: int = DEFAULT_BATCH
 ) -> DataFrame | None:
