@@ -95,7 +95,9 @@ def numeric_stats(
     Columns: ``table_name, column_name, data_type, row_count, null_count, min_value, max_value,
     avg_value, stddev_value, median_value``. ``row_count`` is the non-null count. Mean and standard
     deviation are taken over exact values (decimals stay decimals until the end). The median is
-    exact, or ``percentile_approx`` with 1% rank accuracy when ``exact_median`` is false.
+    exact, or ``percentile_approx`` with 1% rank accuracy when ``exact_median`` is false. The
+    mean is the exact sum divided by the count (Spark's decimal ``avg`` would round it to the
+    input scale plus four).
     """
     numeric = [f for f in df.schema.fields if is_numeric(f.dataType)]
     if not numeric:
@@ -115,7 +117,7 @@ def numeric_stats(
                 F.count_if(c.isNull()).alias(f"n{i}"),
                 F.min(c).cast("double").alias(f"lo{i}"),
                 F.max(c).cast("double").alias(f"hi{i}"),
-                F.avg(c).cast("double").alias(f"av{i}"),
+                F.try_divide(_exact_sum(c, f.dataType).cast("double"), F.count(c).cast("double")).alias(f"av{i}"),
                 F.stddev_samp(c).cast("double").alias(f"sd{i}"),
                 median.cast("double").alias(f"md{i}"),
             ]
@@ -137,6 +139,13 @@ def numeric_stats(
     return _union_all(frames)
 
 
+def _exact_sum(c: Column, data_type: T.DataType) -> Column:
+    """Sum without rounding or overflow: integers as decimal(38,0), decimals at their own scale."""
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.sum(c.cast("decimal(38,0)"))
+    return F.sum(c)
+
+
 def profile_tables(tables: Mapping[str, DataFrame], fn, **kwargs) -> DataFrame:
     """Apply a per-table profile and union the results in table order."""
     frames = [f for f in (fn(name, df, **kwargs) for name, df in tables.items()) if f is not None]

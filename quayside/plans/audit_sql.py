@@ -212,3 +212,16 @@ SELECT 'order_payments', (SELECT count(*) FROM order_payments),
   (SELECT count(*) FROM order_payments WHERE nullif(trim(order_id, ' '), '') IS NOT NULL) - (SELECT count(*) FROM kept_payments),
   (SELECT count(*) FROM kept_payments)
 """
+
+
+def _eda_summary_sql() -> str:
+    from quayside.plans.insights_sql import NUMERIC_PROFILE_SQL
+
+    return (
+        "SELECT table_name, 'numeric_distribution' AS metric, column_name, row_count, null_count, min_value, "
+        f"max_value, avg_value, stddev_value, median_value FROM ({NUMERIC_PROFILE_SQL})\nUNION ALL\n"
+        f"SELECT * FROM ({INTEGRITY_DIAGNOSTICS_SQL})"
+    )
+
+
+EDA_SUMMARY_SQL = _eda_summary_sql()
