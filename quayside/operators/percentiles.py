@@ -1,46 +1,227 @@
-"""Exact continuous percentiles.
+"""Exact continuous percentiles, computed in parallel.
 
 The continuous percentile at ``p`` over the sorted non-null values v0..v(n-1) is
-``v[floor x] + (x - floor x) * (v[floor x + 1] - v[floor x])`` with ``x = p * (n - 1)``.
-Spark's ``percentile`` aggregate computes exactly this: each map task keeps a value -> count
-map (map-side combine), and the maps merge per column. With cent-precision inputs and two-digit
-``p`` the true result has at most four decimals, so casting to ``decimal(.., 4)`` removes the
-floating-point noise and comparisons against the cap stay exact.
+``v[k] + (x - k) * (v[k + 1] - v[k])`` with ``x = p * (n - 1)`` and ``k = floor(x)``.
+
+Spark's ``percentile`` aggregate gets this right but merges every distinct value of a column in
+a single task, which does not scale to columns with billions of distinct values. Here instead:
+
+1. one pass counts the values and brackets each target rank with ``percentile_approx``
+   (whose rank error is at most n / accuracy);
+2. a second pass counts the values below each bracket and builds a value -> count histogram of
+   the values inside it, which is collected only after its size has been checked;
+3. the two neighbouring ranks are read off the histogram and interpolated with exact decimals.
+
+A bracket that misses its rank, or holds too many distinct values, is narrowed with another
+approximate pass over its own values. The result is exact: with cent inputs and two-digit ``p``
+it has at most four decimals and is returned as a ``Decimal``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import col
+
+DEFAULT_ACCURACY = 10_000
+MAX_BRACKET_VALUES = 200_000
+_MAX_ROUNDS = 16
+
+
+def _targets(n: int, p: float) -> tuple[int, Decimal]:
+    x = Decimal(repr(float(p))) * (n - 1)
+    k = int(x.to_integral_value(rounding=ROUND_FLOOR))
+    return k, x - k
+
+
+def _interpolate(lo: Decimal, hi: Decimal | None, frac: Decimal) -> Decimal:
+    if frac == 0 or hi is None:
+        return lo
+    return lo + frac * (hi - lo)
+
+
+def exact_percentile_values(
+    df: DataFrame,
+    columns: Sequence[str],
+    percentiles: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+    max_bracket: int = MAX_BRACKET_VALUES,
+) -> dict[tuple[str, float], Decimal | None]:
+    """Exact continuous percentiles of numeric ``columns`` of ``df``; None when a column has no value.
+
+    Runs a fixed small number of Spark jobs whatever the data size; only bounded histograms of
+    bracketed values reach the driver.
+    """
+    if not columns:
+        return {}
+    # A bracket shrinks to about 4 / accuracy of its rows per round; once it holds fewer rows
+    # than that it cannot shrink further, so it must then be small enough to collect.
+    max_bracket = max(max_bracket, 4 * accuracy)
+    counts = df.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    n_of = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
+    # Per target: the ranks still needed and the value range known to contain them.
+    todo = {}
+    result: dict[tuple[str, float], Decimal | None] = {}
+    for c in columns:
+        for p in percentiles:
+            n = n_of[c]
+            if not n:
+                result[(c, float(p))] = None
+                continue
+            k, frac = _targets(n, p)
+            need = [k] if frac == 0 or k + 1 >= n else [k, k + 1]
+            todo[(c, float(p))] = {
+                "ranks": need, "frac": frac, "lo": None, "hi": None, "below": 0, "inside": n,
+                "margin": 2.0 / accuracy, "prev": None,
+            }
+
+    for _ in range(_MAX_ROUNDS):
+        if not todo:
+            break
+        _bracket(df, todo, accuracy)
+        resolved = _resolve(df, todo, max_bracket)
+        for key, value in resolved.items():
+            result[key] = value
+            del todo[key]
+    if todo:
+        raise RuntimeError(f"Percentile brackets did not converge for {sorted(todo)}")
+    return result
+
+
+def _bracket(df: DataFrame, todo: dict, accuracy: int) -> None:
+    """Approximate value bounds around each target's ranks, within its last covering bracket.
+
+    The margin is at least the approximation's guaranteed rank error relative to the bracket,
+    so each round shrinks the bracket by roughly ``accuracy / 4``.
+    """
+    aggs = []
+    keys = list(todo)
+    for j, (c, _p) in enumerate(keys):
+        t = todo[(c, _p)]
+        v = col(c)
+        inside = v.isNotNull()
+        if t["prev"] is not None:
+            plo, phi = t["prev"][0], t["prev"][1]
+            inside = inside & (v >= F.lit(plo).cast(df.schema[c].dataType)) & (v <= F.lit(phi).cast(df.schema[c].dataType))
+        m, base, margin = t["inside"], t["below"], t["margin"]
+        lo_q = max(0.0, (t["ranks"][0] - base) / max(m, 1) - margin)
+        hi_q = min(1.0, (t["ranks"][-1] - base + 1) / max(m, 1) + margin)
+        aggs.append(F.percentile_approx(F.when(inside, v), [lo_q, hi_q], accuracy).alias(f"b{j}"))
+    row = df.agg(*aggs).first()
+    for j, key in enumerate(keys):
+        bounds = row[f"b{j}"]
+        todo[key]["lo"], todo[key]["hi"] = _as_decimal(bounds[0]), _as_decimal(bounds[1])
+
+
+def _as_decimal(v) -> Decimal:
+    return v if isinstance(v, Decimal) else Decimal(repr(v)) if isinstance(v, float) else Decimal(v)
+
+
+def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
+    """Count below and inside each bracket; read exact ranks from bounded histograms.
 
-def percentile_expr(c: Column, p: float, data_type: str = "decimal(16,4)") -> Column:
-    """Exact continuous percentile of ``c`` at ``p`` as an aggregate expression; NULL when no value."""
-    return F.percentile(c.cast("double"), F.lit(p)).cast(data_type)
+    A bracket holding one value resolves at once. Otherwise its histogram is collected when an
+    estimate says it has at most ``max_bracket`` distinct values; the collection itself is capped,
+    so a wrong estimate only sends the target back for narrowing.
+    """
+    keys = list(todo)
+    aggs = []
+    for j, (c, _p) in enumerate(keys):
+        t = todo[(c, _p)]
+        v, dt = col(c), df.schema[c].dataType
+        lo, hi = F.lit(t["lo"]).cast(dt), F.lit(t["hi"]).cast(dt)
+        inside = (v >= lo) & (v <= hi)
+        aggs += [
+            F.count_if(v < lo).alias(f"below{j}"),
+            F.count_if(inside).alias(f"in{j}"),
+            F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{j}"),
+        ]
+    row = df.agg(*aggs).first()
+    out = {}
+    ready = []
+    for j, key in enumerate(keys):
+        t = todo[key]
+        below, inside, distinct = row[f"below{j}"], row[f"in{j}"], row[f"d{j}"]
+        covers = below <= t["ranks"][0] and below + inside > t["ranks"][-1]
+        if covers and t["lo"] == t["hi"]:
+            out[key] = t["lo"]
+        elif covers and distinct <= max_bracket:
+            ready.append((j, key, below))
+        elif covers:
+            t["below"], t["inside"], t["prev"] = below, inside, (t["lo"], t["hi"])
+        else:
+            # Missed the ranks: keep the last covering bracket and widen the margin.
+            t["margin"] = min(1.0, t["margin"] * 4)
+    if not ready:
+        return out
+    structs = []
+    for j, key, _below in ready:
+        c = key[0]
+        t = todo[key]
+        v, dt = col(c), df.schema[c].dataType
+        lo, hi = F.lit(t["lo"]).cast(dt), F.lit(t["hi"]).cast(dt)
+        structs.append(F.when((v >= lo) & (v <= hi), F.struct(F.lit(j).alias("j"), v.cast("string").alias("v"))))
+    cap = 2 * max_bracket * len(ready)
+    hist = (
+        df.select(F.explode(F.array(*structs)).alias("h"))
+        .where(F.col("h").isNotNull())
+        .groupBy("h.j", "h.v")
+        .count()
+        .limit(cap + 1)
+        .collect()
+    )
+    if len(hist) > cap:
+        for j, key, below in ready:
+            t = todo[key]
+            t["below"], t["inside"], t["prev"] = below, row[f"in{j}"], (t["lo"], t["hi"])
+        return out
+    by_target: dict[int, list[tuple[Decimal, int]]] = {}
+    for r in hist:
+        by_target.setdefault(r["j"], []).append((Decimal(r["v"]), r["count"]))
+    for j, key, below in ready:
+        values = sorted(by_target.get(j, []))
+        picked = []
+        pos = below
+        for value, n in values:
+            while len(picked) < len(todo[key]["ranks"]) and todo[key]["ranks"][len(picked)] < pos + n:
+                picked.append(value)
+            pos += n
+        out[key] = _interpolate(picked[0], picked[1] if len(picked) > 1 else None, todo[key]["frac"])
+    return out
 
 
 def percentile_table(
     df: DataFrame, columns: Sequence[str], percentiles: Sequence[float], data_type: str = "decimal(16,4)"
 ) -> DataFrame:
-    """Long table ``column_name, percentile, value``: one aggregate pass, then an unpivot."""
-    aggs = []
-    labels = []
-    for i, name in enumerate(columns):
-        for j, p in enumerate(percentiles):
-            alias = f"__p{i}_{j}"
-            aggs.append(percentile_expr(F.col(name), p, data_type).alias(alias))
-            labels.append((name, float(p), alias))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(p).cast("double").alias("percentile"),
-                F.col(alias).alias("value"),
-            )
-            for name, p, alias in labels
-        ]
+    """Long table ``column_name, percentile, value`` of exact percentiles."""
+    values = exact_percentile_values(df, columns, percentiles)
+    rows = [(c, float(p), values[(c, float(p))]) for c in columns for p in percentiles]
+    schema = f"column_name string, percentile double, value {data_type}"
+    return df.sparkSession.createDataFrame(
+        [(c, p, None if v is None else _quantize(v, data_type)) for c, p, v in rows], schema
     )
-    return wide.select(F.inline(rows))
+
+
+def _quantize(v: Decimal, data_type: str) -> Decimal:
+    scale = int(data_type.split(",")[1].rstrip(")")) if "," in data_type else 0
+    return v.quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+
+
+def percentile_row(
+    df: DataFrame, columns: Sequence[str], p: float, names: Sequence[str], data_type: str = "decimal(14,4)"
+) -> DataFrame:
+    """One-row DataFrame of exact percentiles ``p`` of ``columns``, named ``names``."""
+    values = exact_percentile_values(df, columns, [p])
+    row = tuple(None if values[(c, float(p))] is None else _quantize(values[(c, float(p))], data_type) for c in columns)
+    return df.sparkSession.createDataFrame([row], ", ".join(f"{n} {data_type}" for n in names))
+
+
+def percentile_literal(value: Decimal | None, data_type: str = "decimal(16,4)") -> Column:
+    """A computed percentile as a typed literal column."""
+    if value is None:
+        return F.lit(None).cast(data_type)
+    return F.lit(str(_quantize(value, data_type))).cast(data_type)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import col, is_ascii_blank
+from quayside.operators.percentiles import exact_percentile_values
 
 # Integer, decimal and floating types count as numeric.
 NUMERIC_TYPES = (
@@ -95,13 +96,18 @@ def numeric_stats(
     Columns: ``table_name, column_name, data_type, row_count, null_count, min_value, max_value,
     avg_value, stddev_value, median_value``. ``row_count`` is the non-null count. Mean and standard
     deviation are taken over exact values (decimals stay decimals until the end). The median is
-    exact, or ``percentile_approx`` with 1% rank accuracy when ``exact_median`` is false. The
+    exact (computed first by distributed selection), or ``percentile_approx`` with 0.1% rank
+    accuracy when ``exact_median`` is false. The
     mean is the exact sum divided by the count (Spark's decimal ``avg`` would round it to the
     input scale plus four).
     """
     numeric = [f for f in df.schema.fields if is_numeric(f.dataType)]
     if not numeric:
         return None
+    medians = {}
+    if exact_median:
+        values = exact_percentile_values(df, [f.name for f in numeric], [0.5])
+        medians = {name: (None if v is None else float(v)) for (name, _p), v in values.items()}
     frames = []
     for fields in _batches(numeric, batch):
         aggs: list[Column] = []
@@ -109,7 +115,7 @@ def numeric_stats(
         for i, f in enumerate(fields):
             c = col(f.name)
             if exact_median:
-                median = F.percentile(c.cast("double"), F.lit(0.5))
+                median = F.lit(medians[f.name]).cast("double")
             else:
                 median = F.percentile_approx(c, F.lit(0.5), F.lit(1000))
             aggs += [
@@ -119,7 +125,7 @@ def numeric_stats(
                 F.max(c).cast("double").alias(f"hi{i}"),
                 F.try_divide(_exact_sum(c, f.dataType).cast("double"), F.count(c).cast("double")).alias(f"av{i}"),
                 F.stddev_samp(c).cast("double").alias(f"sd{i}"),
-                median.cast("double").alias(f"md{i}"),
+                F.max(median).cast("double").alias(f"md{i}") if exact_median else median.cast("double").alias(f"md{i}"),
             ]
             rows.append(
                 F.struct(

@@ -25,7 +25,7 @@ from quayside.functions.dates import calendar_day_diff, day_of_week_sunday_zero,
 from quayside.functions.labels import bucket_category, late_flag
 from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
-from quayside.operators.percentiles import percentile_expr
+from quayside.operators.percentiles import percentile_row
 from quayside.plans import cleaning
 from quayside.session import shared_root
 
@@ -125,11 +125,12 @@ class CleanTables:
 
 
 def price_caps(items: DataFrame, p: float = CAP_PERCENTILE) -> DataFrame:
-    """One row: exact continuous percentiles ``price_p99, freight_p99`` of cleaned items."""
-    return items.agg(
-        percentile_expr(F.col("price"), p, "decimal(14,4)").alias("price_p99"),
-        percentile_expr(F.col("freight_value"), p, "decimal(14,4)").alias("freight_p99"),
-    )
+    """One row: exact continuous percentiles ``price_p99, freight_p99`` of cleaned items.
+
+    Computed now (a few small jobs, see :mod:`quayside.operators.percentiles`) and returned as a
+    one-row table, so every later use attaches the same fixed caps.
+    """
+    return percentile_row(items, ["price", "freight_value"], p, ["price_p99", "freight_p99"])
 
 
 def capped_items(items: DataFrame, caps: DataFrame | None = None) -> DataFrame:
