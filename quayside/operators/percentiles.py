@@ -105,8 +105,7 @@ def _bracket(df: DataFrame, todo: dict, accuracy: int) -> None:
         v = col(c)
         inside = v.isNotNull()
         if t["prev"] is not None:
-            plo, phi = t["prev"][0], t["prev"][1]
-            inside = inside & (v >= F.lit(plo).cast(df.schema[c].dataType)) & (v <= F.lit(phi).cast(df.schema[c].dataType))
+            inside = inside & _in_range(v, df.schema[c].dataType, *t["prev"])
         m, base, margin = t["inside"], t["below"], t["margin"]
         lo_q = max(0.0, (t["ranks"][0] - base) / max(m, 1) - margin)
         hi_q = min(1.0, (t["ranks"][-1] - base + 1) / max(m, 1) + margin)
@@ -117,6 +116,11 @@ def _bracket(df: DataFrame, todo: dict, accuracy: int) -> None:
         todo[key]["lo"], todo[key]["hi"] = _as_decimal(bounds[0]), _as_decimal(bounds[1])
 
 
+def _in_range(v: Column, dt, lo, hi, lo_open: bool = False, hi_open: bool = False) -> Column:
+    low, high = F.lit(lo).cast(dt), F.lit(hi).cast(dt)
+    return (v > low if lo_open else v >= low) & (v < high if hi_open else v <= high)
+
+
 def _as_decimal(v) -> Decimal:
     return v if isinstance(v, Decimal) else Decimal(repr(v)) if isinstance(v, float) else Decimal(v)
 
@@ -124,7 +128,8 @@ def _as_decimal(v) -> Decimal:
 def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     """Count below and inside each bracket; read exact ranks from bounded histograms.
 
-    A bracket holding one value resolves at once. Otherwise its histogram is collected when an
+    Ranks that fall in the copies of an end value resolve at once. Otherwise the histogram is
+    collected when an
     estimate says it has at most ``max_bracket`` distinct values; the collection itself is capped,
     so a wrong estimate only sends the target back for narrowing.
     """
@@ -138,6 +143,8 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
         aggs += [
             F.count_if(v < lo).alias(f"below{j}"),
             F.count_if(inside).alias(f"in{j}"),
+            F.count_if(v == lo).alias(f"eqlo{j}"),
+            F.count_if(inside & (v < hi)).alias(f"lthi{j}"),
             F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{j}"),
         ]
     row = df.agg(*aggs).first()
@@ -146,16 +153,25 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     for j, key in enumerate(keys):
         t = todo[key]
         below, inside, distinct = row[f"below{j}"], row[f"in{j}"], row[f"d{j}"]
-        covers = below <= t["ranks"][0] and below + inside > t["ranks"][-1]
-        if covers and t["lo"] == t["hi"]:
+        eq_lo, lt_hi = row[f"eqlo{j}"], row[f"lthi{j}"]
+        first, last = t["ranks"][0], t["ranks"][-1]
+        covers = below <= first and below + inside > last
+        if not covers:
+            # Missed the ranks: keep the last covering bracket and widen the margin.
+            t["margin"] = min(1.0, t["margin"] * 4)
+        elif below + eq_lo > last:
             out[key] = t["lo"]
-        elif covers and distinct <= max_bracket:
+        elif below + lt_hi <= first:
+            out[key] = t["hi"]
+        elif distinct <= max_bracket:
             ready.append((j, key, below))
-        elif covers:
-            t["below"], t["inside"], t["prev"] = below, inside, (t["lo"], t["hi"])
         else:
-            # Missed the ranks: keep the last covering bracket and widen the margin.
-            t["margin"] = min(1.0, t["margin"] * 4)
+            # Narrow to this bracket, leaving out an end value whose copies cannot hold the ranks.
+            lo_open = below + eq_lo <= first
+            hi_open = below + lt_hi > last
+            t["below"] = below + (eq_lo if lo_open else 0)
+            t["inside"] = (lt_hi if hi_open else inside) - (eq_lo if lo_open else 0)
+            t["prev"] = (t["lo"], t["hi"], lo_open, hi_open)
     if not ready:
         return out
     structs = []
@@ -177,7 +193,7 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     if len(hist) > cap:
         for j, key, below in ready:
             t = todo[key]
-            t["below"], t["inside"], t["prev"] = below, row[f"in{j}"], (t["lo"], t["hi"])
+            t["below"], t["inside"], t["prev"] = below, row[f"in{j}"], (t["lo"], t["hi"], False, False)
         return out
     by_target: dict[int, list[tuple[Decimal, int]]] = {}
     for r in hist:
