@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.session import shared_root
+from quayside.session import materialize as store_once
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
 _LAST_BUCKET = 9_000_000_000_000_000_000  # holds NULL times, which sort last
@@ -50,12 +50,11 @@ def sequence_history(
 
     ``order`` must be a total order within the key whose first criterion is ``time_col``
     ascending with NULLs last. ``prior_sum`` is NULL on an entity's first row. With
-    ``materialize`` the input is checkpointed first (to the shared checkpoint folder), because
-    it is read twice: once for the per-entity counts and once for the windows.
+    ``materialize`` the input is stored once in the shared folder first, because it is read
+    twice: once for the per-entity counts and once for the windows.
     """
     if materialize:
-        shared_root(df.sparkSession)
-        df = df.checkpoint()
+        df = store_once(df, "sequence_input")
     t = F.col(time_col)
     secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
 

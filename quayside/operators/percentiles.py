@@ -61,23 +61,16 @@ def exact_percentile_values(
     # A bracket shrinks to about 4 / accuracy of its rows per round; once it holds fewer rows
     # than that it cannot shrink further, so it must then be small enough to collect.
     max_bracket = max(max_bracket, 4 * accuracy)
-    counts = df.agg(*[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    n_of = {c: counts[f"n{i}"] for i, c in enumerate(columns)}
-    # Per target: the ranks still needed and the value range known to contain them.
-    todo = {}
+    # Ranks are filled in once the first pass has counted the values.
+    todo = {
+        (c, float(p)): {
+            "p": float(p), "ranks": None, "frac": None, "lo": None, "hi": None, "below": 0,
+            "inside": None, "margin": 2.0 / accuracy, "prev": None,
+        }
+        for c in columns
+        for p in percentiles
+    }
     result: dict[tuple[str, float], Decimal | None] = {}
-    for c in columns:
-        for p in percentiles:
-            n = n_of[c]
-            if not n:
-                result[(c, float(p))] = None
-                continue
-            k, frac = _targets(n, p)
-            need = [k] if frac == 0 or k + 1 >= n else [k, k + 1]
-            todo[(c, float(p))] = {
-                "ranks": need, "frac": frac, "lo": None, "hi": None, "below": 0, "inside": n,
-                "margin": 2.0 / accuracy, "prev": None,
-            }
 
     for _ in range(_MAX_ROUNDS):
         if not todo:
@@ -106,14 +99,21 @@ def _bracket(df: DataFrame, todo: dict, accuracy: int) -> None:
         inside = v.isNotNull()
         if t["prev"] is not None:
             inside = inside & _in_range(v, df.schema[c].dataType, *t["prev"])
-        m, base, margin = t["inside"], t["below"], t["margin"]
-        lo_q = max(0.0, (t["ranks"][0] - base) / max(m, 1) - margin)
-        hi_q = min(1.0, (t["ranks"][-1] - base + 1) / max(m, 1) + margin)
+        margin = t["margin"]
+        if t["ranks"] is None:
+            lo_q, hi_q = max(0.0, t["p"] - margin), min(1.0, t["p"] + margin)
+        else:
+            m, base = t["inside"], t["below"]
+            lo_q = max(0.0, (t["ranks"][0] - base) / max(m, 1) - margin)
+            hi_q = min(1.0, (t["ranks"][-1] - base + 1) / max(m, 1) + margin)
         aggs.append(F.percentile_approx(F.when(inside, v), [lo_q, hi_q], accuracy).alias(f"b{j}"))
     row = df.agg(*aggs).first()
     for j, key in enumerate(keys):
         bounds = row[f"b{j}"]
-        todo[key]["lo"], todo[key]["hi"] = _as_decimal(bounds[0]), _as_decimal(bounds[1])
+        if bounds is None or bounds[0] is None:
+            todo[key]["lo"] = todo[key]["hi"] = None
+        else:
+            todo[key]["lo"], todo[key]["hi"] = _as_decimal(bounds[0]), _as_decimal(bounds[1])
 
 
 def _in_range(v: Column, dt, lo, hi, lo_open: bool = False, hi_open: bool = False) -> Column:
@@ -133,8 +133,14 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     estimate says it has at most ``max_bracket`` distinct values; the collection itself is capped,
     so a wrong estimate only sends the target back for narrowing.
     """
-    keys = list(todo)
-    aggs = []
+    out = {}
+    for key in [k for k, t in todo.items() if t["lo"] is None]:
+        out[key] = None  # no value at all in the column
+    keys = [k for k in todo if k not in out]
+    if not keys:
+        return out
+    aggs = [F.count(col(c)).alias(f"n_{i}") for i, c in enumerate(dict.fromkeys(k[0] for k in keys))]
+    column_index = {c: i for i, c in enumerate(dict.fromkeys(k[0] for k in keys))}
     for j, (c, _p) in enumerate(keys):
         t = todo[(c, _p)]
         v, dt = col(c), df.schema[c].dataType
@@ -148,10 +154,13 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
             F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{j}"),
         ]
     row = df.agg(*aggs).first()
-    out = {}
     ready = []
     for j, key in enumerate(keys):
         t = todo[key]
+        if t["ranks"] is None:
+            n = row[f"n_{column_index[key[0]]}"]
+            k, frac = _targets(n, t["p"])
+            t["ranks"], t["frac"], t["inside"] = ([k] if frac == 0 or k + 1 >= n else [k, k + 1]), frac, n
         below, inside, distinct = row[f"below{j}"], row[f"in{j}"], row[f"d{j}"]
         eq_lo, lt_hi = row[f"eqlo{j}"], row[f"lthi{j}"]
         first, last = t["ranks"][0], t["ranks"][-1]

@@ -8,6 +8,7 @@ Very wide tables are split into batches of columns so that plans stay small.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -153,8 +154,14 @@ def _exact_sum(c: Column, data_type: T.DataType) -> Column:
 
 
 def profile_tables(tables: Mapping[str, DataFrame], fn, **kwargs) -> DataFrame:
-    """Apply a per-table profile and union the results in table order."""
-    frames = [f for f in (fn(name, df, **kwargs) for name, df in tables.items()) if f is not None]
+    """Apply a per-table profile and union the results in table order.
+
+    Tables are prepared concurrently: profiles that run jobs while being built (exact medians)
+    submit them from several threads, and Spark runs jobs of different threads side by side.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
+        built = list(pool.map(lambda item: fn(item[0], item[1], **kwargs), tables.items()))
+    frames = [f for f in built if f is not None]
     if not frames:
         raise ValueError("No table has a column to profile")
     return _union_all(frames)

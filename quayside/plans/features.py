@@ -27,7 +27,7 @@ from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
 from quayside.operators.percentiles import percentile_row
 from quayside.plans import cleaning
-from quayside.session import shared_root
+from quayside.session import materialize
 
 # Categories kept by name in product_category_bucket; others become 'other', NULL 'unknown'.
 KEPT_CATEGORIES = (
@@ -97,13 +97,12 @@ class CleanTables:
 
     @cached_property
     def stored_items(self) -> DataFrame:
-        """Cleaned items checkpointed to the shared checkpoint folder.
+        """Cleaned items stored once in the shared folder.
 
         The caps and the per-item features both read the cleaned items; storing them once
         saves a second deduplication shuffle of the largest table and cuts the lineage.
         """
-        shared_root(self.items.sparkSession)
-        return self.items.checkpoint()
+        return materialize(self.items, "clean_order_items")
 
     @cached_property
     def customers(self) -> DataFrame:

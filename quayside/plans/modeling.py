@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans import features
 from quayside.plans.features import CleanTables
-from quayside.session import shared_root
+from quayside.session import materialize
 from quayside.sources import sinks
 
 TRAIN_CUTOFF = "2018-04-01 00:00:00"
@@ -76,11 +76,10 @@ def build_pipeline(seed: int = 7) -> Pipeline:
 
 
 def split(fs: DataFrame, cutoff: str = TRAIN_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """Train and test frames. The model frame is checkpointed to the shared checkpoint folder
-    first: fitting makes many passes, which must not each recompute the feature build."""
-    shared_root(fs.sparkSession)
+    """Train and test frames. The model frame is stored once in the shared folder first:
+    fitting makes many passes, which must not each recompute the feature build."""
     before = F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
-    frame = model_frame(fs).checkpoint()
+    frame = materialize(model_frame(fs), "model_frame")
     return frame.where(before), frame.where(~before)
 
 

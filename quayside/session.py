@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "quayside"
 
@@ -32,3 +33,15 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under this library's folder in the shared root."""
     return "/".join([shared_root(spark), _APP_FOLDER, *parts])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder and return it read back.
+
+    Used for intermediates that several branches of a plan read: the data is computed a single
+    time, later reads prune columns, the optimizer sees real file sizes, and the lineage is cut,
+    so a lost executor never forces recomputing the steps before it.
+    """
+    path = work_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
