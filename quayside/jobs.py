@@ -393,3 +393,15 @@ def late_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
         late_delivery_classifier(spark, folder)
         model = modeling.load_model(spark, root)
     return modeling.score_open_orders(_raw(spark, folder), model)
+
+
+# Further reports
+
+
+def delivery_delay_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.delivery_delay_distribution(features.CleanTables(read_tables(spark, folder, ("shop_orders",))))
+
+
+def category_translation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("products", "product_category_translation", "order_items")
+    return insights.category_translation_coverage(features.CleanTables(read_tables(spark, folder, names)))

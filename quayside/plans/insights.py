@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import calendar_day_diff
-from quayside.functions.text import trim_spaces
+from quayside.functions.text import normalize_text, trim_spaces
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
 from quayside.operators.integrity import repeated_keys
 from quayside.plans import features
+from quayside.plans.cleaning import kept_raw_rows, normalized_translation
 from quayside.plans.features import CleanTables
 
 TOP_K = 10
@@ -378,3 +379,48 @@ def top_categories_by_revenue(dims: DataFrame, k: int = TOP_K) -> DataFrame:
     )
     top = _ranked_top(per_cat, [F.col("revenue").desc(), F.col("product_category_name").asc()], k, "category_rank")
     return top.select("category_rank", "product_category_name", "revenue", "items")
+
+
+def delivery_delay_distribution(clean: CleanTables) -> DataFrame:
+    """How late or early delivered orders arrive, as an exact histogram per purchase month.
+
+    Over cleaned orders with a known outcome (delivered, all three dates set): ``delay_days`` is
+    the calendar-day difference from the promised date to the delivery date (negative when
+    early). One row per purchase year, month and delay with the number of orders; any quantile of
+    the delay can be read off it exactly, and it is a plain grouped count at any scale.
+    """
+    cohort = features.cohort_orders(clean.orders)
+    return cohort.groupBy(
+        F.year("order_purchase_timestamp").cast("int").alias("purchase_year"),
+        F.month("order_purchase_timestamp").cast("int").alias("purchase_month"),
+        calendar_day_diff(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date")).alias(
+            "delay_days"
+        ),
+    ).agg(F.count(F.lit(1)).cast("long").alias("orders"))
+
+
+def category_translation_coverage(clean: CleanTables) -> DataFrame:
+    """Raw product categories left untranslated, with the products and cleaned items they hold.
+
+    A category counts as translated when the lookup has a non-blank english name for its trimmed,
+    lower-cased raw name. Products without a category are not listed.
+    """
+    kept = kept_raw_rows(clean.raw["products"], "products").select(
+        trim_spaces("product_id").alias("product_id"),
+        normalize_text("product_category_name", "lower").alias("category_key"),
+    ).where(F.col("category_key").isNotNull())
+    usable = normalized_translation(clean.raw["product_category_translation"]).where(
+        F.col("category_english").isNotNull()
+    ).select("category_key").distinct()
+    untranslated = kept.join(usable, "category_key", "left_anti")
+    items = clean.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__items"))
+    return (
+        untranslated.join(items, "product_id", "left")
+        .groupBy("category_key")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("products"),
+            F.coalesce(F.sum("__items"), F.lit(0)).cast("long").alias("items"),
+        )
+        .withColumnRenamed("category_key", "product_category_name")
+    )
+

@@ -245,3 +245,27 @@ def _profile_sql(numeric_only: bool) -> str:
 
 NULL_BLANK_PROFILE_SQL = _profile_sql(numeric_only=False)
 NUMERIC_PROFILE_SQL = _profile_sql(numeric_only=True)
+
+DELIVERY_DELAY_DISTRIBUTION_SQL = f"""WITH {CLEAN_TABLE_CTES}
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       CAST(month(order_purchase_timestamp) AS INTEGER) AS purchase_month,
+       CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS delay_days,
+       count(*)::BIGINT AS orders
+FROM clean_orders
+WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+  AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CATEGORY_TRANSLATION_COVERAGE_SQL = f"""WITH {CLEAN_TABLE_CTES},
+products_keyed AS (
+  SELECT trim(product_id, ' ') AS product_id, lower(nullif(trim(product_category_name, ' '), '')) AS category_key
+  FROM kept_products
+),
+usable AS (SELECT DISTINCT category_key FROM translation_lookup WHERE category_key IS NOT NULL AND category_english IS NOT NULL),
+item_counts AS (SELECT product_id, count(*) AS n FROM clean_order_items GROUP BY 1)
+SELECT p.category_key AS product_category_name, count(*)::BIGINT AS products, coalesce(sum(i.n), 0)::BIGINT AS items
+FROM products_keyed p LEFT JOIN item_counts i ON i.product_id = p.product_id
+WHERE p.category_key IS NOT NULL AND p.category_key NOT IN (SELECT category_key FROM usable)
+GROUP BY 1
+"""
