@@ -118,3 +118,48 @@ def require(tables: Mapping[str, DataFrame], names: Iterable[str] = REQUIRED_TAB
     missing = [n for n in names if n not in tables]
     if missing:
         raise MissingTablesError(missing)
+
+
+def read_catalog_tables(
+    spark: SparkSession, names: Iterable[str] = RAW_TABLES, database: str | None = None, missing_ok: bool = False
+) -> dict[str, DataFrame]:
+    """Read raw tables registered in the session catalog (metastore tables or views)."""
+    found: dict[str, DataFrame] = {}
+    missing: list[str] = []
+    for name in names:
+        qualified = f"{database}.{name}" if database else name
+        if spark.catalog.tableExists(qualified):
+            found[name] = spark.table(qualified)
+        else:
+            missing.append(name)
+    if missing and not missing_ok:
+        raise MissingTablesError(missing)
+    return found
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one table from a database over JDBC.
+
+    With a numeric ``partition_column`` and its bounds, Spark issues ``num_partitions`` range
+    queries in parallel instead of one query through a single connection.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=dict(properties))
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=dict(properties),
+    )

@@ -120,3 +120,16 @@ def test_report_export_counts_lines(spark, odd):
     assert out["quality_audit"].header == "audit_type,table_name,column_name,data_type,is_nullable,count,details"
     assert out["quality_audit"].data_lines == audit.quality_audit(tables).count()
     assert out["eda_summary"].data_lines == audit.eda_summary(tables).count()
+
+
+def test_catalog_tables_feed_the_same_jobs(spark, sf0001):
+    from quayside.sources.tables import read_catalog_tables
+
+    files = read_tables(spark, sf0001, ("shop_orders", "customers"))
+    for name, df in files.items():
+        df.createOrReplaceTempView(name)
+    tables = read_catalog_tables(spark, ("shop_orders", "customers"))
+    assert bag(audit.row_counts(tables).collect()) == bag(audit.row_counts(files).collect())
+    with pytest.raises(MissingTablesError) as err:
+        read_catalog_tables(spark, ("shop_orders", "no_such_table_here"))
+    assert err.value.missing == ["no_such_table_here"]
