@@ -20,6 +20,7 @@ it has at most four decimals and is returned as a ``Decimal``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from quayside.functions.text import col
 
 DEFAULT_ACCURACY = 10_000
+# Targets per aggregate pass; wider requests run in chunks so plans stay small.
+MAX_TARGETS_PER_PASS = 32
 MAX_BRACKET_VALUES = 200_000
 _MAX_ROUNDS = 16
 
@@ -58,6 +61,17 @@ def exact_percentile_values(
     """
     if not columns:
         return {}
+    per_column = max(1, MAX_TARGETS_PER_PASS // max(1, len(percentiles)))
+    if len(columns) > per_column:
+        chunks = [columns[i : i + per_column] for i in range(0, len(columns), per_column)]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            parts = pool.map(
+                lambda chunk: exact_percentile_values(df, chunk, percentiles, accuracy, max_bracket), chunks
+            )
+            merged: dict[tuple[str, float], Decimal | None] = {}
+            for part in parts:
+                merged.update(part)
+        return merged
     # A bracket shrinks to about 4 / accuracy of its rows per round; once it holds fewer rows
     # than that it cannot shrink further, so it must then be small enough to collect.
     max_bracket = max(max_bracket, 4 * accuracy)

@@ -2,7 +2,7 @@
 
 Every statistic of every column of a table goes into a single ``agg``, which Spark evaluates
 with partial aggregation in one pass; the wide result row is then unpivoted with ``inline``.
-Very wide tables are split into batches of columns so that plans stay small.
+Very wide tables are split into batches of 64 columns so that plans stay small.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ NUMERIC_TYPES = (
     T.DecimalType,
 )
 
-DEFAULT_BATCH = 200
+DEFAULT_BATCH = 64
 
 
 def is_numeric(data_type: T.DataType) -> bool:
