@@ -12,7 +12,7 @@ a single task, which does not scale to columns with billions of distinct values.
    the values inside it, which is collected only after its size has been checked;
 3. the two neighbouring ranks are read off the histogram and interpolated with exact decimals.
 
-A bracket that misses its rank, or holds too many distinct values, is narrowed with another
+A bracket that misses its rank, or holds too many values, is narrowed with another
 approximate pass over its own values. The result is exact: with cent inputs and two-digit ``p``
 it has at most four decimals and is returned as a ``Decimal``.
 """
@@ -142,10 +142,9 @@ def _as_decimal(v) -> Decimal:
 def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     """Count below and inside each bracket; read exact ranks from bounded histograms.
 
-    Ranks that fall in the copies of an end value resolve at once. Otherwise the histogram is
-    collected when an
-    estimate says it has at most ``max_bracket`` distinct values; the collection itself is capped,
-    so a wrong estimate only sends the target back for narrowing.
+    Ranks that fall in the copies of an end value, or a bracket holding only its two end values,
+    resolve at once from exact counts. Otherwise the histogram is collected when the bracket holds
+    at most ``max_bracket`` rows (an exact bound on its size); wider brackets are narrowed.
     """
     out = {}
     for key in [k for k, t in todo.items() if t["lo"] is None]:
@@ -165,7 +164,7 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
             F.count_if(inside).alias(f"in{j}"),
             F.count_if(v == lo).alias(f"eqlo{j}"),
             F.count_if(inside & (v < hi)).alias(f"lthi{j}"),
-            F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{j}"),
+            F.count_if(v == hi).alias(f"eqhi{j}"),
         ]
     row = df.agg(*aggs).first()
     ready = []
@@ -175,8 +174,8 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
             n = row[f"n_{column_index[key[0]]}"]
             k, frac = _targets(n, t["p"])
             t["ranks"], t["frac"], t["inside"] = ([k] if frac == 0 or k + 1 >= n else [k, k + 1]), frac, n
-        below, inside, distinct = row[f"below{j}"], row[f"in{j}"], row[f"d{j}"]
-        eq_lo, lt_hi = row[f"eqlo{j}"], row[f"lthi{j}"]
+        below, inside = row[f"below{j}"], row[f"in{j}"]
+        eq_lo, lt_hi, eq_hi = row[f"eqlo{j}"], row[f"lthi{j}"], row[f"eqhi{j}"]
         first, last = t["ranks"][0], t["ranks"][-1]
         covers = below <= first and below + inside > last
         if not covers:
@@ -186,7 +185,11 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
             out[key] = t["lo"]
         elif below + lt_hi <= first:
             out[key] = t["hi"]
-        elif distinct <= max_bracket:
+        elif inside == eq_lo + eq_hi:
+            # Only the two end values occur: each rank takes the value whose copies hold it.
+            picked = [t["lo"] if r < below + eq_lo else t["hi"] for r in t["ranks"]]
+            out[key] = _interpolate(picked[0], picked[1] if len(picked) > 1 else None, t["frac"])
+        elif inside <= max_bracket:
             ready.append((j, key, below))
         else:
             # Narrow to this bracket, leaving out an end value whose copies cannot hold the ranks.
