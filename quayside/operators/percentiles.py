@@ -6,10 +6,10 @@ The continuous percentile at ``p`` over the sorted non-null values v0..v(n-1) is
 Spark's ``percentile`` aggregate gets this right but merges every distinct value of a column in
 a single task, which does not scale to columns with billions of distinct values. Here instead:
 
-1. one pass counts the values and brackets each target rank with ``percentile_approx``
-   (whose rank error is at most n / accuracy);
-2. a second pass counts the values below each bracket and builds a value -> count histogram of
-   the values inside it, which is collected only after its size has been checked;
+1. one pass brackets each target rank with ``percentile_approx`` (whose rank error is at most
+   n / accuracy);
+2. a second pass counts the values, those below each bracket and those inside it, and a
+   value -> count histogram of the values inside is collected only after its size was checked;
 3. the two neighbouring ranks are read off the histogram and interpolated with exact decimals.
 
 A bracket that misses its rank, or holds too many values, is narrowed with another
@@ -56,8 +56,8 @@ def exact_percentile_values(
 ) -> dict[tuple[str, float], Decimal | None]:
     """Exact continuous percentiles of numeric ``columns`` of ``df``; None when a column has no value.
 
-    Runs a fixed small number of Spark jobs whatever the data size; only bounded histograms of
-    bracketed values reach the driver.
+    Runs a few Spark jobs per narrowing round (one round suffices unless a bracket holds more than
+    ``max_bracket`` rows); only bounded histograms of bracketed values reach the driver.
     """
     if not columns:
         return {}
