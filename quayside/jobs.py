@@ -8,6 +8,9 @@ return what they stored, read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.functions.text import trim_spaces
 
 from quayside.plans import audit, cleaning, features, insights, modeling, publishing, upserts
 from quayside.session import work_path
@@ -355,8 +358,6 @@ UPSERT_PAYMENTS_SPLIT = "8"
 
 
 def upsert_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     raw = read_table(spark, folder, "shop_orders")
     early = F.col("order_purchase_timestamp") < F.lit(UPSERT_ORDERS_CUTOFF).cast("timestamp_ntz")
     root = work_path(spark, "upserts", "clean_orders", source_tag(folder))
@@ -366,10 +367,6 @@ def upsert_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from quayside.functions.text import trim_spaces
-
     raw = read_table(spark, folder, "order_payments")
     first = trim_spaces("order_id") < F.lit(UPSERT_PAYMENTS_SPLIT)
     root = work_path(spark, "upserts", "clean_order_payments", source_tag(folder))
@@ -405,3 +402,7 @@ def delivery_delay_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def category_translation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     names = ("products", "product_category_translation", "order_items")
     return insights.category_translation_coverage(features.CleanTables(read_tables(spark, folder, names)))
+
+
+def carrier_handoff_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.carrier_handoff_lag(features.CleanTables(read_tables(spark, folder, ("shop_orders", "order_items"))))

@@ -424,3 +424,36 @@ def category_translation_coverage(clean: CleanTables) -> DataFrame:
         .withColumnRenamed("category_key", "product_category_name")
     )
 
+
+
+def carrier_handoff_lag(clean: CleanTables) -> DataFrame:
+    """Per seller: how often orders reach the carrier after the item's shipping limit.
+
+    Over cleaned items of existing cleaned orders with a seller: ``items``; ``handed_over``, items
+    whose order has a carrier handoff time; ``late_handoffs``, those handed over strictly after the
+    item's shipping limit; ``late_handoff_share`` of the handed-over items; and
+    ``avg_approval_to_carrier_hours``, the mean time from approval to handoff where both are
+    known (an exact sum of seconds divided once). A seller holding many items is aggregated
+    map-side like any other.
+    """
+    orders = clean.orders.select("order_id", "order_approved_at", "order_delivered_carrier_date")
+    rows = clean.items.where(F.col("seller_id").isNotNull()).join(orders, "order_id", "inner")
+    carrier = F.col("order_delivered_carrier_date")
+    secs = F.timestamp_diff("SECOND", F.col("order_approved_at"), carrier)
+    per_seller = rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.count(carrier).cast("long").alias("handed_over"),
+        F.count_if(carrier > F.col("shipping_limit_date")).cast("long").alias("late_handoffs"),
+        F.sum(secs).alias("__secs"),
+        F.count(secs).alias("__timed"),
+    )
+    return per_seller.select(
+        "seller_id",
+        "items",
+        "handed_over",
+        "late_handoffs",
+        _share(F.col("late_handoffs"), F.col("handed_over")).alias("late_handoff_share"),
+        F.when(F.col("__timed") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("__secs").cast("double") / (F.col("__timed") * 3600).cast("double"))
+        .alias("avg_approval_to_carrier_hours"),
+    )

@@ -269,3 +269,21 @@ FROM products_keyed p LEFT JOIN item_counts i ON i.product_id = p.product_id
 WHERE p.category_key IS NOT NULL AND p.category_key NOT IN (SELECT category_key FROM usable)
 GROUP BY 1
 """
+
+CARRIER_HANDOFF_LAG_SQL = f"""WITH {CLEAN_TABLE_CTES},
+rows_ AS (
+  SELECT i.seller_id, i.shipping_limit_date, o.order_approved_at, o.order_delivered_carrier_date,
+         CASE WHEN o.order_approved_at IS NULL OR o.order_delivered_carrier_date IS NULL THEN NULL
+              ELSE epoch(o.order_delivered_carrier_date) - epoch(o.order_approved_at) END AS secs
+  FROM clean_order_items i JOIN clean_orders o ON o.order_id = i.order_id
+  WHERE i.seller_id IS NOT NULL
+)
+SELECT seller_id, count(*)::BIGINT AS items, count(order_delivered_carrier_date)::BIGINT AS handed_over,
+       count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date)::BIGINT AS late_handoffs,
+       CASE WHEN count(order_delivered_carrier_date) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date))::DOUBLE
+                 / count(order_delivered_carrier_date)::DOUBLE END AS late_handoff_share,
+       CASE WHEN count(secs) = 0 THEN NULL
+            ELSE sum(CAST(secs AS BIGINT))::DOUBLE / (count(secs) * 3600)::DOUBLE END AS avg_approval_to_carrier_hours
+FROM rows_ GROUP BY seller_id
+"""
