@@ -25,6 +25,7 @@ from quayside.functions.dates import calendar_day_diff, day_of_week_sunday_zero,
 from quayside.functions.labels import bucket_category, late_flag
 from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
+from quayside.operators.joins import DEFAULT_HOT_ROWS, salted_join
 from quayside.operators.percentiles import percentile_row
 from quayside.plans import cleaning
 from quayside.session import materialize
@@ -146,11 +147,18 @@ def capped_items(items: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     )
 
 
-def item_dimensions(capped: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Capped items with category, weight and seller state; items of unknown product or seller drop."""
+def item_dimensions(
+    capped: DataFrame, products: DataFrame, sellers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Capped items with category, weight and seller state; items of unknown product or seller drop.
+
+    A seller or product holding more than ``hot_rows`` items is salted so its items spread over
+    many join tasks (see :mod:`quayside.operators.joins`).
+    """
     prod = products.select("product_id", "product_category_name", "product_weight_g")
     sell = sellers.select("seller_id", "seller_state")
-    return capped.join(prod, "product_id", "inner").join(sell, "seller_id", "inner").select(
+    with_product = salted_join(capped, prod, "product_id", "inner", hot_rows)
+    return salted_join(with_product, sell, "seller_id", "inner", hot_rows, counted=capped).select(
         "order_id",
         "order_item_id",
         "product_id",
