@@ -25,7 +25,7 @@ def _plain(df):
 def test_split_equals_plain_window(spark):
     base = dt.datetime(2018, 1, 1)
     rows = []
-    # One hot key with many rows (some sharing a time, some with no time), plus light keys.
+    # Made-up rows for the test: one hot key (some rows sharing a time, some with no time), light keys.
     for i in range(60):
         t = None if i % 17 == 0 else base + dt.timedelta(hours=(i * 7) % 50)
         rows.append(("hot", f"o{i:03d}", t, Decimal(i) / 4))
