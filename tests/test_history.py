@@ -47,3 +47,13 @@ def test_feature_store_with_every_customer_split(spark, sf001):
     raw = read_tables(spark, sf001, FEATURE_INPUTS)
     df = features.order_feature_store(raw, rows_per_split=1)
     assert_same(df, sf001, features_sql.ORDER_FEATURE_STORE_SQL)
+
+
+def test_visit_sequence_with_every_person_split(spark, odd):
+    from quayside.plans import insights, insights_sql
+    from quayside.sources.tables import read_table
+
+    full = insights.visit_sequence_full(
+        read_table(spark, odd, "shop_orders"), read_table(spark, odd, "customers"), rows_per_split=2
+    ).drop("order_purchase_timestamp")
+    assert_same(full, odd, insights_sql.VISIT_SEQUENCE_FULL_SQL)
