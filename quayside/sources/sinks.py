@@ -17,11 +17,13 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import col
+from quayside.sources.tables import is_missing_path
 
 LOG_FOLDER = "version_log"
 CRLF = "\r\n"
@@ -58,8 +60,8 @@ def current_version(spark: SparkSession, root: str) -> str | None:
             "version string, path string, note string, published_at timestamp_ntz"
         ).json(log)
         last = entries.orderBy(F.col("version").desc()).select("path").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if is_missing_path(exc):
             return None
         raise
     return None if last is None else last.path

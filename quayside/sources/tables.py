@@ -76,6 +76,12 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+def is_missing_path(exc: Exception) -> bool:
+    """True when Spark reports that a path does not exist (not any other read error)."""
+    condition = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    return bool(condition) and condition() == "PATH_NOT_FOUND"
+
+
 class MissingTablesError(RuntimeError):
     """Raised when required tables are absent; the message names all of them, sorted."""
 
@@ -106,7 +112,9 @@ def read_tables(
     for name in names:
         try:
             found[name] = read_table(spark, folder, name)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if not is_missing_path(exc):
+                raise
             missing.append(name)
     if missing and not missing_ok:
         raise MissingTablesError(missing)

@@ -12,10 +12,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.tables import table_path
+from quayside.sources.tables import is_missing_path, table_path
 
 BATCH = "__batch_id"
 
@@ -62,8 +63,8 @@ def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], schema: str
         reader = reader.schema(f"{schema}, {BATCH} long")
     try:
         log = reader.parquet(f"{root}/changes")
-    except Exception as exc:
-        if schema and ("PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)):
+    except AnalysisException as exc:
+        if schema and is_missing_path(exc):
             return spark.createDataFrame([], schema)
         raise
     payload = [c for c in log.columns if c not in keys and c != BATCH]
