@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -35,13 +36,34 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), _APP_FOLDER, *parts])
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for files of this run, removed when the Python process ends."""
+    path = work_path(spark, "stage", f"{name}-{uuid.uuid4().hex}")
+    if not _made:
+        atexit.register(_remove_made)
+    _made.append((spark, path))
+    return path
+
+
+_made: list[tuple[SparkSession, str]] = []
+
+
+def _remove_made() -> None:
+    """Remove the folders that ``run_path`` named, if their session still runs."""
+    for spark, path in _made:
+        if spark.sparkContext._jsc is not None:
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet in the shared folder and return it read back.
 
     Used for intermediates that several branches of a plan read: the data is computed a single
     time, later reads prune columns, the optimizer sees real file sizes, and the lineage is cut,
-    so a lost executor never forces recomputing the steps before it.
+    so a lost executor never forces recomputing the steps before it. The copy lasts as long as the
+    Python process, because results may be read at any time until then.
     """
-    path = work_path(df.sparkSession, "stage", f"{name}-{uuid.uuid4().hex}")
+    path = run_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
