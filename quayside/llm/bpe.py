@@ -57,7 +57,7 @@ class TokenAutomaton:
         key = (after, token)
         known = self._table.get(key)
         if known is None:
-            if len(self._table) > 2_000_000:
+            if len(self._table) > 500_000:
                 self._table.clear()
             known = self._table[key] = self._resolve(after, token)
         return known

@@ -24,7 +24,7 @@ from quayside.session import materialize
 
 SIMILARITY = 80
 """Least Jaccard similarity of linked documents, in percent."""
-FREQUENT_SHINGLES = 1_000_000
+FREQUENT_SHINGLES = 4_000_000
 """Most shingles that are treated as frequent; their table is sent to all executors."""
 _ROWS = 512
 
