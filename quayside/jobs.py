@@ -361,7 +361,7 @@ def upsert_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "shop_orders")
     early = F.col("order_purchase_timestamp") < F.lit(UPSERT_ORDERS_CUTOFF).cast("timestamp_ntz")
     root = work_path(spark, "upserts", "clean_orders", source_tag(folder))
-    upserts.start_store(raw.where(early), root, "shop_orders")
+    upserts.merge_load(raw.where(early), root, "shop_orders")
     kept = upserts.merge_load(raw.where(~F.coalesce(early, F.lit(False))), root, "shop_orders")
     return upserts.cleaned(kept, "shop_orders")
 
@@ -370,7 +370,7 @@ def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "order_payments")
     first = trim_spaces("order_id") < F.lit(UPSERT_PAYMENTS_SPLIT)
     root = work_path(spark, "upserts", "clean_order_payments", source_tag(folder))
-    upserts.start_store(raw.where(first), root, "order_payments")
+    upserts.merge_load(raw.where(first), root, "order_payments")
     kept = upserts.merge_load(raw.where(~F.coalesce(first, F.lit(False))), root, "order_payments")
     return upserts.cleaned(kept, "order_payments")
 

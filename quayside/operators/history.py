@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import micros_since_epoch
 from quayside.session import materialize as store_once
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
@@ -56,7 +57,7 @@ def sequence_history(
     if materialize:
         df = store_once(df, "sequence_input")
     t = F.col(time_col)
-    secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    secs = F.floor(micros_since_epoch(t) / 1_000_000)
 
     heavy = (
         df.groupBy(key)

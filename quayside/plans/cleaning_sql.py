@@ -1,116 +1,106 @@
-"""DuckDB SQL stating what the cleaning jobs return, over the raw tables as views.
+"""DuckDB SQL for the cleaning jobs' results, over the raw tables as views.
 
-Used by the tests as an independent statement of each cleaned table. ``trim(x, ' ')`` strips
-spaces only, ordering is binary, and every tie-break is spelled out as in the Spark jobs.
+The statements are built from two tables of rules. A kept row is the least record of its key: all
+fields that decide are put into one record, most important first, and records are compared as a
+whole, with missing fields last. Cleaned columns follow from a rule name per column.
 """
 
-# Kept raw row per trimmed key for each table, as CTEs named kept_<table>.
-KEPT_ROWS_CTES = """
-kept_orders AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT o.*, row_number() OVER (PARTITION BY trim(order_id, ' ') ORDER BY
-      order_purchase_timestamp ASC NULLS LAST,
-      order_id ASC NULLS LAST, customer_id ASC NULLS LAST, order_status ASC NULLS LAST,
-      order_purchase_timestamp ASC NULLS LAST, order_approved_at ASC NULLS LAST,
-      order_delivered_carrier_date ASC NULLS LAST, order_delivered_customer_date ASC NULLS LAST,
-      order_estimated_delivery_date ASC NULLS LAST) AS rn
-    FROM shop_orders o WHERE nullif(trim(order_id, ' '), '') IS NOT NULL) WHERE rn = 1
-),
-kept_items AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT i.*, row_number() OVER (PARTITION BY trim(order_id, ' '), order_item_id ORDER BY
-      (product_id IS NULL), (seller_id IS NULL), (price IS NULL),
-      order_id ASC NULLS LAST, order_item_id ASC NULLS LAST, product_id ASC NULLS LAST,
-      seller_id ASC NULLS LAST, shipping_limit_date ASC NULLS LAST, price ASC NULLS LAST,
-      freight_value ASC NULLS LAST) AS rn
-    FROM order_items i
-    WHERE nullif(trim(order_id, ' '), '') IS NOT NULL AND order_item_id IS NOT NULL) WHERE rn = 1
-),
-kept_customers AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT c.*, row_number() OVER (PARTITION BY trim(customer_id, ' ') ORDER BY
-      (customer_unique_id IS NULL),
-      customer_id ASC NULLS LAST, customer_unique_id ASC NULLS LAST,
-      customer_zip_code_prefix ASC NULLS LAST, customer_city ASC NULLS LAST,
-      customer_state ASC NULLS LAST) AS rn
-    FROM customers c WHERE nullif(trim(customer_id, ' '), '') IS NOT NULL) WHERE rn = 1
-),
-kept_products AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT p.*, row_number() OVER (PARTITION BY trim(product_id, ' ') ORDER BY
-      product_id ASC NULLS LAST, product_category_name ASC NULLS LAST,
-      product_weight_g ASC NULLS LAST, product_length_cm ASC NULLS LAST,
-      product_height_cm ASC NULLS LAST, product_width_cm ASC NULLS LAST) AS rn
-    FROM products p WHERE nullif(trim(product_id, ' '), '') IS NOT NULL) WHERE rn = 1
-),
-kept_sellers AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT s.*, row_number() OVER (PARTITION BY trim(seller_id, ' ') ORDER BY
-      seller_id ASC NULLS LAST, seller_zip_code_prefix ASC NULLS LAST,
-      seller_city ASC NULLS LAST, seller_state ASC NULLS LAST) AS rn
-    FROM sellers s WHERE nullif(trim(seller_id, ' '), '') IS NOT NULL) WHERE rn = 1
-),
-kept_payments AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT p.*, row_number() OVER (PARTITION BY trim(order_id, ' '), payment_sequential ORDER BY
-      (payment_value IS NULL), payment_value DESC NULLS LAST,
-      order_id ASC NULLS LAST, payment_sequential ASC NULLS LAST, payment_type ASC NULLS LAST,
-      payment_installments ASC NULLS LAST, payment_value ASC NULLS LAST) AS rn
-    FROM order_payments p WHERE nullif(trim(order_id, ' '), '') IS NOT NULL) WHERE rn = 1
-)
-"""
+SOURCES = {
+    "orders": ("shop_orders", "order_id", ()),
+    "items": ("order_items", "order_id", ("order_item_id",)),
+    "customers": ("customers", "customer_id", ()),
+    "products": ("products", "product_id", ()),
+    "sellers": ("sellers", "seller_id", ()),
+    "payments": ("order_payments", "order_id", ("payment_sequential",)),
+}
+"""Kept rows by name: raw table, padded text key and further key columns."""
+
+DECIDING = {
+    "orders": ("order_purchase_timestamp",),
+    "items": ("product_id IS NULL", "seller_id IS NULL", "price IS NULL"),
+    "customers": ("customer_unique_id IS NULL",),
+    "products": (),
+    "sellers": (),
+    "payments": ("-payment_value",),
+}
+"""What makes a copy better than another, before all columns in stored order decide."""
+
+COLUMNS = {
+    "orders": "order_id customer_id order_status order_purchase_timestamp order_approved_at "
+    "order_delivered_carrier_date order_delivered_customer_date order_estimated_delivery_date",
+    "items": "order_id order_item_id product_id seller_id shipping_limit_date price freight_value",
+    "customers": "customer_id customer_unique_id customer_zip_code_prefix customer_city customer_state",
+    "products": "product_id product_category_name product_weight_g product_length_cm product_height_cm product_width_cm",
+    "sellers": "seller_id seller_zip_code_prefix seller_city seller_state",
+    "payments": "order_id payment_sequential payment_type payment_installments payment_value",
+}
+"""Columns of each raw table in stored order."""
+
+RULES = {
+    "id": r"regexp_replace({0}, '^ +| +$', '', 'g')",
+    "known": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE regexp_replace({0}, '^ +| +$', '', 'g') END",
+    "small": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE lower(regexp_replace({0}, '^ +| +$', '', 'g')) END",
+    "large": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE upper(regexp_replace({0}, '^ +| +$', '', 'g')) END",
+    "amount": "CASE WHEN {0} > 0 THEN {0} ELSE 0 END::{1}",
+}
+CLEANED = {
+    "order_id": "id", "customer_id": "id", "product_id": "id", "seller_id": "id", "customer_unique_id": "known",
+    "order_status": "small", "customer_city": "small", "seller_city": "small", "payment_type": "small",
+    "product_category_name": "small", "customer_state": "large", "seller_state": "large",
+    "price": "amount", "freight_value": "amount", "payment_value": "amount", "payment_installments": "amount",
+}
+"""The rule of each column that cleaning changes."""
+
+
+def _cleaned(column: str) -> str:
+    kind = "INTEGER" if column == "payment_installments" else "DECIMAL(12,2)"
+    return RULES[CLEANED[column]].format(column, kind) if column in CLEANED else column
+
+
+def _has_key(name: str) -> str:
+    _, key, further = SOURCES[name]
+    numbered = " AND order_item_id IS NOT NULL" if "order_item_id" in further else ""
+    return f"{key} IS NOT NULL AND NOT {key} SIMILAR TO ' *'{numbered}"
+
 
-# The six cleaned tables as CTEs named clean_<table>, on top of KEPT_ROWS_CTES.
-CLEAN_TABLE_CTES = KEPT_ROWS_CTES + """,
-clean_orders AS (
-  SELECT trim(order_id, ' ') AS order_id, trim(customer_id, ' ') AS customer_id,
-         lower(nullif(trim(order_status, ' '), '')) AS order_status,
-         order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
-         order_delivered_customer_date, order_estimated_delivery_date
-  FROM kept_orders
-),
-clean_order_items AS (
-  SELECT trim(order_id, ' ') AS order_id, order_item_id, trim(product_id, ' ') AS product_id,
-         trim(seller_id, ' ') AS seller_id, shipping_limit_date,
-         CAST(greatest(coalesce(price, 0), 0) AS DECIMAL(12,2)) AS price,
-         CAST(greatest(coalesce(freight_value, 0), 0) AS DECIMAL(12,2)) AS freight_value
-  FROM kept_items
-),
-clean_customers AS (
-  SELECT trim(customer_id, ' ') AS customer_id,
-         nullif(trim(customer_unique_id, ' '), '') AS customer_unique_id,
-         customer_zip_code_prefix,
-         lower(nullif(trim(customer_city, ' '), '')) AS customer_city,
-         upper(nullif(trim(customer_state, ' '), '')) AS customer_state
-  FROM kept_customers
-),
-translation_lookup AS (
-  SELECT lower(nullif(trim(product_category_name, ' '), '')) AS category_key,
-         lower(nullif(trim(product_category_name_english, ' '), '')) AS category_english
-  FROM product_category_translation
-),
-clean_products AS (
-  SELECT trim(p.product_id, ' ') AS product_id,
-         coalesce(t.category_english, lower(nullif(trim(p.product_category_name, ' '), ''))) AS product_category_name,
-         p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm
-  FROM kept_products p
-  LEFT JOIN (SELECT * FROM translation_lookup WHERE category_key IS NOT NULL AND category_english IS NOT NULL) t
-    ON t.category_key = lower(nullif(trim(p.product_category_name, ' '), ''))
-),
-clean_sellers AS (
-  SELECT trim(seller_id, ' ') AS seller_id, seller_zip_code_prefix,
-         lower(nullif(trim(seller_city, ' '), '')) AS seller_city,
-         upper(nullif(trim(seller_state, ' '), '')) AS seller_state
-  FROM kept_sellers
-),
-clean_order_payments AS (
-  SELECT trim(order_id, ' ') AS order_id, payment_sequential,
-         lower(nullif(trim(payment_type, ' '), '')) AS payment_type,
-         CAST(greatest(coalesce(payment_installments, 0), 0) AS INTEGER) AS payment_installments,
-         CAST(greatest(coalesce(payment_value, 0), 0) AS DECIMAL(12,2)) AS payment_value
-  FROM kept_payments
+def _record(name: str) -> str:
+    """The deciding fields and then all columns as one comparable record."""
+    fields = [f"'d{i}': {rule}" for i, rule in enumerate(DECIDING[name])]
+    return "{" + ", ".join(fields + [f"'{column}': {column}" for column in COLUMNS[name].split()]) + "}"
+
+
+def _kept(name: str) -> str:
+    table, key, further = SOURCES[name]
+    columns = ", ".join(f"best.{column}" for column in COLUMNS[name].split())
+    keys = ", ".join([_cleaned(key), *further])
+    return f"kept_{name} AS (SELECT {columns} FROM (SELECT min({_record(name)}) AS best FROM {table} WHERE {_has_key(name)} GROUP BY {keys}))"
+
+
+def _clean(name: str, target: str) -> str:
+    return f"{target} AS (SELECT {', '.join(f'{_cleaned(c)} AS {c}' for c in COLUMNS[name].split())} FROM kept_{name})"
+
+
+KEPT_ROWS_CTES = ",\n".join(map(_kept, SOURCES))
+
+CLEAN_TABLE_CTES = ",\n".join(
+    [
+        KEPT_ROWS_CTES,
+        _clean("orders", "clean_orders"),
+        _clean("items", "clean_order_items"),
+        _clean("customers", "clean_customers"),
+        _clean("sellers", "clean_sellers"),
+        _clean("payments", "clean_order_payments"),
+        _clean("products", "untranslated_products"),
+        f"""translation_lookup AS (
+  SELECT {_cleaned("product_category_name")} AS category_key,
+         {RULES["small"].format("product_category_name_english")} AS category_english
+  FROM product_category_translation)""",
+        """clean_products AS (
+  SELECT * REPLACE (coalesce((SELECT any_value(category_english) FROM translation_lookup
+                              WHERE category_key = product_category_name), product_category_name) AS product_category_name)
+  FROM untranslated_products)""",
+    ]
 )
-"""
 
 CLEAN_ORDERS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_orders"
 CLEAN_ORDER_ITEMS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_order_items"
@@ -119,29 +109,16 @@ CLEAN_PRODUCTS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_products"
 CLEAN_SELLERS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_sellers"
 CLEAN_ORDER_PAYMENTS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_order_payments"
 
-TRANSLATION_KEY_CHECK_SQL = """
-SELECT lower(nullif(trim(product_category_name, ' '), '')) AS product_category_name,
-       count(*)::BIGINT AS row_count
-FROM product_category_translation
-WHERE lower(nullif(trim(product_category_name, ' '), '')) IS NOT NULL
-GROUP BY 1 HAVING count(*) > 1
+TRANSLATION_KEY_CHECK_SQL = f"""
+WITH {CLEAN_TABLE_CTES}
+SELECT category_key AS product_category_name, count(*)::BIGINT AS row_count
+FROM translation_lookup WHERE category_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 
-ITEM_QUARANTINE_SQL = """
-WITH ranked AS (
-  SELECT i.*, row_number() OVER (PARTITION BY trim(order_id, ' '), order_item_id ORDER BY
-      (product_id IS NULL), (seller_id IS NULL), (price IS NULL),
-      order_id ASC NULLS LAST, order_item_id ASC NULLS LAST, product_id ASC NULLS LAST,
-      seller_id ASC NULLS LAST, shipping_limit_date ASC NULLS LAST, price ASC NULLS LAST,
-      freight_value ASC NULLS LAST) AS rn
-  FROM order_items i
-  WHERE nullif(trim(order_id, ' '), '') IS NOT NULL AND order_item_id IS NOT NULL
-)
-SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
-       'missing_key' AS reason
-FROM order_items WHERE NOT (coalesce(nullif(trim(order_id, ' '), '') IS NOT NULL AND order_item_id IS NOT NULL, false))
+# Discarded rows are what is left when each kept row is taken away once.
+ITEM_QUARANTINE_SQL = f"""
+WITH {KEPT_ROWS_CTES}
+SELECT *, 'duplicate' AS reason FROM (SELECT * FROM order_items WHERE {_has_key("items")} EXCEPT ALL SELECT * FROM kept_items)
 UNION ALL
-SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
-       'duplicate' AS reason
-FROM ranked WHERE rn > 1
+SELECT *, 'missing_key' AS reason FROM order_items WHERE ({_has_key("items")}) IS NOT TRUE
 """

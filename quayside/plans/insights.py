@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import calendar_day_diff
+from quayside.functions.dates import calendar_day_diff, micros_since_epoch
 from quayside.functions.text import normalize_text, trim_spaces
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
 from quayside.operators.integrity import repeated_keys
@@ -439,7 +439,7 @@ def carrier_handoff_lag(clean: CleanTables) -> DataFrame:
     orders = clean.orders.select("order_id", "order_approved_at", "order_delivered_carrier_date")
     rows = clean.items.where(F.col("seller_id").isNotNull()).join(orders, "order_id", "inner")
     carrier = F.col("order_delivered_carrier_date")
-    secs = F.timestamp_diff("SECOND", F.col("order_approved_at"), carrier)
+    secs = ((micros_since_epoch(carrier) - micros_since_epoch(F.col("order_approved_at"))) / 1_000_000).cast("long")
     per_seller = rows.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("long").alias("items"),
         F.count(carrier).cast("long").alias("handed_over"),

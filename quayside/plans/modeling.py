@@ -101,7 +101,7 @@ def evaluate(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFra
     train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share")).first()
     auc = None
     if stats.n and 0 < stats.pos < stats.n:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="late_risk", metricName="areaUnderROC").evaluate(scored)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="late_risk", metricName="areaUnderROC", numBins=0).evaluate(scored)
     return spark.createDataFrame(
         [(train_stats.n, stats.n, train_stats.share, stats.share, auc, stats.log_loss)],
         "train_rows bigint, test_rows bigint, train_late_share double, test_late_share double, "

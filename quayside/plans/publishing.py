@@ -6,7 +6,9 @@ written data before it is published, so a failed or interrupted run never replac
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +41,19 @@ def export_feature_csv(fs: DataFrame, root: str) -> str:
     return sinks.export_csv(fs, root, sort_by=["order_id"])
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, columns: Sequence[str] = features.FEATURE_COLUMNS) -> DataFrame:
     """Data lines of a sorted export: ``line_number, order_id, csv_line``.
 
-    The order id is parsed back from each line (quoted or not); line numbers follow the export's
-    ascending order id order.
+    The files are parsed as CSV, so a quoted field may hold a line ending. The header is the row
+    whose every field is its column's name. Line numbers follow the ascending order ids.
     """
-    lines = spark.read.option("lineSep", sinks.CRLF).text(path)
-    header = lines.where(F.col("value").startswith("order_id,"))
-    body = lines.join(header, "value", "left_anti")
-    quoted = F.regexp_extract("value", r'^"((?:[^"]|"")*)"', 1)
-    plain = F.regexp_extract("value", r"^([^,]*)", 1)
-    order_id = F.when(F.col("value").startswith('"'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(plain)
-    parsed = body.select(order_id.alias("order_id"), F.col("value").alias("csv_line"))
-    numbered = number_rows(parsed, [F.col("order_id").asc()], name="line_number")
+    fields = ", ".join(f"`{name}` string" for name in columns)
+    # Cutting at line feeds keeps line endings inside quotes; the last field then ends with the other half.
+    rows = spark.read.schema(fields).option("multiLine", True).option("escape", '"').option("lineSep", "\n").csv(path)
+    rows = rows.withColumn(columns[-1], F.rtrim(F.col(columns[-1]), F.lit("\r")))
+    is_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in columns))
+    parsed = rows.where(~is_header).select(F.coalesce("order_id", F.lit("")).alias("order_id"), sinks.csv_line(rows).alias("csv_line"))
+    numbered = number_rows(parsed, [F.col("order_id").asc(), F.col("csv_line").asc()], name="line_number")
     return numbered.select(F.col("line_number").cast("long"), "order_id", "csv_line")
 
 

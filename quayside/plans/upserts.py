@@ -24,12 +24,5 @@ def merge_load(new_raw: DataFrame, root: str, table: str) -> DataFrame:
     return sinks.replace_table(best, root)
 
 
-def start_store(initial_raw: DataFrame, root: str, table: str) -> DataFrame:
-    """Store the cleaning choice over an initial load as a new version (earlier ones are kept)."""
-    n_keys = len(cleaning.RULES[table].key_columns())
-    best = cleaning.best_rows(initial_raw, table).drop(*[f"__k{i}" for i in range(n_keys)])
-    return sinks.replace_table(best, root)
-
-
 def cleaned(kept: DataFrame, table: str) -> DataFrame:
     return cleaning.NORMALIZERS[table](kept)

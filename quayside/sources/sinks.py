@@ -107,7 +107,7 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
 def csv_field(c: Column, data_type: T.DataType) -> Column:
     """One CSV field: formatted value, quoted only when needed, NULL as empty."""
     if isinstance(data_type, T.TimestampNTZType) or isinstance(data_type, T.TimestampType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        text = F.substring(c.cast("string"), 1, 19)
     elif isinstance(data_type, T.StringType):
         text = c
     else:

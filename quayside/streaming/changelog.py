@@ -10,6 +10,7 @@ under the same batch id, so the merged result neither loses nor double-counts an
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from quayside.sources.tables import is_missing_path, table_path
 
 BATCH = "__batch_id"
+ATTEMPT = "__attempt"
 
 
 def source_tag(folder: str) -> str:
@@ -44,7 +46,8 @@ def run_to_change_log(changes: DataFrame, root: str, output_mode: str = "update"
     log = f"{root}/changes"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("long")).withColumn(ATTEMPT, F.lit(uuid.uuid4().hex))
+        tagged.write.mode("append").parquet(log)
 
     query = (
         changes.writeStream.outputMode(output_mode)
@@ -67,6 +70,13 @@ def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], schema: str
         if schema and is_missing_path(exc):
             return spark.createDataFrame([], schema)
         raise
-    payload = [c for c in log.columns if c not in keys and c != BATCH]
+    payload = [c for c in log.columns if c not in (*keys, BATCH, ATTEMPT)]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in payload])).alias("__last"))
     return latest.select(*keys, *[F.col(f"__last.{c}").alias(c) for c in payload])
+
+
+def appended_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of an append-only log; a batch that was written again after a stop counts once."""
+    log = spark.read.parquet(f"{root}/changes")
+    kept = log.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return log.join(kept, [BATCH, ATTEMPT], "left_semi").drop(BATCH, ATTEMPT)

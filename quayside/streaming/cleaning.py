@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import cleaning
-from quayside.streaming.changelog import latest_rows, run_to_change_log, table_stream
+from quayside.streaming.changelog import appended_rows, latest_rows, run_to_change_log, table_stream
 
 
 def best_row_changes(stream: DataFrame, table: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_clean_tables(spark: SparkSession, folder: str, root: str, files_per_b
         out[table] = kept
     translation = table_stream(spark, folder, "product_category_translation", files_per_batch)
     run_to_change_log(translation, f"{root}/product_category_translation", output_mode="append")
-    lookup = spark.read.parquet(f"{root}/product_category_translation/changes")
+    lookup = appended_rows(spark, f"{root}/product_category_translation")
     out["product_category_translation"] = lookup.select(*translation.columns)
     return out
 

@@ -42,7 +42,7 @@ def test_sorted_export_dialect_and_order(spark):
         b'd,"line\nbreak",0.00,',
         b"e,,1.00,",
     ]
-    lines = publishing.read_export_lines(spark, path).orderBy("line_number").collect()
+    lines = publishing.read_export_lines(spark, path, df.columns).orderBy("line_number").collect()
     assert [r.line_number for r in lines] == [1, 2, 3, 4, 5]
     assert [r.order_id for r in lines] == ["a", "b", "c", "d", "e"]
     assert sinks.current_version(spark, root) == path
@@ -93,7 +93,7 @@ def test_upserts_equal_cleaning_and_replays_change_nothing(spark, odd):
     raw = read_table(spark, odd, "shop_orders")
     early = F.col("order_purchase_timestamp") < F.lit("2018-01-01").cast("timestamp_ntz")
     root = tempfile.mkdtemp(prefix="quayside-upsert-")
-    upserts.start_store(raw.where(early), root, "shop_orders")
+    upserts.merge_load(raw.where(early), root, "shop_orders")
     late = raw.where(~F.coalesce(early, F.lit(False)))
     kept = upserts.merge_load(late, root, "shop_orders")
     assert_same(upserts.cleaned(kept, "shop_orders"), odd, cleaning_sql.CLEAN_ORDERS_SQL)
@@ -101,7 +101,7 @@ def test_upserts_equal_cleaning_and_replays_change_nothing(spark, odd):
     assert bag(again.collect()) == bag(kept.collect())
     # Loading in the other order gives the same store.
     root2 = tempfile.mkdtemp(prefix="quayside-upsert-")
-    upserts.start_store(late, root2, "shop_orders")
+    upserts.merge_load(late, root2, "shop_orders")
     other = upserts.merge_load(raw.where(early), root2, "shop_orders")
     assert bag(other.collect()) == bag(kept.collect())
 
@@ -133,3 +133,24 @@ def test_catalog_tables_feed_the_same_jobs(spark, sf0001):
     with pytest.raises(MissingTablesError) as err:
         read_catalog_tables(spark, ("shop_orders", "no_such_table_here"))
     assert err.value.missing == ["no_such_table_here"]
+
+
+def test_replayed_loads_change_nothing(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/order_payments.parquet")
+    first = raw.where("payment_sequential = 1")
+    root = tempfile.mkdtemp(prefix="quayside-upserts-")
+    upserts.merge_load(first, root, "order_payments")
+    both = upserts.merge_load(raw, root, "order_payments").count()
+    assert upserts.merge_load(first, root, "order_payments").count() == both > first.select("order_id").distinct().count()
+
+
+def test_export_numbers_every_line_once(spark):
+    # Made-up ids: enough rows to outgrow the sample that ranges are drawn from, one that equals
+    # the header's first field and one with a line ending.
+    rows = spark.range(60_000).select(F.md5(F.col("id").cast("string")).alias("order_id"), F.col("id").alias("x"))
+    odd = spark.createDataFrame([("order_id", -1), ("a\r\nb", -2)], "order_id string, x long")
+    path = sinks.export_csv(rows.union(odd), tempfile.mkdtemp(prefix="quayside-export-"), sort_by=["order_id"])
+    lines = publishing.read_export_lines(spark, path, ["order_id", "x"])
+    stats = lines.agg(F.count("*"), F.countDistinct("line_number"), F.max("line_number")).first()
+    assert tuple(stats) == (60_002,) * 3
+    assert lines.where(F.col("order_id").isin("order_id", "a\r\nb")).count() == 2

@@ -100,3 +100,13 @@ def test_best_rows_aggregate_equals_window(spark, odd):
         by_agg = cleaning.best_rows(raw, table).drop(*[f"__k{i}" for i in range(n)])
         by_window = cleaning.kept_raw_rows(raw, table)
         assert bag(by_agg.collect()) == bag(by_window.collect()), table
+
+
+def test_batch_written_twice_counts_once(spark):
+    from quayside.streaming.changelog import ATTEMPT, BATCH, appended_rows
+
+    root = tempfile.mkdtemp(prefix="quayside-replay-")
+    for attempt, batch in (("a", 0), ("b", 0), ("c", 1)):
+        rows = spark.range(3).withColumn(BATCH, F.lit(batch).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
+        rows.write.mode("append").parquet(f"{root}/changes")
+    assert appended_rows(spark, root).count() == 6
