@@ -16,6 +16,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 _ROWS = 256
 """Documents per Arrow batch that the operators return, to bound a task's memory."""
-_CACHE = 300_000
+_CACHE = 1_000_000
 """Words whose tokens a task remembers."""
 
 
@@ -39,9 +40,9 @@ class TokenAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.ids = vocabulary
-        self._reach: dict[str, int] = {}
+        self._spellings = ahocorasick.Automaton()
         for token in vocabulary:
-            self._reach[token[:2]] = max(len(token), self._reach.get(token[:2], 1))
+            self._spellings.add_word(token, None)
         self._cut: dict[tuple[str, str], int] = {}
         self._gadget: dict[str, tuple[int, str, str]] = {}
         self._table: dict[tuple[str, str], bool] = {}
@@ -85,7 +86,7 @@ class TokenAutomaton:
         Follows the longest arc first and steps back from positions that lead nowhere, each of
         which is left at most once.
         """
-        ids, reach, table = self.ids, self._reach, self._table
+        ids, table, longest = self.ids, self._table, self._spellings.longest_prefix
         size = len(word)
         tokens: list[str] = []
         starts: list[int] = []
@@ -95,7 +96,7 @@ class TokenAutomaton:
             if end == size:
                 token = word[start:] + suffix
                 if token not in ids or not (before is None or self.follows(token, before)):
-                    end = min(size - 1, start + reach.get(word[start : start + 2], 1))
+                    end = min(size - 1, start + longest(word[start:]))
             while start < end < size:
                 token = word[start:end]
                 if token in ids:
@@ -146,9 +147,14 @@ class WordEncoder:
     def _chunk(self, chunk: str) -> list[int]:
         """Ids of a piece of normalized text without white space."""
         ids = []
-        for word in self.words.findall(chunk):
-            spelled = word if word.isascii() and word.isprintable() else self._letters(word)
-            ids += [self.automaton.ids[token] for token in self.automaton.path(spelled, self.suffix)]
+        for word in [chunk] if chunk.isalpha() else self.words.findall(chunk):
+            found = self.cache.get(word) if word != chunk else None
+            if found is None:
+                spelled = word if word.isascii() and word.isprintable() else self._letters(word)
+                found = [self.automaton.ids[token] for token in self.automaton.path(spelled, self.suffix)]
+                if len(word) <= 64:
+                    self.cache[word] = found
+            ids += found
         if len(self.cache) >= _CACHE:
             self.cache.clear()
         if len(chunk) <= 64:
@@ -214,7 +220,9 @@ def decode_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                texts = [encoder.value.decode(ids.values.to_pylist()) for ids in part["token_ids"]]
+                ids, ends = part["token_ids"].flatten().to_numpy().tolist(), part["token_ids"].offsets.to_numpy()
+                ends = (ends - ends[0]).tolist()
+                texts = [encoder.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, decoded string")

@@ -8,10 +8,12 @@ then checked by counting the item's shingles that the document really holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import broadcast_if_small, whole_text, without_listed
+from quayside.llm.common import bind, broadcast_if_small, whole_text, without_listed
 from quayside.session import materialize
 
 WORDS = 5
@@ -24,10 +26,17 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _shingles(words: str, make) -> Column:
-    """``make`` applied to every five neighbouring words, or to all words if there are fewer."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda at: make(F.slice(words, at, WORDS))))
+def _shingles(text: Column, make: Callable[[Column], Column]) -> Column:
+    """``make`` applied to every five neighbouring words of a text, or to all if there are fewer.
+
+    The words are bound to a name, so that the optimizer cannot split the text again per shingle.
+    """
+
+    def over(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda at: make(F.slice(words, at, WORDS))))
+
+    return bind(plain_words(text), over)
 
 
 def _joined(words: Column) -> Column:
@@ -40,8 +49,7 @@ def item_sketches(benchmark: DataFrame, containment: float = CONTAINMENT) -> Dat
     Class c holds items of 2^(c-1) + 1 to 2^c shingles. Of n shingles at most (1 - containment) n may be
     missing from a document, so among one more than that, at least one is present.
     """
-    items = benchmark.select("item_id", plain_words(whole_text()).alias("words"))
-    hashes = items.select("item_id", F.sort_array(F.array_distinct(_shingles("words", F.xxhash64))).alias("hashes"))
+    hashes = benchmark.select("item_id", F.sort_array(F.array_distinct(_shingles(whole_text(), F.xxhash64))).alias("hashes"))
     size_class = F.ceil(F.log2(F.size("hashes")))
     kept = F.floor(F.pow(F.lit(2.0), size_class) * (1 - containment) + 1e-9).cast("int") + 1
     return hashes.where("hashes IS NOT NULL").select("item_id", F.explode(F.slice("hashes", F.lit(1), kept)).alias("hash"))
@@ -58,20 +66,16 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, containme
     sketches = materialize(item_sketches(benchmark, containment).distinct(), "benchmark-sketches")
     texts = documents.select("doc_id", whole_text().alias("text"))
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    hashed = keyed.select("doc_id", "text_key", plain_words(F.col("text")).alias("words")).select(
-        "doc_id", "text_key", F.explode(_shingles("words", F.xxhash64)).alias("hash")
-    )
+    hashed = keyed.select("doc_id", "text_key", F.explode(_shingles(F.col("text"), F.xxhash64)).alias("hash"))
     hits = hashed.join(broadcast_if_small(sketches), "hash").select("doc_id", "text_key", "item_id").distinct()
     hits = materialize(hits, "benchmark-hits")
 
-    items = benchmark.select("item_id", plain_words(whole_text()).alias("item_words")).select(
-        "item_id", F.array_distinct(_shingles("item_words", _joined)).alias("item_shingles")
-    )
-    found = hits.join(items, "item_id").withColumnRenamed("doc_id", "hit_id").withColumnRenamed("text_key", "hit_key")
+    items = benchmark.select("item_id", F.array_distinct(_shingles(whole_text(), _joined)).alias("item_shingles"))
+    found = broadcast_if_small(hits.withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"}))
     checked = keyed.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")))
-    held = F.size(F.array_intersect("item_shingles", _shingles("words", _joined)))
+    held = F.size(F.array_intersect("item_shingles", _shingles(F.col("text"), _joined)))
     return (
-        checked.select("doc_id", "item_id", "item_shingles", plain_words(F.col("text")).alias("words"))
+        checked.join(items, "item_id")
         .select("doc_id", "item_id", (held / F.size("item_shingles")).alias("contained"))
         .where(F.col("contained") >= containment)
         .distinct()

@@ -8,12 +8,11 @@ readers can skip shards by the minimum and maximum of any of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import whole_text
+from quayside.llm.common import bind, whole_text
+from quayside.operators.numbering import number_rows
 from quayside.session import materialize
 
 BITS = 5
@@ -58,7 +57,7 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
             F.lit(0),
             lambda all_, bit: F.when(gray[last].bitwiseAND(bit) != 0, all_.bitwiseXOR(bit - 1)).otherwise(all_),
         )
-        return _let(flips, lambda flip: F.aggregate(
+        return bind(flips, lambda flip: F.aggregate(
             walk(range(bits - 1, -1, -1)),
             F.lit(0).cast("long"),
             lambda all_, step: all_ * 2 + (gray[step["axis"]].bitwiseXOR(flip).bitwiseAND(step["bit"]) != 0).cast("long"),
@@ -72,12 +71,7 @@ def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
         )
 
     turned = F.aggregate(walk(range(bits - 1, 0, -1)), F.array(*(c.cast("int") for c in coordinates)), turn)
-    return _let(turned, lambda axes: _let(to_gray(axes), interleave))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return bind(turned, lambda axes: bind(to_gray(axes), interleave))
 
 
 def curve_order(rows: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
@@ -92,42 +86,6 @@ def curve_order(rows: DataFrame, dimensions: list[str], bits: int = BITS) -> Col
     return hilbert_index([coordinate(name) for name in dimensions], bits)
 
 
-def number_in_order(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """``rows`` with a gapless ``position`` from 0 in the given order, and ``total``, their count.
-
-    The rows are range-partitioned, sorted and stored once together with their place in the
-    partition; one count per partition then gives the offsets. ``order`` must end with columns
-    that tell rows apart, so that equal values can be spread over partitions.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(
-        rows.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .select("*", F.monotonically_increasing_id().alias("place")),
-        name,
-    )
-    # The id holds the partition in its upper bits and the row's place below them.
-    part = F.shiftright("place", 33)
-    counts = placed.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
-    ends = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("part", "size"))),
-        F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<struct<part:bigint,before:bigint>>").alias("parts")),
-        lambda done, one: F.struct(
-            (done["total"] + one["size"]).alias("total"),
-            F.concat(done["parts"], F.array(F.struct(one["part"].alias("part"), done["total"].alias("before")))).alias("parts"),
-        ),
-    )
-    # One row per partition, so at most as many as shuffle partitions are set.
-    offsets = counts.agg(ends.alias("ends")).select("ends.total", F.inline("ends.parts"))
-    place = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    return (
-        placed.withColumn("part", part)
-        .join(F.broadcast(offsets), "part")
-        .withColumn("position", F.col("before") + place)
-        .drop("part", "before", "place")
-    )
-
-
 def hilbert_shards(documents: DataFrame, shards: int) -> DataFrame:
     """Assign every document to one of ``shards`` runs along the curve through language, source and size.
 
@@ -147,7 +105,9 @@ def hilbert_shards(documents: DataFrame, shards: int) -> DataFrame:
         "shard-metadata",
     )
     ordered = rows.withColumn("curve", curve_order(rows, ["lang", "source", "size"])).drop("lang", "source")
-    numbered = number_in_order(ordered, ["curve", "size", "text_crc32", "doc_id"], "shard-order")
+    # The order ends with the id, so that a cell that holds many documents can be spread over tasks.
+    order = [F.col(name) for name in ("curve", "size", "text_crc32", "doc_id")]
+    numbered = number_rows(ordered, order, "number").withColumns({"position": F.col("number") - 1, "total": F.lit(rows.count())})
     # Row p of n goes to shard p * shards / n, rounded down; integer division stays exact.
     start = F.expr(f"(shard * total + {shards - 1}) div {shards}")
     return numbered.withColumn("shard", F.expr(f"(position * {shards}) div total").cast("int")).select(
