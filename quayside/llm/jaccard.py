@@ -155,13 +155,13 @@ def _unconnected_pairs(lists: DataFrame, compared: DataFrame, components: DataFr
             F.coalesce("main", "first_doc").alias("main"),
         )
     )
-    known = materialize(known, "index-lists")
+    known = materialize(known, "answered-lists")
     # Members outside the first member's component meet all others; members inside it never each other.
     condition = f"""
         x.shingle = y.shingle AND x.component != y.component AND (y.component = y.main OR x.doc < y.doc)
         AND least(x.rest, y.rest) >= {_needed("x.size", "y.size")}
-        AND coalesce(least(x.overlap, y.overlap) + least(x.size - x.overlap, y.size - y.overlap) >= {_needed("x.size", "y.size")}
-                     OR x.overlap IS NULL OR y.overlap IS NULL, true)
+        AND (x.overlap IS NULL OR y.overlap IS NULL
+             OR least(x.overlap, y.overlap) + least(x.size - x.overlap, y.size - y.overlap) >= {_needed("x.size", "y.size")})
     """
     pairs = known.where("component != main").alias("x").join(known.alias("y"), F.expr(condition))
     return pairs.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
@@ -170,7 +170,7 @@ def _unconnected_pairs(lists: DataFrame, compared: DataFrame, components: DataFr
 def similar_components(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set sizes (doc, size) and components (id, component) of different texts (doc_id, text)."""
     entries = materialize(index_entries(texts), "index-entries")
-    lists = index_lists(entries)
+    lists = materialize(index_lists(entries), "index-lists")
     near = lists.where(f"doc != first_doc AND least(size - place, first_size - first_place) >= {_needed('size', 'first_size')}")
     pairs = materialize(near.select(F.col("first_doc").alias("a"), F.col("doc").alias("b")).distinct(), "first-pairs")
     compared = materialize(compare(texts, pairs), "compared")
