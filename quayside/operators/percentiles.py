@@ -260,10 +260,3 @@ def percentile_row(
     values = exact_percentile_values(df, columns, [p])
     row = tuple(None if values[(c, float(p))] is None else _quantize(values[(c, float(p))], data_type) for c in columns)
     return df.sparkSession.createDataFrame([row], ", ".join(f"{n} {data_type}" for n in names))
-
-
-def percentile_literal(value: Decimal | None, data_type: str = "decimal(16,4)") -> Column:
-    """A computed percentile as a typed literal column."""
-    if value is None:
-        return F.lit(None).cast(data_type)
-    return F.lit(str(_quantize(value, data_type))).cast(data_type)

@@ -143,31 +143,3 @@ def read_catalog_tables(
     if missing and not missing_ok:
         raise MissingTablesError(missing)
     return found
-
-
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: Mapping[str, str],
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Read one table from a database over JDBC.
-
-    With a numeric ``partition_column`` and its bounds, Spark issues ``num_partitions`` range
-    queries in parallel instead of one query through a single connection.
-    """
-    if partition_column is None:
-        return spark.read.jdbc(url, table, properties=dict(properties))
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=num_partitions,
-        properties=dict(properties),
-    )
