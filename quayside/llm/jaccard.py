@@ -26,6 +26,7 @@ SIMILARITY = 80
 """Least Jaccard similarity of linked documents, in percent."""
 FREQUENT_SHINGLES = 4_000_000
 """Most shingles that are treated as frequent; their table is sent to all executors."""
+_EARLY = np.uint64(3 * (1 << 64) // 10)
 _ROWS = 512
 
 
@@ -38,26 +39,31 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many texts share, as sorted hashes, and how often each was counted.
 
-    Every partition of the texts reports the shingles that repeat in it. A shingle is frequent if
-    its reports sum up to at least one part in FREQUENT_SHINGLES of all shingles, so there are
-    never more than that many, whatever the size of the corpus.
+    Shingles with an early hash are the ones that get indexed, so they are counted in full. Of the
+    others, only those that repeat inside a batch of texts are reported. A shingle is frequent from
+    a count of 4 on, or from the lowest power of two that leaves at most FREQUENT_SHINGLES.
     """
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles for _, shingles in _sets(batch)]
             hashes, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            many = counts > 1
-            columns = [np.append(hashes[many].view(np.int64), 0), np.append(counts[many], 0), np.append(np.zeros(many.sum(), int), len(hashes))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shingle", "seen", "distinct"])
-
-    reports = texts.mapInArrow(repeated, "shingle long, seen long, distinct long").groupBy("shingle")
-    reports = materialize(reports.agg(F.sum("seen").alias("seen"), F.sum("distinct").alias("distinct")), "repeated-shingles")
-    total = reports.agg(F.sum("distinct")).first()[0] or 0
-    rows = reports.where(F.col("seen") >= max(4, -(-total // FREQUENT_SHINGLES))).select("shingle", "seen").toPandas()
-    hashes = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+            kept = (counts > 1) | (hashes < _EARLY)
+            columns = [pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "seen"])
+
+    counted = texts.mapInArrow(reported, "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
+    counted = materialize(counted.where("seen >= 4"), "frequent-shingles")
+    power, kept = 2, 0
+    for row in counted.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect():
+        kept += row["count"]
+        if kept > FREQUENT_SHINGLES:
+            power = row["power"] + 1
+            break
+    table = counted.where(F.floor(F.log2("seen")) >= power).toArrow()
+    hashes = table["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], rows["seen"].to_numpy()[order]
+    return hashes[order], table["seen"].to_numpy()[order]
 
 
 def prefix_length(size: int) -> int:
