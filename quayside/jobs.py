@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw Parquet tables.
 
-A job reads only the tables it needs and returns a lazy DataFrame; nothing runs until the
-caller writes or collects it (jobs that publish, export or refresh data write as they run and
-return what they stored, read back).
+A job reads only the tables it needs and returns a DataFrame. Many jobs run some Spark jobs when
+called, for instance to fit price caps or to store an intermediate that is read twice; the rest runs
+when the caller writes or collects the result. Jobs that publish, export or refresh data write as
+they run and return what they stored, read back.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ def _raw(spark: SparkSession, folder: str, names=FEATURE_INPUTS) -> dict[str, Da
     return read_tables(spark, folder, names)
 
 
+def _clean(spark: SparkSession, folder: str, names=FEATURE_INPUTS) -> features.CleanTables:
+    return features.CleanTables(_raw(spark, folder, names))
+
+
 # Cleaning
 
 
@@ -70,18 +75,18 @@ def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_caps(spark: SparkSession, folder: str) -> DataFrame:
-    return features.price_caps(clean_order_items(spark, folder))
+    return features.price_caps(_clean(spark, folder, ("order_items",)).stored_items)
 
 
 def capped_items(spark: SparkSession, folder: str) -> DataFrame:
-    return features.capped_items(clean_order_items(spark, folder)).select(
+    return features.capped_items(_clean(spark, folder, ("order_items",)).stored_items).select(
         "order_id", "order_item_id", "price_capped", "freight_capped"
     )
 
 
 def item_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    clean = features.CleanTables(_raw(spark, folder))
-    return features.item_dimensions(features.capped_items(clean.items), clean.products, clean.sellers)
+    clean = _clean(spark, folder, ("order_items", "products", "product_category_translation", "sellers"))
+    return features.item_dimensions(features.capped_items(clean.stored_items), clean.products, clean.sellers)
 
 
 def item_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,8 +215,9 @@ def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
 # Reports
 
 
-def _clean(spark: SparkSession, folder: str) -> features.CleanTables:
-    return features.CleanTables(_raw(spark, folder))
+def _labelled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table's orders without the customer history, which these reports don't need."""
+    return features.order_context(_clean(spark, folder))
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,25 +258,23 @@ def clean_key_assertions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
-    dims = features.item_dimensions(features.capped_items(clean.items), clean.products, clean.sellers)
-    return insights.seller_late_rate(dims, features.order_feature_store(clean.raw))
+    return insights.seller_late_rate(_clean(spark, folder))
 
 
 def state_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.state_late_rate(order_feature_store(spark, folder))
+    return insights.state_late_rate(_labelled_orders(spark, folder))
 
 
 def category_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.category_late_rate(order_feature_store(spark, folder))
+    return insights.category_late_rate(_labelled_orders(spark, folder))
 
 
 def monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.monthly_late_rate(order_feature_store(spark, folder))
+    return insights.monthly_late_rate(_labelled_orders(spark, folder))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.customer_lifetime_summary(order_feature_store(spark, folder))
+    return insights.customer_lifetime_summary(_labelled_orders(spark, folder))
 
 
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +287,7 @@ def payment_item_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.repeat_customer_share(order_feature_store(spark, folder))
+    return insights.repeat_customer_share(_labelled_orders(spark, folder))
 
 
 def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,11 @@ previous row's time and the sum of a value over up to ``n_prior`` preceding rows
 usual ``row_number``, ``lag`` and ``ROWS BETWEEN n PRECEDING AND 1 PRECEDING`` window functions,
 but a plain window partitioned by the entity puts all of a hot entity's rows in one task.
 
-Instead, entities with more than ``rows_per_split`` rows are cut into time-range buckets of
-about that many rows each (bucket boundaries depend only on the time column, so buckets follow
-the order). The windows run per (entity, bucket), which spreads a hot entity over many tasks.
-A small summary per heavy bucket (its row count and its last ``n_prior`` rows) then carries the
-running count, the previous time and the trailing values across bucket boundaries. Light
-entities form a single bucket and need no carry. The result equals the plain window exactly.
+Entities with more than ``rows_per_split`` rows are therefore cut by rank: their rows are
+range-partitioned on entity and order into parts of about that many rows, whatever their times
+are. The windows run per entity and part. A small summary of each part (its row count and its last
+``n_prior`` rows) then carries the running count, the previous time and the trailing values into
+the next parts. All other entities use the plain window. The result equals the plain window exactly.
 """
 
 from __future__ import annotations
@@ -20,20 +19,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import micros_since_epoch
-from quayside.session import materialize as store_once
+from quayside.session import materialize
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
-_LAST_BUCKET = 9_000_000_000_000_000_000  # holds NULL times, which sort last
+MOST_SPLIT_KEYS = 1_000_000
+"""Most entities that are split; their keys are sent to all executors."""
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (a NULL entity is one group too)."""
-    renamed = right.select(
-        *[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+def split_by_rank(df: DataFrame, key: str, order: Sequence[Column], parts: int) -> DataFrame:
+    """``df`` with ``__part``: consecutive ranges of about equal size in the order of key and rank.
+
+    The rows are stored, because ranges drawn a second time could have other boundaries.
+    """
+    ranged = df.repartitionByRange(parts, F.col(key), *order)
+    return materialize(ranged.withColumn("__part", F.spark_partition_id()), "ranked_parts")
+
+
+def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str, value_col: str | None, n_prior: int) -> DataFrame:
+    """Add ``__rn``, ``__prev`` and, with ``value_col``, ``__lsum``: the plain window per ``keys``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    columns = [F.row_number().over(w).alias("__rn"), F.lag(time_col).over(w).alias("__prev")]
+    if value_col is not None:
+        columns.append(F.sum(value_col).over(w.rowsBetween(-n_prior, -1)).alias("__lsum"))
+    return df.select("*", *columns)
+
+
+def _carried(parts: DataFrame, key: str, order: Sequence[Column], time_col: str, value_col: str | None, n_prior: int) -> DataFrame:
+    """For each key and part: ``__before``, the key's rows in earlier parts, and ``__tail``, the last of them."""
+    group = Window.partitionBy(key, "__part")
+    fields = [F.col("__rn").alias("rn"), F.col(time_col).alias("t")]
+    if value_col is not None:
+        fields.append(F.col(value_col).alias("v"))
+    numbered = parts.select("*", F.row_number().over(group.orderBy(*order)).alias("__rn"), F.count("*").over(group).alias("__rows"))
+    last = (
+        numbered.where(F.col("__rn") > F.col("__rows") - n_prior)
+        .groupBy(key, "__part")
+        .agg(F.max("__rows").alias("__rows"), F.sort_array(F.collect_list(F.struct(*fields))).alias("__last"))
+    )
+    earlier = Window.partitionBy(key).orderBy("__part")
+    tail = F.flatten(F.collect_list("__last").over(earlier.rowsBetween(-n_prior, -1)))
+    return last.select(
+        F.col(key).alias("__key"),
+        F.col("__part").alias("__key_part"),
+        F.coalesce(F.sum("__rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        F.slice(tail, F.greatest(F.size(tail) - n_prior + 1, F.lit(1)), n_prior).alias("__tail"),
     )
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def sequence_history(
@@ -45,108 +75,49 @@ def sequence_history(
     n_prior: int = 3,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     prefix: str = "seq_",
-    materialize: bool = True,
 ) -> DataFrame:
     """Add ``<prefix>number``, ``<prefix>prev_time`` and, with ``value_col``, ``<prefix>prior_sum``.
 
-    ``order`` must be a total order within the key whose first criterion is ``time_col``
-    ascending with NULLs last. ``prior_sum`` is NULL on an entity's first row. With
-    ``materialize`` the input is stored once in the shared folder first, because it is read
-    twice: once for the per-entity counts and once for the windows.
+    ``order`` must be a total order within the key. ``prior_sum`` is NULL on an entity's first row.
+    Rows with a NULL key form one entity. The input is stored once in the shared folder first,
+    because it is read for the counts and for the windows.
     """
-    if materialize:
-        df = store_once(df, "sequence_input")
-    t = F.col(time_col)
-    secs = F.floor(micros_since_epoch(t) / 1_000_000)
-
-    heavy = (
-        df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("__cnt"),
-            F.min(secs).alias("__lo"),
-            F.max(secs).alias("__hi"),
-        )
-        .where(F.col("__cnt") > rows_per_split)
-        .select(
-            key,
-            F.col("__lo"),
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil(
-                    (F.col("__hi") - F.col("__lo") + 1)
-                    / F.ceil(F.col("__cnt") / F.lit(rows_per_split))
-                ).cast("long"),
-            ).alias("__width"),
-        )
-    )
-    bucket = (
-        F.when(F.col("__width").isNull(), F.lit(0).cast("long"))
-        .when(t.isNull(), F.lit(_LAST_BUCKET).cast("long"))
-        .otherwise(F.floor((secs - F.col("__lo")) / F.col("__width")).cast("long"))
-    )
-    rows = (
-        _join_null_safe(df, heavy, [key], "left")
-        .withColumn("__bucket", bucket)
-        .withColumn("__heavy", F.col("__width").isNotNull())
-        .drop("__lo", "__width")
-    )
-
-    part = [F.col(key), F.col("__bucket")]
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = [F.row_number().over(w).alias("__rn"), F.lag(t).over(w).alias("__prev")]
+    df = materialize(df, "sequence_input")
+    limit = max(rows_per_split, df.count() // MOST_SPLIT_KEYS)
+    counts = df.groupBy(F.col(key).alias("__busy")).agg(F.count("*").alias("__rows"))
+    busy = materialize(counts.where(F.col("__rows") > limit), "busy_keys")
+    busy_rows = busy.agg(F.sum("__rows")).first()[0]
+
+    def outputs(number: Column, previous: Column, total: Column | None) -> list[Column]:
+        columns = [*df.columns, number.cast("int").alias(f"{prefix}number"), previous.alias(f"{prefix}prev_time")]
+        return columns if total is None else [*columns, F.when(number > 1, total).alias(f"{prefix}prior_sum")]
+
+    def plain(rows: DataFrame) -> DataFrame:
+        total = None if value_col is None else F.coalesce("__lsum", F.lit(0).cast(_sum_type(df, value_col)))
+        return _windowed(rows, [key], order, time_col, value_col, n_prior).select(*outputs(F.col("__rn"), F.col("__prev"), total))
+
+    if not busy_rows:
+        return plain(df)
+
+    is_busy = F.col(key).eqNullSafe(F.col("__busy"))
+    parts = split_by_rank(df.join(F.broadcast(busy), is_busy, "left_semi"), key, order, -(-busy_rows // rows_per_split))
+    carried = _carried(parts, key, order, time_col, value_col, n_prior)
+    same_part = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__part") == F.col("__key_part"))
+    joined = _windowed(parts, [key, "__part"], order, time_col, value_col, n_prior).join(carried, same_part)
+
+    previous = F.when(F.col("__rn") > 1, F.col("__prev")).otherwise(F.try_element_at("__tail", F.lit(-1)).getField("t"))
+    total = None
     if value_col is not None:
-        local.append(F.sum(F.col(value_col)).over(w.rowsBetween(-n_prior, -1)).alias("__lsum"))
-    windowed = rows.select("*", *local)
+        sum_type = _sum_type(df, value_col)
+        zero = F.lit(0).cast(sum_type)
+        # The first rows of a part take what they lack from the end of the parts before.
+        lacking = F.greatest(F.lit(n_prior + 1) - F.col("__rn"), F.lit(0))
+        taken = F.slice("__tail", F.greatest(F.size("__tail") - lacking + 1, F.lit(1)), lacking)
+        before = F.aggregate(taken, zero, lambda acc, row: (acc + F.coalesce(row.getField("v").cast(sum_type), zero)).cast(sum_type))
+        total = (F.coalesce("__lsum", zero) + before).cast(sum_type)
+    split = joined.select(*outputs(F.col("__before") + F.col("__rn"), previous, total))
+    return plain(df.join(F.broadcast(busy), is_busy, "left_anti")).unionByName(split)
 
-    # Heavy buckets only: their last rows, then what carries into each bucket from earlier ones.
-    tail_fields = [F.col("__rn").alias("rn"), t.alias("t")]
-    if value_col is not None:
-        tail_fields.append(F.col(value_col).alias("v"))
-    heavy_rows = rows.where("__heavy").select(
-        key,
-        "__bucket",
-        F.row_number().over(w).alias("__rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("__bcnt"),
-        t,
-        *([F.col(value_col)] if value_col is not None else []),
-    )
-    tails = (
-        heavy_rows.where(F.col("__rn") > F.col("__bcnt") - n_prior)
-        .groupBy(key, "__bucket")
-        .agg(
-            F.max("__bcnt").alias("__cnt"),
-            F.sort_array(F.collect_list(F.struct(*tail_fields))).alias("__tail"),
-        )
-    )
-    wk = Window.partitionBy(key).orderBy("__bucket")
-    carried = F.flatten(F.collect_list("__tail").over(wk.rowsBetween(-n_prior, -1)))
-    carry = tails.select(
-        key,
-        "__bucket",
-        F.coalesce(
-            F.sum("__cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__ccnt"),
-        F.slice(carried, F.greatest(F.size(carried) - n_prior + 1, F.lit(1)), n_prior).alias(
-            "__ctail"
-        ),
-    )
-    joined = _join_null_safe(windowed, carry, [key, "__bucket"], "left")
 
-    ctail = F.coalesce(F.col("__ctail"), F.array())
-    number = (F.coalesce(F.col("__ccnt"), F.lit(0)) + F.col("__rn")).cast("int")
-    prev = F.when(F.col("__rn") > 1, F.col("__prev")).otherwise(
-        F.try_element_at(ctail, F.lit(-1)).getField("t")
-    )
-    outputs = [number.alias(f"{prefix}number"), prev.alias(f"{prefix}prev_time")]
-    if value_col is not None:
-        sum_type = windowed.schema["__lsum"].dataType.simpleString()
-        need = F.lit(n_prior) - (F.col("__rn") - 1)
-        take = F.slice(ctail, F.greatest(F.size(ctail) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
-        zero = F.lit(0).cast(sum_type)
-        carried_sum = F.aggregate(
-            take, zero, lambda acc, x: (acc + F.coalesce(x.getField("v").cast(sum_type), zero)).cast(sum_type)
-        )
-        extra = F.when((need > 0) & (F.size(ctail) > 0), carried_sum).otherwise(zero)
-        total = (F.coalesce(F.col("__lsum"), zero) + extra).cast(sum_type)
-        outputs.append(F.when(number == 1, F.lit(None).cast(sum_type)).otherwise(total).alias(f"{prefix}prior_sum"))
-    return joined.select(*df.columns, *outputs)
+def _sum_type(df: DataFrame, column: str) -> str:
+    return df.agg(F.sum(column).alias("total")).schema["total"].dataType.simpleString()

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the fact rows.
 
-Keys with more than ``hot_rows`` fact rows are found with a grouped count (combined map-side);
-there can be at most ``fact rows / hot_rows`` of them, so that small key set is broadcast. Fact
+Keys with more than ``hot_rows`` fact rows are found with a grouped count (combined map-side).
+The MOST_HOT_KEYS most frequent of them are broadcast. Fact
 rows of a hot key are spread over ``salts`` sub-keys by a hash of the whole row (deterministic,
 so a recomputed task sends every row to the same place), and only the dimension rows of hot keys
 are replicated once per sub-key. Cold keys join on the key alone, exactly as before.
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_SALTS = 64
+MOST_HOT_KEYS = 1_000_000
+"""Most keys that are salted; the others join as cold keys, which changes only the balance."""
 
 
 def salted_join(
@@ -37,6 +39,8 @@ def salted_join(
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > hot_rows)
+        .orderBy(F.desc("__n"), key)
+        .limit(MOST_HOT_KEYS)
         .select(key, F.lit(True).alias("__hot"))
     )
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))

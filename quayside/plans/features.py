@@ -147,18 +147,25 @@ def capped_items(items: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     )
 
 
-def item_dimensions(
-    capped: DataFrame, products: DataFrame, sellers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
+def known_items(
+    items: DataFrame, products: DataFrame, sellers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
 ) -> DataFrame:
-    """Capped items with category, weight and seller state; items of unknown product or seller drop.
+    """Items with category, weight and seller state; items of unknown product or seller drop.
 
     A seller or product holding more than ``hot_rows`` items is salted so its items spread over
     many join tasks (see :mod:`quayside.operators.joins`).
     """
     prod = products.select("product_id", "product_category_name", "product_weight_g")
     sell = sellers.select("seller_id", "seller_state")
-    with_product = salted_join(capped, prod, "product_id", "inner", hot_rows)
-    return salted_join(with_product, sell, "seller_id", "inner", hot_rows, counted=capped).select(
+    with_product = salted_join(items, prod, "product_id", "inner", hot_rows)
+    return salted_join(with_product, sell, "seller_id", "inner", hot_rows, counted=items)
+
+
+def item_dimensions(
+    capped: DataFrame, products: DataFrame, sellers: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """The capped items of known products and sellers, with the columns that the rollup reads."""
+    return known_items(capped, products, sellers, hot_rows).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -210,6 +217,11 @@ def labelled_cohort(orders: DataFrame) -> DataFrame:
     )
 
 
+def labelled_with_customer(clean: CleanTables) -> DataFrame:
+    """The labelled orders whose customer record exists."""
+    return labelled_cohort(clean.orders).join(clean.customers.select("customer_id"), "customer_id", "left_semi")
+
+
 def cohort_orders(orders: DataFrame) -> DataFrame:
     """Cleaned orders whose outcome is known: status 'delivered' and purchase, delivery, estimate set."""
     return orders.where(

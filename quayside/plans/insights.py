@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import calendar_day_diff, micros_since_epoch
@@ -19,6 +19,7 @@ from quayside.operators.integrity import repeated_keys
 from quayside.plans import features
 from quayside.plans.cleaning import kept_raw_rows, normalized_translation
 from quayside.plans.features import CleanTables
+from quayside.session import materialize
 
 TOP_K = 10
 
@@ -46,6 +47,12 @@ def _visit_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined
 
 
+def _visit_order(rows: DataFrame) -> list[Column]:
+    """A total order of one person's visits: purchase time, order id, then everything else."""
+    first = ["order_purchase_timestamp", "order_id"]
+    return [F.col(c).asc_nulls_last() for c in first + [c for c in rows.columns if c not in first]]
+
+
 def visit_sequence_full(
     orders: DataFrame, customers: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT
 ) -> DataFrame:
@@ -53,19 +60,13 @@ def visit_sequence_full(
 
     Raw rows join on exactly equal ``customer_id``, so repeated customer records multiply orders,
     and all rows without a stable id form one group. That group and other hot ids are split by
-    time range (see :mod:`quayside.operators.history`), so no single task holds them whole.
+    rank (see :mod:`quayside.operators.history`), so no single task holds them whole.
     """
     rows = _visit_rows(orders, customers)
-    tie = [F.col(c).asc_nulls_last() for c in rows.columns if c not in ("order_purchase_timestamp", "order_id")]
-    order = [
-        F.col("order_purchase_timestamp").asc_nulls_last(),
-        F.col("order_id").asc_nulls_last(),
-        *tie,
-    ]
     seq = sequence_history(
         rows,
         key="customer_unique_id",
-        order=order,
+        order=_visit_order(rows),
         time_col="order_purchase_timestamp",
         rows_per_split=rows_per_split,
     )
@@ -79,18 +80,22 @@ def visit_sequence_full(
 
 
 def visit_sequence_top20(orders: DataFrame, customers: DataFrame, k: int = 20) -> DataFrame:
-    """The first ``k`` visit rows by stable id, purchase time, order id and visit number."""
-    full = visit_sequence_full(orders, customers)
-    return (
-        full.orderBy(
-            F.col("customer_unique_id").asc_nulls_last(),
-            F.col("order_purchase_timestamp").asc_nulls_last(),
-            F.col("order_id").asc_nulls_last(),
-            F.col("visit_number").asc(),
-        )
-        .limit(k)
-        .select("order_id", "visit_number", "days_since_prior")
+    """The first ``k`` visit rows by stable id, purchase time, order id and visit number.
+
+    The first rows in this order hold every person's visits from the first one on, so only these
+    ``k`` rows have to be numbered.
+    """
+    rows = _visit_rows(orders, customers)
+    person = F.col("customer_unique_id").asc_nulls_last()
+    first = rows.orderBy(person, *_visit_order(rows)).limit(k)
+    visits = Window.partitionBy("customer_unique_id").orderBy(*_visit_order(rows))
+    purchased = F.col("order_purchase_timestamp")
+    numbered = first.select(
+        "*",
+        F.row_number().over(visits).alias("visit_number"),
+        calendar_day_diff(F.lag(purchased).over(visits), purchased).alias("days_since_prior"),
     )
+    return numbered.orderBy(person, "visit_number").select("order_id", "visit_number", "days_since_prior")
 
 
 def orders_without_customer(clean: CleanTables) -> DataFrame:
@@ -124,12 +129,13 @@ def hidden_delivered_orders(raw_orders: DataFrame, clean_orders: DataFrame) -> D
 
 def cohort_funnel(clean: CleanTables) -> DataFrame:
     """Orders remaining after each cleaning, cohort and join step of the feature build."""
-    dims = features.item_dimensions(features.capped_items(clean.items), clean.products, clean.sellers)
-    with_items = dims.select("order_id").distinct().withColumn("__items", F.lit(True))
+    items = clean.items.select("order_id", "product_id", "seller_id")
+    known = features.known_items(materialize(items, "item_keys"), clean.products, clean.sellers)
+    with_items = known.select("order_id").distinct().withColumn("__items", F.lit(True))
     custs = clean.customers.select("customer_id").withColumn("__cust", F.lit(True))
     o = clean.orders
     delivered = F.coalesce(F.col("order_status") == "delivered", F.lit(False))
-    known = (
+    dated = (
         F.col("order_purchase_timestamp").isNotNull()
         & F.col("order_delivered_customer_date").isNotNull()
         & F.col("order_estimated_delivery_date").isNotNull()
@@ -139,9 +145,9 @@ def cohort_funnel(clean: CleanTables) -> DataFrame:
         .join(with_items, "order_id", "left")
         .select(
             delivered.alias("d"),
-            (delivered & known).alias("k"),
-            (delivered & known & F.coalesce("__cust", F.lit(False))).alias("c"),
-            (delivered & known & F.coalesce("__cust", F.lit(False)) & F.coalesce("__items", F.lit(False))).alias("i"),
+            (delivered & dated).alias("k"),
+            (delivered & dated & F.coalesce("__cust", F.lit(False))).alias("c"),
+            (delivered & dated & F.coalesce("__cust", F.lit(False)) & F.coalesce("__items", F.lit(False))).alias("i"),
         )
     )
     counts = flagged.agg(
@@ -248,11 +254,13 @@ def clean_key_assertions(clean: CleanTables, fs: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(rows, report.schema)
 
 
-def seller_late_rate(dims: DataFrame, fs: DataFrame) -> DataFrame:
+def seller_late_rate(clean: CleanTables) -> DataFrame:
     """Per seller over labelled orders: items, orders, late orders and the late share."""
-    labelled = fs.select("order_id", "is_late_delivery")
+    items = materialize(clean.items.select("order_id", "product_id", "seller_id"), "item_keys")
+    labelled = features.labelled_with_customer(clean).select("order_id", "is_late_delivery")
     per_pair = (
-        dims.join(labelled, "order_id", "inner")
+        features.known_items(items, clean.products, clean.sellers)
+        .join(labelled, "order_id", "inner")
         .groupBy("seller_id", "order_id")
         .agg(F.count(F.lit(1)).alias("items"), F.max("is_late_delivery").alias("late"))
     )
@@ -311,7 +319,8 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum("v").cast("decimal(24,2)").alias("total_value"),
     )
-    grand = payments.agg(F.sum("payment_value").cast("decimal(24,2)").alias("__grand"))
+    per_type = materialize(per_type, "payment_types")
+    grand = per_type.agg(F.sum("total_value").cast("decimal(24,2)").alias("__grand"))
     return per_type.join(F.broadcast(grand), how="cross").select(
         "payment_type", "payments", "orders", "total_value", _share(F.col("total_value"), F.col("__grand")).alias("value_share")
     )
@@ -361,11 +370,9 @@ def _ranked_top(df: DataFrame, order, k: int, rank_name: str) -> DataFrame:
 
 def seller_concentration(items: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top sellers by cleaned item count and their share of all cleaned items."""
-    per_seller = items.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("long").alias("items")
-    )
-    total = items.agg(F.count(F.lit(1)).alias("__total"))
-    top = _ranked_top(per_seller, [F.col("items").desc(), F.col("seller_id").asc()], k, "seller_rank")
+    per_seller = materialize(items.groupBy("seller_id").agg(F.count(F.lit(1)).cast("long").alias("items")), "seller_items")
+    total = per_seller.agg(F.coalesce(F.sum("items"), F.lit(0)).alias("__total"))
+    top = _ranked_top(per_seller.where(F.col("seller_id").isNotNull()), [F.col("items").desc(), F.col("seller_id").asc()], k, "seller_rank")
     return top.join(F.broadcast(total), how="cross").select(
         "seller_rank", "seller_id", "items", _share(F.col("items"), F.col("__total")).alias("item_share")
     )

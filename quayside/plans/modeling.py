@@ -137,7 +137,7 @@ def open_orders(clean: CleanTables) -> DataFrame:
 def score_open_orders(raw: Mapping[str, DataFrame], model: PipelineModel) -> DataFrame:
     """Late-delivery risk of each open order, with history over labelled and open orders alike."""
     clean = CleanTables(raw)
-    caps = features.price_caps(clean.items)
+    caps = features.price_caps(clean.stored_items)
     labelled = features.order_context(clean, caps).withColumn("__open", F.lit(False))
     pending = features.order_context(clean, caps, orders=open_orders(clean)).withColumn("__open", F.lit(True))
     both = features.add_history(labelled.unionByName(pending))

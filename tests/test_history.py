@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators.history import sequence_history
+from quayside.operators.history import sequence_history, split_by_rank
 from quayside.plans import features, features_sql
 from quayside.sources.tables import FEATURE_INPUTS, read_tables
 from tests.oracle import assert_same
@@ -57,3 +57,18 @@ def test_visit_sequence_with_every_person_split(spark, odd):
         read_table(spark, odd, "shop_orders"), read_table(spark, odd, "customers"), rows_per_split=2
     ).drop("order_purchase_timestamp")
     assert_same(full, odd, insights_sql.VISIT_SEQUENCE_FULL_SQL)
+
+
+def test_hot_person_is_cut_evenly_whatever_the_times(spark):
+    early, late = dt.datetime(1970, 1, 1), dt.datetime(2037, 1, 1)
+    shared = dt.datetime(2018, 1, 1)
+    # Made-up rows for the test: two far-off times, many equal ones and many missing ones.
+    rows = [("hot", i, early if i == 0 else late if i == 1 else None if i % 2 else shared, Decimal(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, id long, t timestamp_ntz, v decimal(14,2)").repartition(8, "id")
+    order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
+    sizes = [row["count"] for row in split_by_rank(df, "k", order, parts=8).groupBy("__part").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 2 * 500
+
+    got = sequence_history(df, "k", order, "t", "v", 3, rows_per_split=500)
+    expected = {r.id: (r.n, r.prev, r.s) for r in _plain(df).collect()}
+    assert {r.id: (r.seq_number, r.seq_prev_time, r.seq_prior_sum) for r in got.collect()} == expected
