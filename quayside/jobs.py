@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import trim_spaces
 
-from quayside.plans import audit, cleaning, features, insights, modeling, publishing, upserts
+from quayside.plans import audit, backlog, cleaning, features, insights, leads, modeling, publishing, upserts
 from quayside.session import work_path
 from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters as stream_counters
@@ -410,3 +410,15 @@ def category_translation_coverage(spark: SparkSession, folder: str) -> DataFrame
 
 def carrier_handoff_lag(spark: SparkSession, folder: str) -> DataFrame:
     return insights.carrier_handoff_lag(features.CleanTables(read_tables(spark, folder, ("shop_orders", "order_items"))))
+
+
+def overdue_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.overdue_open_orders(_clean(spark, folder, ("shop_orders", "order_items", "customers")))
+
+
+def daily_delivery_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.daily_delivery_backlog(clean_orders(spark, folder))
+
+
+def marketing_leads_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return leads.marketing_leads_quality(read_table(spark, folder, "marketing_leads"))
