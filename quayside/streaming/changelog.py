@@ -21,6 +21,8 @@ from quayside.sources.tables import is_missing_path, table_path
 
 BATCH = "__batch_id"
 ATTEMPT = "__attempt"
+BYTES_PER_BATCH = 64 << 30
+"""Size of the files that one micro-batch reads."""
 
 
 def source_tag(folder: str) -> str:
@@ -28,8 +30,8 @@ def source_tag(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a stored table as an append-only stream, a bounded number of files per micro-batch.
+def table_stream(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Read a stored table as an append-only stream, files of up to ``bytes_per_batch`` (one at least) per micro-batch.
 
     The table may be one Parquet file or a folder of files; later files are picked up as they
     arrive. The schema is taken from the files present now.
@@ -38,7 +40,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     schema = spark.read.parquet(path).schema
     # A glob that matches exactly this entry, whether it is a single file or a folder.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def run_to_change_log(changes: DataFrame, root: str, output_mode: str = "update") -> None:

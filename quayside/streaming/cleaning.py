@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import cleaning
-from quayside.streaming.changelog import appended_rows, latest_rows, run_to_change_log, table_stream
+from quayside.streaming.changelog import BYTES_PER_BATCH, appended_rows, latest_rows, run_to_change_log, table_stream
 
 
 def best_row_changes(stream: DataFrame, table: str) -> DataFrame:
@@ -36,33 +36,33 @@ def _key_types(table: str, raw_schema) -> list[str]:
 
 
 def stream_clean_table(
-    spark: SparkSession, folder: str, table: str, root: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, table: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Consume the raw table's stream into the change log; return the current kept raw rows."""
-    stream = table_stream(spark, folder, table, files_per_batch)
+    stream = table_stream(spark, folder, table, bytes_per_batch)
     run_to_change_log(best_row_changes(stream, table), root)
     return kept_rows(spark, root, table, stream.schema)
 
 
-def streaming_order_dedup(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_order_dedup(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Cleaned orders kept current from the raw order stream."""
-    kept = stream_clean_table(spark, folder, "shop_orders", root, files_per_batch)
+    kept = stream_clean_table(spark, folder, "shop_orders", root, bytes_per_batch)
     return cleaning.normalize_orders(kept)
 
 
-def streaming_item_dedup(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_item_dedup(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Cleaned order items kept current from the raw item stream."""
-    kept = stream_clean_table(spark, folder, "order_items", root, files_per_batch)
+    kept = stream_clean_table(spark, folder, "order_items", root, bytes_per_batch)
     return cleaning.normalize_order_items(kept)
 
 
-def stream_clean_tables(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> dict[str, DataFrame]:
+def stream_clean_tables(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> dict[str, DataFrame]:
     """All six cleaned tables from streams (translation rows are streamed and kept as a log)."""
     out = {}
     for table in ("shop_orders", "order_items", "customers", "products", "sellers", "order_payments"):
-        kept = stream_clean_table(spark, folder, table, f"{root}/{table}", files_per_batch)
+        kept = stream_clean_table(spark, folder, table, f"{root}/{table}", bytes_per_batch)
         out[table] = kept
-    translation = table_stream(spark, folder, "product_category_translation", files_per_batch)
+    translation = table_stream(spark, folder, "product_category_translation", bytes_per_batch)
     run_to_change_log(translation, f"{root}/product_category_translation", output_mode="append")
     lookup = appended_rows(spark, f"{root}/product_category_translation")
     out["product_category_translation"] = lookup.select(*translation.columns)

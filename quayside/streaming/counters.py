@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.labels import late_flag
 from quayside.functions.text import is_malformed_state, normalize_text, trim_spaces
-from quayside.streaming.changelog import latest_rows, run_to_change_log, table_stream
+from quayside.streaming.changelog import BYTES_PER_BATCH, latest_rows, run_to_change_log, table_stream
 
 
 def status_counts_stream(orders: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def status_counts_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def streaming_status_counts(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_status_counts(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Raw orders per stored status value and those without a delivery date, kept current."""
-    stream = table_stream(spark, folder, "shop_orders", files_per_batch)
+    stream = table_stream(spark, folder, "shop_orders", bytes_per_batch)
     run_to_change_log(status_counts_stream(stream), root)
     latest = latest_rows(spark, root, ["order_status"], "order_status string, orders long, missing_delivery_date long")
     return latest.select("order_status", F.col("orders").cast("long"), F.col("missing_delivery_date").cast("long"))
@@ -48,13 +48,13 @@ def daily_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def streaming_daily_orders(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_daily_orders(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Daily raw rows, distinct orders, delivered and late rows by purchase date, kept current.
 
     State is kept per (date, order id) so distinct orders stay exact; the daily totals are one
     more aggregation over the merged state.
     """
-    stream = table_stream(spark, folder, "shop_orders", files_per_batch)
+    stream = table_stream(spark, folder, "shop_orders", bytes_per_batch)
     run_to_change_log(daily_stream(stream), root)
     latest = latest_rows(
         spark,
@@ -79,15 +79,15 @@ def _measures(df: DataFrame, pairs) -> DataFrame:
     ).select("m.*")
 
 
-def defect_measures(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def defect_measures(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One stream of ``metric, key, n`` rows from the five raw tables, in any interleaving."""
     none = F.lit(None).cast("string")
     one = F.lit(1)
-    cust = table_stream(spark, folder, "customers", files_per_batch)
-    sell = table_stream(spark, folder, "sellers", files_per_batch)
-    items = table_stream(spark, folder, "order_items", files_per_batch)
-    orders = table_stream(spark, folder, "shop_orders", files_per_batch)
-    prods = table_stream(spark, folder, "products", files_per_batch)
+    cust = table_stream(spark, folder, "customers", bytes_per_batch)
+    sell = table_stream(spark, folder, "sellers", bytes_per_batch)
+    items = table_stream(spark, folder, "order_items", bytes_per_batch)
+    orders = table_stream(spark, folder, "shop_orders", bytes_per_batch)
+    prods = table_stream(spark, folder, "products", bytes_per_batch)
     parts = [
         _measures(cust, [("customer_state", none, is_malformed_state("customer_state"))]),
         _measures(sell, [("seller_state", none, is_malformed_state("seller_state")), ("seller_key", F.col("seller_id"), one)]),
@@ -153,8 +153,8 @@ def defects_from_measures(measures: DataFrame) -> DataFrame:
     )
 
 
-def streaming_defect_counters(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_defect_counters(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The eight raw defect counts, kept current as rows of five tables stream in."""
-    run_to_change_log(defect_measures(spark, folder, files_per_batch), root)
+    run_to_change_log(defect_measures(spark, folder, bytes_per_batch), root)
     merged = latest_rows(spark, root, ["metric", "key"], "metric string, key string, n long")
     return defects_from_measures(merged)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import features
 from quayside.sources import sinks
+from quayside.streaming.changelog import BYTES_PER_BATCH
 from quayside.streaming.cleaning import cleaned_from_kept, stream_clean_tables
 
 
-def streaming_feature_store(spark: SparkSession, folder: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_feature_store(spark: SparkSession, folder: str, root: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Catch up all source streams, then publish the rebuilt feature table; return it."""
-    kept = stream_clean_tables(spark, folder, f"{root}/clean", files_per_batch)
+    kept = stream_clean_tables(spark, folder, f"{root}/clean", bytes_per_batch)
     clean = features.CleanTables.from_cleaned(cleaned_from_kept(kept))
     fs = features.add_history(features.order_context(clean)).select(*features.FEATURE_COLUMNS)
     return sinks.replace_table(

@@ -23,6 +23,9 @@ TABLES = (
     "product_category_translation",
 )
 
+ONE_FILE = 1
+"""Bytes per batch that let every file be a batch of its own."""
+
 
 def split_tables(source: str, parts: int, keep_parts: int | None = None, target: str | None = None) -> str:
     """Copy each table into a folder of ``parts`` files in stored row order (optionally only the first few)."""
@@ -49,27 +52,28 @@ def split_sf001(sf001):
 
 def test_order_dedup_stream_equals_batch_cleaning(spark, split_sf001, sf001):
     root = tempfile.mkdtemp(prefix="quayside-stream-")
-    got = stream_cleaning.streaming_order_dedup(spark, split_sf001, root)
+    got = stream_cleaning.streaming_order_dedup(spark, split_sf001, root, ONE_FILE)
+    assert spark.read.parquet(f"{root}/changes").select("__batch_id").distinct().count() == 4
     assert_same(got, sf001, cleaning_sql.CLEAN_ORDERS_SQL)
 
 
 def test_item_dedup_stream_resumes_after_stop(spark, sf001):
     src = split_tables(sf001, 5, keep_parts=2)
     root = tempfile.mkdtemp(prefix="quayside-stream-")
-    first = stream_cleaning.streaming_item_dedup(spark, src, root).count()
+    first = stream_cleaning.streaming_item_dedup(spark, src, root, ONE_FILE).count()
     assert first > 0
     split_tables(sf001, 5, target=src)
-    got = stream_cleaning.streaming_item_dedup(spark, src, root)
+    got = stream_cleaning.streaming_item_dedup(spark, src, root, ONE_FILE)
     assert_same(got, sf001, cleaning_sql.CLEAN_ORDER_ITEMS_SQL)
-    again = stream_cleaning.streaming_item_dedup(spark, src, root)
+    again = stream_cleaning.streaming_item_dedup(spark, src, root, ONE_FILE)
     assert bag(again.collect()) == bag(got.collect())
 
 
 def test_status_and_daily_counters_equal_batch(spark, split_sf001, sf001):
     orders = read_table(spark, sf001, "shop_orders")
-    status = counters.streaming_status_counts(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"))
+    status = counters.streaming_status_counts(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"), ONE_FILE)
     assert bag(status.collect()) == bag(insights.status_breakdown(orders).collect())
-    daily = counters.streaming_daily_orders(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"))
+    daily = counters.streaming_daily_orders(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"), ONE_FILE)
     expected = orders.where(F.col("order_purchase_timestamp").isNotNull()).groupBy(
         F.to_date("order_purchase_timestamp").alias("purchase_date")
     ).agg(
@@ -82,14 +86,14 @@ def test_status_and_daily_counters_equal_batch(spark, split_sf001, sf001):
 
 
 def test_defect_counters_stream_equals_batch(spark, split_sf001, sf001):
-    got = counters.streaming_defect_counters(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"))
+    got = counters.streaming_defect_counters(spark, split_sf001, tempfile.mkdtemp(prefix="quayside-stream-"), ONE_FILE)
     tables = read_tables(spark, sf001, ("shop_orders", "order_items", "customers", "products", "sellers"))
     assert bag(got.collect()) == bag(audit.defect_checks(tables).collect())
 
 
 def test_feature_store_stream_equals_batch(spark, sf0001):
     src = split_tables(sf0001, 3)
-    got = stream_features.streaming_feature_store(spark, src, tempfile.mkdtemp(prefix="quayside-stream-"))
+    got = stream_features.streaming_feature_store(spark, src, tempfile.mkdtemp(prefix="quayside-stream-"), ONE_FILE)
     assert_same(got, sf0001, features_sql.ORDER_FEATURE_STORE_SQL)
 
 
