@@ -19,6 +19,7 @@ from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters as stream_counters
 from quayside.streaming import features as stream_features
 from quayside.streaming.changelog import source_tag
+from quayside.sources import sinks
 from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_table, read_tables
 
 
@@ -64,7 +65,9 @@ def translation_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.item_quarantine(read_table(spark, folder, "order_items"))
+    """The discarded item rows, also stored as a table of their own."""
+    discarded = cleaning.item_quarantine(read_table(spark, folder, "order_items"))
+    return sinks.replace_table(discarded, work_path(spark, "quarantine", "order_items"))
 
 
 def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,11 +117,17 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    return features.order_feature_store(_raw(spark, folder))
+    """Rebuild, check and store the feature table, export it as sorted CSV and return the stored rows."""
+    stored = feature_store_refresh(spark, folder)
+    publishing.export_feature_csv(stored, work_path(spark, "exports", "feature_store_csv"))
+    return stored
 
 
 def holdout_capped_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.holdout_capped_features(_raw(spark, folder))
+    """Features under caps of the training period; the caps are stored for later scoring."""
+    clean = _clean(spark, folder)
+    caps = sinks.replace_table(features.holdout_caps(clean), work_path(spark, "holdout_caps", source_tag(folder)))
+    return features.holdout_capped_features(clean, caps)
 
 
 # Readiness, profiling and audit
@@ -205,11 +214,15 @@ def raw_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.quality_audit(read_tables(spark, folder, RAW_TABLES, missing_ok=True))
+    """The quality audit, also written as a CSV report."""
+    report = audit.quality_audit(read_tables(spark, folder, RAW_TABLES, missing_ok=True))
+    return publishing.publish_report(report, "quality_audit", work_path(spark, "reports"))
 
 
 def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.eda_summary(read_tables(spark, folder, RAW_TABLES))
+    """The summary of all tables, also written as a CSV report."""
+    report = audit.eda_summary(read_tables(spark, folder, RAW_TABLES))
+    return publishing.publish_report(report, "eda_summary", work_path(spark, "reports"))
 
 
 # Reports
@@ -249,7 +262,7 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_store_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.feature_store_checks(order_feature_store(spark, folder))
+    return insights.feature_store_checks(features.order_feature_store(_raw(spark, folder)))
 
 
 def clean_key_assertions(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +319,7 @@ def feature_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_store_export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    fs = order_feature_store(spark, folder)
+    fs = features.order_feature_store(_raw(spark, folder))
     path = publishing.export_feature_csv(fs, work_path(spark, "exports", "feature_store_csv"))
     return publishing.read_export_lines(spark, path)
 
@@ -383,7 +396,7 @@ def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    fs = order_feature_store(spark, folder)
+    fs = features.order_feature_store(_raw(spark, folder))
     return modeling.train_and_evaluate(fs, work_path(spark, "models", "late_delivery", source_tag(folder)))
 
 

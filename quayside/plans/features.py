@@ -43,6 +43,7 @@ KEPT_CATEGORIES = (
 )
 CAP_PERCENTILE = 0.99
 HISTORY_LENGTH = 3
+HOLDOUT_CUTOFF = "2018-01-01 00:00:00"
 
 FEATURE_COLUMNS = (
     "order_id",
@@ -345,7 +346,7 @@ def customer_order_history(raw: Mapping[str, DataFrame], rows_per_split: int = D
     )
 
 
-def holdout_caps(clean: CleanTables, cutoff: str, p: float = CAP_PERCENTILE) -> DataFrame:
+def holdout_caps(clean: CleanTables, cutoff: str = HOLDOUT_CUTOFF, p: float = CAP_PERCENTILE) -> DataFrame:
     """Caps fitted only on items of orders purchased before ``cutoff``."""
     train_orders = clean.orders.where(
         F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
@@ -354,17 +355,16 @@ def holdout_caps(clean: CleanTables, cutoff: str, p: float = CAP_PERCENTILE) ->
 
 
 def holdout_capped_features(
-    raw: Mapping[str, DataFrame],
-    cutoff: str = "2018-01-01 00:00:00",
+    clean: CleanTables,
+    caps: DataFrame,
+    cutoff: str = HOLDOUT_CUTOFF,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """Feature-store orders with caps fitted on the training period only.
+    """Feature-store orders with ``caps`` fitted on the training period only (see ``holdout_caps``).
 
     Rows before ``cutoff`` are 'train', the rest 'test'. The caps come from training items alone,
     so nothing about later orders leaks into the capped money features.
     """
-    clean = CleanTables(raw)
-    caps = holdout_caps(clean, cutoff)
     hist = add_history(order_context(clean, caps), rows_per_split)
     return hist.join(F.broadcast(caps), how="cross").select(
         "order_id",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.operators.numbering import number_rows
 from quayside.plans import audit, features
 from quayside.plans.features import CleanTables
+from quayside.session import materialize
 from quayside.sources import sinks
 from quayside.sources.tables import FEATURE_INPUTS, require
 
@@ -91,6 +92,13 @@ def read_report(spark: SparkSession, path: str) -> tuple[str, int]:
     return (header.value if header else ""), rows
 
 
+def publish_report(report: DataFrame, name: str, root: str) -> DataFrame:
+    """Write a small report as one CSV file, the current one of its name, and return its rows."""
+    rows = materialize(report.coalesce(1), name)
+    sinks.export_csv(rows, f"{root}/{name}")
+    return rows
+
+
 def export_reports(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Write the audit and summary reports as one CSV file each; report what was written."""
     spark = next(iter(tables.values())).sparkSession

@@ -7,6 +7,17 @@ import re
 import pytest
 
 from quayside import jobs
+from quayside.plans import audit, features
+from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_tables
+
+BUILDS = {
+    "order_feature_store": lambda spark, folder: features.order_feature_store(read_tables(spark, folder, FEATURE_INPUTS)),
+    "quality_audit": lambda spark, folder: audit.quality_audit(read_tables(spark, folder, RAW_TABLES)),
+    "eda_summary": lambda spark, folder: audit.eda_summary(read_tables(spark, folder, RAW_TABLES)),
+    "visit_sequence_full": jobs.visit_sequence_full,
+    "defect_checks": jobs.defect_checks,
+    "seller_late_rate": jobs.seller_late_rate,
+}
 
 
 def _plan(df) -> str:
@@ -17,12 +28,9 @@ def _plan(df) -> str:
     return text[text.index("== Physical Plan =="):]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["order_feature_store", "quality_audit", "eda_summary", "visit_sequence_full", "defect_checks", "seller_late_rate"],
-)
+@pytest.mark.parametrize("name", BUILDS)
 def test_plan_has_no_python_and_no_global_window(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    plan = _plan(BUILDS[name](spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "FlatMapGroupsInPandas"):
         assert node not in plan, node
     # A window operator prints its partition keys as the second bracket; it must not be empty.
