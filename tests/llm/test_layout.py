@@ -5,6 +5,8 @@ import hashlib
 import itertools
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,6 +31,20 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert sharding.hilbert_shards(docs.limit(0), 24).count() == 0
 
 
+def test_neighbours_found_where_few_leaves_are_opened(spark, tmp_path):
+    # Made-up vectors without clusters, so many that a query opens about a sixteenth of each tree.
+    matrix = np.random.default_rng(11).standard_normal((40_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    pq.write_table(pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)}), tmp_path / "vectors.parquet")
+    vectors = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 400 = 0")).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        distance = ((matrix - matrix[query]) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(distance)[1:11]) & set(group["vec_id"]))
+    assert len(found) == 1000 and hits >= 0.9 * len(found)
+
+
 def test_neighbours_found_and_ties_by_id(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
     found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).toPandas()
