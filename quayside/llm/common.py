@@ -37,10 +37,33 @@ def broadcast_if_small(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(ids) if small else ids
 
 
-def without_listed(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not in ``ids``; null ids stay."""
-    listed = materialize(ids.select("doc_id").distinct(), "dropped-ids")
-    return documents.join(broadcast_if_small(listed), "doc_id", "left_anti").select(documents.columns)
+def text_key() -> Column:
+    """A 64-bit hash of the column ``text`` that tells texts apart."""
+    return F.xxhash64(whole_text())
+
+
+def _match(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Join ``documents`` to a stored table of ``doc_id`` and ``text_key``; null ids equal each other."""
+    listed = listed.select(F.col("doc_id").alias("listed_id"), F.col("text_key").alias("listed_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("listed_id")) & (text_key() == F.col("listed_key"))
+    return documents.join(broadcast_if_small(listed), same, how)
+
+
+def without_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose id and text are not in ``listed`` (doc_id, text_key)."""
+    return _match(documents, materialize(listed.select("doc_id", "text_key").distinct(), "dropped-rows"), "left_anti")
+
+
+def without_repeats(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents with only one row for each id and text in ``repeated`` (doc_id, text_key; a stored table).
+
+    Of rows that differ in other columns, a hash chooses one. Only repeated rows are shuffled.
+    """
+    if repeated.isEmpty():
+        return documents
+    rows = _match(documents, repeated, "left_semi").select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
+    one = rows.groupBy("doc_id", "text_key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return _match(documents, repeated, "left_anti").union(materialize(one.select("row.*"), "repeated-rows"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import bind, broadcast_if_small, whole_text, without_listed
+from quayside.llm.common import bind, broadcast_if_small, text_key, whole_text, without_listed
 from quayside.session import materialize
 
 WORDS = 5
@@ -55,17 +55,11 @@ def item_sketches(benchmark: DataFrame, containment: float = CONTAINMENT) -> Dat
     return hashes.where("hashes IS NOT NULL").select("item_id", F.explode(F.slice("hashes", F.lit(1), kept)).alias("hash"))
 
 
-def contaminated_documents(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id``, ``item_id`` and ``contained``, the share of the item's shingles in the document.
-
-    One row for each document and item with a share of at least ``containment``. Repeated rows give one
-    result. Null and empty texts hold and match nothing; an item of fewer than five words matches only
-    a document of just these words. Documents are read as a whole and not shuffled, as long as
-    the list of hits is small.
-    """
+def _held_items(documents: DataFrame, benchmark: DataFrame, containment: float) -> DataFrame:
+    """``doc_id``, ``text_key``, ``item_id`` and ``contained`` of every row that holds an item."""
     sketches = materialize(item_sketches(benchmark, containment).distinct(), "benchmark-sketches")
     texts = documents.select("doc_id", whole_text().alias("text"))
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    keyed = texts.withColumn("text_key", text_key())
     hashed = keyed.select("doc_id", "text_key", F.explode(_shingles(F.col("text"), F.xxhash64)).alias("hash"))
     hits = hashed.join(broadcast_if_small(sketches), "hash").select("doc_id", "text_key", "item_id").distinct()
     hits = materialize(hits, "benchmark-hits")
@@ -76,12 +70,22 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, containme
     held = F.size(F.array_intersect("item_shingles", _shingles(F.col("text"), _joined)))
     return (
         checked.join(items, "item_id")
-        .select("doc_id", "item_id", (held / F.size("item_shingles")).alias("contained"))
+        .select("doc_id", "text_key", "item_id", (held / F.size("item_shingles")).alias("contained"))
         .where(F.col("contained") >= containment)
-        .distinct()
     )
 
 
+def contaminated_documents(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``contained``, the share of the item's shingles in the document.
+
+    One row for each document and item with a share of at least ``containment``. Repeated rows give one
+    result. Null and empty texts hold and match nothing; an item of fewer than five words matches only
+    a document of just these words. Documents are read as a whole and not shuffled, as long as
+    the list of hits is small.
+    """
+    return _held_items(documents, benchmark, containment).select("doc_id", "item_id", "contained").distinct()
+
+
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark item."""
-    return without_listed(documents, contaminated_documents(documents, benchmark, containment).select("doc_id"))
+    return without_listed(documents, _held_items(documents, benchmark, containment))

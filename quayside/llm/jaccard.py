@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import broadcast_if_small, whole_text, without_listed
+from quayside.llm.common import broadcast_if_small, text_key, whole_text, without_listed, without_repeats
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import shingle_sets
 from quayside.session import materialize
@@ -185,6 +185,36 @@ def similar_components(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return entries.where("place = 0").select("doc", "size"), connected_components(links)
 
 
+def _grouped_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every id and text with its number of ``rows``, and every text with its size and group.
+
+    Inside the similarity join a text goes by its ``text_key``, so ids may be null or repeated. A group
+    is named after its head, the text with the smallest id (``head_id``, ``head_key``).
+    """
+    pairs = documents.groupBy("doc_id", text_key().alias("text_key")).agg(F.count("*").alias("rows"))
+    pairs = materialize(pairs, "ids-and-texts")
+    first = materialize(pairs.groupBy("text_key").agg(F.min("doc_id").alias("first")), "first-copies")
+    copies = pairs.join(first, "text_key").where("NOT doc_id <=> first")
+    texts = without_repeats(without_listed(documents.select("doc_id", "text"), copies), pairs.where("rows > 1"))
+    sizes, components = similar_components(texts.select(text_key().alias("doc_id"), "text"))
+
+    components = components.withColumnRenamed("id", "text_key")
+    head = F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_key")).alias("head")
+    heads = materialize(components.join(first, "text_key").groupBy("component").agg(head), "group-heads")
+    groups = (
+        first.join(sizes.withColumnRenamed("doc", "text_key"), "text_key", "left")
+        .join(components, "text_key", "left")
+        .join(broadcast_if_small(heads), "component", "left")
+        .select(
+            "text_key",
+            F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
+            F.when(F.col("head").isNull(), F.col("first")).otherwise(F.col("head.first")).alias("head_id"),
+            F.coalesce("head.text_key", "text_key").alias("head_key"),
+        )
+    )
+    return pairs, materialize(groups, "text-groups")
+
+
 def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text), F.length(text))
 
@@ -217,5 +247,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def one_per_group(documents: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their component."""
-    return without_listed(documents, similar_groups(documents).where("doc_id != component_id"))
+    """One document, with all its columns, of each component: the one with the smallest id.
+
+    Texts without shingles all stay, but any id and text are kept only once.
+    """
+    pairs, groups = _grouped_texts(documents)
+    others = pairs.join(groups, "text_key").where("n_shingles > 0 AND NOT (text_key = head_key AND doc_id <=> head_id)")
+    return without_repeats(without_listed(documents, others), pairs.where("rows > 1"))

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import held_out, training_rows, whole_text, without_listed
+from quayside.llm.common import held_out, text_key, training_rows, whole_text, without_listed
 from quayside.session import materialize
 
 TRAINING_ROWS = 12_000
@@ -177,4 +177,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    return without_listed(documents, score_toxicity(documents, model, threshold).where("predicted = 1"))
+    # Ids travel as strings, because pandas turns whole numbers beside a null into floats.
+    rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), text_key().alias("text_key"), whole_text().alias("text"))
+    toxic = model.score(feature_table(rows, model.lexicons, "doc_id", "text_key")).where(F.col("score") >= threshold)
+    return without_listed(documents, toxic.withColumn("doc_id", F.col("doc_id").cast(documents.schema["doc_id"].dataType)))
