@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import broadcast_if_small, text_key, whole_text, without_listed, without_repeats
+from quayside.llm.common import broadcast_if_small, text_key, without_listed, without_repeats
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import shingle_sets
 from quayside.session import materialize
@@ -215,34 +215,20 @@ def _grouped_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, materialize(groups, "text-groups")
 
 
-def _text_key(text: Column) -> Column:
-    return F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text), F.length(text))
-
-
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document, one row per input row.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
-    SIMILARITY percent; the component is the smallest id reachable by links. Copies of a text are
-    joined once, as the copy with the smallest id. Null, empty and blank texts have no shingles and
-    form components of their own. Rows without an id get no component. Ids must tell texts apart.
+    SIMILARITY percent; the component is the smallest id reachable by links, or null if none of its
+    documents has an id. Copies of a text are joined once. Null, empty and blank texts have no shingles
+    and form components of their own. Ids may be null, repeated or shared by different texts.
     """
-    rows = materialize(documents.select("doc_id", _text_key(whole_text()).alias("text_key")), "text-keys")
-    first = materialize(rows.groupBy("text_key").agg(F.min("doc_id").alias("first")), "first-copies")
-    rows = rows.join(first, "text_key", "left").select("doc_id", "first")
-    copies = materialize(rows.where("doc_id != first").select("doc_id"), "copies")
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    texts = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    sizes, components = similar_components(texts)
-    size = F.coalesce("size", F.lit(0)).cast("long")
+    pairs, groups = _grouped_texts(documents)
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("head_id"))
     return (
-        rows.join(sizes.dropDuplicates(["doc"]), F.col("first") == F.col("doc"), "left")
-        .join(components, F.col("first") == F.col("id"), "left")
-        .select(
-            "doc_id",
-            size.alias("n_shingles"),
-            F.when(size == 0, F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.coalesce("component", "first")).alias("component_id"),
-        )
+        pairs.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        .join(groups, "text_key")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
     )
 
 
