@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import bind, whole_text
+from quayside.llm.common import bind, broadcast_if_small, whole_text
 from quayside.operators.numbering import number_rows
 from quayside.session import materialize
 
 BITS = 5
 """Bits per coordinate: every column is cut into up to 32 ranges."""
+BROADCAST_STRINGS = 100_000
+"""Most different strings of a column that are broadcast with their places."""
 
 
-def string_rank(column: str) -> Column:
-    """A number that orders strings by their first seven bytes; null strings come first."""
-    start = F.rpad(F.hex(F.substring(F.encode(F.coalesce(F.col(column), F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(start, 16, 10).cast("long")
+def with_string_ranks(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the strings of ``column`` (none null) replaced by their places in string order."""
+    values = materialize(number_rows(rows.select(column).distinct(), [F.col(column)], "rank"), "string-ranks")
+    return rows.join(broadcast_if_small(values, BROADCAST_STRINGS), column).drop(column).withColumnRenamed("rank", column)
 
 
 def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
@@ -99,11 +101,12 @@ def hilbert_shards(documents: DataFrame, shards: int) -> DataFrame:
             "doc_id",
             (F.octet_length(whole_text()) + 8).cast("long").alias("size"),
             F.crc32(whole_text()).alias("text_crc32"),
-            string_rank("lang").alias("lang"),
-            string_rank("source").alias("source"),
+            whole_text("lang").alias("lang"),
+            whole_text("source").alias("source"),
         ),
         "shard-metadata",
     )
+    rows = materialize(with_string_ranks(with_string_ranks(rows, "lang"), "source"), "ranked-metadata")
     ordered = rows.withColumn("curve", curve_order(rows, ["lang", "source", "size"])).drop("lang", "source")
     # The order ends with the id, so that a cell that holds many documents can be spread over tasks.
     order = [F.col(name) for name in ("curve", "size", "text_crc32", "doc_id")]

@@ -31,6 +31,12 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert sharding.hilbert_shards(docs.limit(0), 24).count() == 0
 
 
+def test_shards_part_sources_that_begin_alike(spark):
+    rows = [(i, "text", "en", f"wikipedia_{('de', 'en')[i % 2]}") for i in range(40)]
+    placed = sharding.hilbert_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 2)
+    assert all(row.shard == row.doc_id % 2 for row in placed.collect())
+
+
 def test_neighbours_found_where_few_leaves_are_opened(spark, tmp_path):
     # Made-up vectors without clusters, so many that a query opens about a sixteenth of each tree.
     matrix = np.random.default_rng(11).standard_normal((40_000, 64))
