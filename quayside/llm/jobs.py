@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, credentials, decontamination, jaccard, nearest, quality, sharding, toxicity, warc
+from quayside.llm import bpe, credentials, decontamination, jaccard, nearest, passages, quality, sharding, toxicity, warc
 from quayside.llm.common import read_table
 from quayside.session import run_path
 
@@ -77,3 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return jaccard.similar_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages that occur more than once out of every document."""
+    return passages.passage_report(read_table(spark, folder, "documents"))
