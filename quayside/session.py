@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +54,33 @@ def _remove_made() -> None:
     """Remove the folders that ``run_path`` named, if their session still runs."""
     for spark, path in _made:
         if spark.sparkContext._jsc is not None:
-            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``materialize`` whose copies are removed at the end of the ``with`` block.
+
+    What the block returns must not read them any more: store it with ``materialize`` first.
+    """
+    mine: list[tuple[SparkSession, str]] = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        stored = materialize(df, name)
+        mine.append(_made[-1])
+        return stored
+
+    try:
+        yield store
+    finally:
+        for entry in mine:
+            _made.remove(entry)
+            _remove(*entry)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
