@@ -14,19 +14,6 @@ orphan_items AS (
 )
 """
 
-# Lateness by sign: +1 late, 0 on the minute, -1 early; unknown outcomes have none.
-TARGET_RATE_SQL = """
-SELECT count(late)::BIGINT AS row_count, count(*) FILTER (late = 1) / nullif(count(late), 0)::DOUBLE AS avg_value
-FROM (SELECT sign(epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) AS late
-      FROM shop_orders WHERE regexp_full_match(order_status, ' *delivered *', 'i'))
-"""
-
-# A key repeats exactly if it has a second row.
-DUPLICATE_KEY_COUNT_SQL = """
-SELECT count(*)::BIGINT AS duplicate_keys
-FROM (SELECT 1 FROM order_items QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id) = 2)
-"""
-
 DEFECT_CHECKS_SQL = f"""
 WITH {_ORPHANS}
 SELECT 'customers' AS table_name, 'customer_state' AS column_name,
@@ -47,22 +34,6 @@ UNION ALL SELECT 'order_items', 'orphan_product_id', orphan_product_id FROM orph
 UNION ALL SELECT 'order_items', 'orphan_seller_id', orphan_seller_id FROM orphan_items
 """
 
-# Names are looked up from the counts' positions, so each count is stated once.
-INTEGRITY_DIAGNOSTICS_SQL = f"""
-WITH {_ORPHANS},
-found AS (
-  SELECT [(SELECT row_count FROM ({TARGET_RATE_SQL})), (SELECT duplicate_keys FROM ({DUPLICATE_KEY_COUNT_SQL})),
-          orphan_order_id, orphan_product_id, orphan_seller_id] AS counts FROM orphan_items
-)
-SELECT if(i = 1, 'shop_orders', 'order_items') AS table_name,
-       ['target_cohort', 'duplicate_item_key', 'orphan_customer_order', 'orphan_product', 'orphan_seller'][i] AS metric,
-       ['is_late_delivery', 'order_id/order_item_id', 'order_id', 'product_id', 'seller_id'][i] AS column_name,
-       counts[i] AS row_count, 0::BIGINT AS null_count, NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value,
-       if(i = 1, (SELECT avg_value FROM ({TARGET_RATE_SQL})), NULL) AS avg_value,
-       NULL::DOUBLE AS stddev_value, NULL::DOUBLE AS median_value
-FROM found, range(1, 6) AS positions(i)
-"""
-
 EXACT_PERCENTILES_SQL = """
 SELECT 'price' AS column_name, 0.5::DOUBLE AS percentile,
        CAST(quantile_cont(CAST(price AS DOUBLE), 0.5) AS DECIMAL(16,4)) AS value FROM order_items
@@ -211,16 +182,3 @@ SELECT 'order_payments', (SELECT count(*) FROM order_payments),
   (SELECT count(*) FROM order_payments WHERE nullif(trim(order_id, ' '), '') IS NOT NULL) - (SELECT count(*) FROM kept_payments),
   (SELECT count(*) FROM kept_payments)
 """
-
-
-def _eda_summary_sql() -> str:
-    from quayside.plans.insights_sql import NUMERIC_PROFILE_SQL
-
-    return (
-        "SELECT table_name, 'numeric_distribution' AS metric, column_name, row_count, null_count, min_value, "
-        f"max_value, avg_value, stddev_value, median_value FROM ({NUMERIC_PROFILE_SQL})\nUNION ALL\n"
-        f"SELECT * FROM ({INTEGRITY_DIAGNOSTICS_SQL})"
-    )
-
-
-EDA_SUMMARY_SQL = _eda_summary_sql()

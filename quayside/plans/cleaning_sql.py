@@ -1,8 +1,8 @@
-"""DuckDB SQL for the cleaning jobs' results, over the raw tables as views.
+"""DuckDB SQL for which raw rows the cleaning keeps and discards, over the raw tables as views.
 
-The statements are built from two tables of rules. A kept row is the least record of its key: all
-fields that decide are put into one record, most important first, and records are compared as a
-whole, with missing fields last. Cleaned columns follow from a rule name per column.
+A kept row is the least record of its key: all fields that decide are put into one record, most
+important first, and records are compared as a whole, with missing fields last. Discarded rows are
+what is left when each kept row is taken away once.
 """
 
 SOURCES = {
@@ -25,97 +25,25 @@ DECIDING = {
 }
 """What makes a copy better than another, before all columns in stored order decide."""
 
-COLUMNS = {
-    "orders": "order_id customer_id order_status order_purchase_timestamp order_approved_at "
-    "order_delivered_carrier_date order_delivered_customer_date order_estimated_delivery_date",
-    "items": "order_id order_item_id product_id seller_id shipping_limit_date price freight_value",
-    "customers": "customer_id customer_unique_id customer_zip_code_prefix customer_city customer_state",
-    "products": "product_id product_category_name product_weight_g product_length_cm product_height_cm product_width_cm",
-    "sellers": "seller_id seller_zip_code_prefix seller_city seller_state",
-    "payments": "order_id payment_sequential payment_type payment_installments payment_value",
-}
-"""Columns of each raw table in stored order."""
-
-RULES = {
-    "id": r"regexp_replace({0}, '^ +| +$', '', 'g')",
-    "known": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE regexp_replace({0}, '^ +| +$', '', 'g') END",
-    "small": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE lower(regexp_replace({0}, '^ +| +$', '', 'g')) END",
-    "large": r"CASE WHEN {0} SIMILAR TO ' *' THEN NULL ELSE upper(regexp_replace({0}, '^ +| +$', '', 'g')) END",
-    "amount": "CASE WHEN {0} > 0 THEN {0} ELSE 0 END::{1}",
-}
-CLEANED = {
-    "order_id": "id", "customer_id": "id", "product_id": "id", "seller_id": "id", "customer_unique_id": "known",
-    "order_status": "small", "customer_city": "small", "seller_city": "small", "payment_type": "small",
-    "product_category_name": "small", "customer_state": "large", "seller_state": "large",
-    "price": "amount", "freight_value": "amount", "payment_value": "amount", "payment_installments": "amount",
-}
-"""The rule of each column that cleaning changes."""
-
-
-def _cleaned(column: str) -> str:
-    kind = "INTEGER" if column == "payment_installments" else "DECIMAL(12,2)"
-    return RULES[CLEANED[column]].format(column, kind) if column in CLEANED else column
-
 
 def _has_key(name: str) -> str:
     _, key, further = SOURCES[name]
     numbered = " AND order_item_id IS NOT NULL" if "order_item_id" in further else ""
-    return f"{key} IS NOT NULL AND NOT {key} SIMILAR TO ' *'{numbered}"
-
-
-def _record(name: str) -> str:
-    """The deciding fields and then all columns as one comparable record."""
-    fields = [f"'d{i}': {rule}" for i, rule in enumerate(DECIDING[name])]
-    return "{" + ", ".join(fields + [f"'{column}': {column}" for column in COLUMNS[name].split()]) + "}"
+    return f"trim({key}, ' ') <> ''{numbered}"
 
 
 def _kept(name: str) -> str:
     table, key, further = SOURCES[name]
-    columns = ", ".join(f"best.{column}" for column in COLUMNS[name].split())
-    keys = ", ".join([_cleaned(key), *further])
-    return f"kept_{name} AS (SELECT {columns} FROM (SELECT min({_record(name)}) AS best FROM {table} WHERE {_has_key(name)} GROUP BY {keys}))"
-
-
-def _clean(name: str, target: str) -> str:
-    return f"{target} AS (SELECT {', '.join(f'{_cleaned(c)} AS {c}' for c in COLUMNS[name].split())} FROM kept_{name})"
+    fields = "".join(f"'d{i}': {rule}, " for i, rule in enumerate(DECIDING[name]))
+    keys = ", ".join([f"trim({key}, ' ')", *further])
+    return (
+        f"kept_{name} AS (SELECT unnest(best.stored) FROM (SELECT min({{{fields}'stored': {table}}}) AS best "
+        f"FROM {table} WHERE {_has_key(name)} GROUP BY {keys}))"
+    )
 
 
 KEPT_ROWS_CTES = ",\n".join(map(_kept, SOURCES))
 
-CLEAN_TABLE_CTES = ",\n".join(
-    [
-        KEPT_ROWS_CTES,
-        _clean("orders", "clean_orders"),
-        _clean("items", "clean_order_items"),
-        _clean("customers", "clean_customers"),
-        _clean("sellers", "clean_sellers"),
-        _clean("payments", "clean_order_payments"),
-        _clean("products", "untranslated_products"),
-        f"""translation_lookup AS (
-  SELECT {_cleaned("product_category_name")} AS category_key,
-         {RULES["small"].format("product_category_name_english")} AS category_english
-  FROM product_category_translation)""",
-        """clean_products AS (
-  SELECT * REPLACE (coalesce((SELECT any_value(category_english) FROM translation_lookup
-                              WHERE category_key = product_category_name), product_category_name) AS product_category_name)
-  FROM untranslated_products)""",
-    ]
-)
-
-CLEAN_ORDERS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_orders"
-CLEAN_ORDER_ITEMS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_order_items"
-CLEAN_CUSTOMERS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_customers"
-CLEAN_PRODUCTS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_products"
-CLEAN_SELLERS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_sellers"
-CLEAN_ORDER_PAYMENTS_SQL = f"WITH {CLEAN_TABLE_CTES} SELECT * FROM clean_order_payments"
-
-TRANSLATION_KEY_CHECK_SQL = f"""
-WITH {CLEAN_TABLE_CTES}
-SELECT category_key AS product_category_name, count(*)::BIGINT AS row_count
-FROM translation_lookup WHERE category_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1
-"""
-
-# Discarded rows are what is left when each kept row is taken away once.
 ITEM_QUARANTINE_SQL = f"""
 WITH {KEPT_ROWS_CTES}
 SELECT *, 'duplicate' AS reason FROM (SELECT * FROM order_items WHERE {_has_key("items")} EXCEPT ALL SELECT * FROM kept_items)

@@ -1,7 +1,9 @@
-"""DuckDB SQL stating what the report, incremental and profile jobs return."""
+"""DuckDB SQL stating what the report, incremental and profile jobs return.
+
+The statements read raw tables, or the tables that a report is built on, as views: the cleaned tables by
+their names, ``item_dimensions`` and ``feature_store``.
+"""
 
-from quayside.plans.cleaning_sql import CLEAN_TABLE_CTES
-from quayside.plans.features_sql import FEATURE_CTES
 from quayside.sources.tables import DECLARED_SCHEMAS
 
 STATUS_BREAKDOWN_SQL = """
@@ -10,13 +12,13 @@ SELECT order_status, count(*)::BIGINT AS orders,
 FROM shop_orders GROUP BY order_status ORDER BY orders DESC
 """
 
-ORDERS_WITHOUT_CUSTOMER_SQL = f"""WITH {CLEAN_TABLE_CTES}
+ORDERS_WITHOUT_CUSTOMER_SQL = """
 SELECT o.order_id, o.customer_id, o.order_status FROM clean_orders o
 WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = o.customer_id)
 """
 
-HIDDEN_DELIVERED_ORDERS_SQL = f"""WITH {CLEAN_TABLE_CTES},
-groups AS (
+HIDDEN_DELIVERED_ORDERS_SQL = """
+WITH groups AS (
   SELECT trim(order_id, ' ') AS order_id,
          count(*) FILTER (WHERE lower(trim(order_status, ' ')) = 'delivered')::BIGINT AS delivered_copies,
          count(*)::BIGINT AS raw_rows
@@ -28,8 +30,8 @@ FROM groups g JOIN clean_orders o ON o.order_id = g.order_id
 WHERE g.delivered_copies > 0 AND (o.order_status IS NULL OR o.order_status <> 'delivered')
 """
 
-PAYMENT_TYPE_MIX_SQL = f"""WITH {CLEAN_TABLE_CTES},
-grand AS (SELECT CAST(sum(payment_value) AS DECIMAL(24,2)) AS g FROM clean_order_payments)
+PAYMENT_TYPE_MIX_SQL = """
+WITH grand AS (SELECT CAST(sum(payment_value) AS DECIMAL(24,2)) AS g FROM clean_order_payments)
 SELECT payment_type, count(*)::BIGINT AS payments, count(DISTINCT order_id)::BIGINT AS orders,
        CAST(sum(payment_value) AS DECIMAL(24,2)) AS total_value,
        CASE WHEN (SELECT g FROM grand) = 0 THEN NULL
@@ -37,8 +39,8 @@ SELECT payment_type, count(*)::BIGINT AS payments, count(DISTINCT order_id)::BIG
 FROM clean_order_payments GROUP BY payment_type
 """
 
-PAYMENT_ITEM_MISMATCH_SQL = f"""WITH {CLEAN_TABLE_CTES},
-items AS (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(24,2)) AS t FROM clean_order_items GROUP BY 1),
+PAYMENT_ITEM_MISMATCH_SQL = """
+WITH items AS (SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(24,2)) AS t FROM clean_order_items GROUP BY 1),
 paid AS (SELECT order_id, CAST(sum(payment_value) AS DECIMAL(24,2)) AS t FROM clean_order_payments GROUP BY 1),
 both_sides AS (
   SELECT coalesce(i.order_id, p.order_id) AS order_id,
@@ -50,16 +52,16 @@ SELECT order_id, items_total, paid_total, CAST(paid_total - items_total AS DECIM
 FROM both_sides WHERE paid_total <> items_total
 """
 
-SELLER_CONCENTRATION_SQL = f"""WITH {CLEAN_TABLE_CTES},
-per_seller AS (SELECT seller_id, count(*)::BIGINT AS items FROM clean_order_items WHERE seller_id IS NOT NULL GROUP BY 1),
+SELLER_CONCENTRATION_SQL = """
+WITH per_seller AS (SELECT seller_id, count(*)::BIGINT AS items FROM clean_order_items WHERE seller_id IS NOT NULL GROUP BY 1),
 ranked AS (SELECT *, row_number() OVER (ORDER BY items DESC, seller_id ASC) AS r FROM per_seller)
 SELECT CAST(r AS INTEGER) AS seller_rank, seller_id, items,
        CAST(items AS DOUBLE) / CAST((SELECT count(*) FROM clean_order_items) AS DOUBLE) AS item_share
 FROM ranked WHERE r <= 10
 """
 
-TOP_CATEGORIES_BY_REVENUE_SQL = f"""WITH {FEATURE_CTES},
-per_cat AS (
+TOP_CATEGORIES_BY_REVENUE_SQL = """
+WITH per_cat AS (
   SELECT product_category_name,
          CAST(CAST((2 * sum(CAST(price_capped * 10000 AS BIGINT)) + 100) // 200 AS DECIMAL(24,0)) * 0.01 AS DECIMAL(24,2)) AS revenue,
          count(*)::BIGINT AS items
@@ -69,8 +71,8 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_category_
 SELECT CAST(r AS INTEGER) AS category_rank, product_category_name, revenue, items FROM ranked WHERE r <= 10
 """
 
-SELLER_LATE_RATE_SQL = f"""WITH {FEATURE_CTES},
-pairs AS (
+SELLER_LATE_RATE_SQL = """
+WITH pairs AS (
   SELECT d.seller_id, d.order_id, count(*) AS items, max(f.is_late_delivery) AS late
   FROM item_dimensions d JOIN feature_store f ON f.order_id = d.order_id GROUP BY 1, 2
 )
@@ -82,7 +84,7 @@ FROM pairs GROUP BY seller_id
 
 
 def _late_rate(keys: str, extra_name: str, extra_expr: str, source: str = "feature_store") -> str:
-    return f"""WITH {FEATURE_CTES}
+    return f"""
 SELECT {keys}, count(*)::BIGINT AS orders,
        count(*) FILTER (WHERE is_late_delivery = 1)::BIGINT AS late_orders,
        (count(*) FILTER (WHERE is_late_delivery = 1))::DOUBLE / count(*)::DOUBLE AS late_share,
@@ -101,7 +103,7 @@ MONTHLY_LATE_RATE_SQL = _late_rate(
     "CAST(month(order_purchase_timestamp) AS INTEGER) AS purchase_month FROM feature_store)",
 )
 
-CUSTOMER_LIFETIME_SUMMARY_SQL = f"""WITH {FEATURE_CTES}
+CUSTOMER_LIFETIME_SUMMARY_SQL = """
 SELECT customer_key, count(*)::BIGINT AS orders, min(order_purchase_timestamp) AS first_purchase,
        max(order_purchase_timestamp) AS last_purchase,
        CAST(sum(item_value_capped) AS DECIMAL(24,2)) AS total_item_value,
@@ -110,8 +112,8 @@ SELECT customer_key, count(*)::BIGINT AS orders, min(order_purchase_timestamp) A
 FROM feature_store GROUP BY customer_key
 """
 
-REPEAT_CUSTOMER_SHARE_SQL = f"""WITH {FEATURE_CTES},
-per_key AS (SELECT customer_key, count(*) AS n FROM feature_store GROUP BY 1),
+REPEAT_CUSTOMER_SHARE_SQL = """
+WITH per_key AS (SELECT customer_key, count(*) AS n FROM feature_store GROUP BY 1),
 t AS (
   SELECT count(*)::BIGINT AS customers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_customers,
          coalesce(sum(n), 0)::BIGINT AS orders, coalesce(sum(n) FILTER (WHERE n >= 2), 0)::BIGINT AS repeat_orders
@@ -124,8 +126,8 @@ SELECT customers, repeat_customers,
 FROM t
 """
 
-COHORT_FUNNEL_SQL = f"""WITH {FEATURE_CTES},
-d AS (SELECT * FROM clean_orders WHERE order_status = 'delivered'),
+COHORT_FUNNEL_SQL = """
+WITH d AS (SELECT * FROM clean_orders WHERE order_status = 'delivered'),
 k AS (SELECT * FROM d WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL
         AND order_estimated_delivery_date IS NOT NULL),
 c AS (SELECT * FROM k WHERE customer_id IN (SELECT customer_id FROM clean_customers)),
@@ -138,7 +140,7 @@ UNION ALL SELECT 5, 'customer_matched', (SELECT count(*) FROM c)
 UNION ALL SELECT 6, 'items_matched', (SELECT count(*) FROM i)
 """
 
-FEATURE_STORE_CHECKS_SQL = f"""WITH {FEATURE_CTES}
+FEATURE_STORE_CHECKS_SQL = """
 SELECT 'order_id_unique' AS rule,
        coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM feature_store GROUP BY order_id) WHERE n > 1), 0)::BIGINT AS violations
 UNION ALL SELECT 'label_binary', count(*) FILTER (WHERE is_late_delivery IS NULL OR is_late_delivery NOT IN (0, 1)) FROM feature_store
@@ -159,7 +161,7 @@ def _repeats(name: str, table: str, keys: str) -> str:
     )
 
 
-CLEAN_KEY_ASSERTIONS_SQL = f"WITH {FEATURE_CTES}\n" + "\nUNION ALL\n".join(
+CLEAN_KEY_ASSERTIONS_SQL = "\nUNION ALL\n".join(
     [
         _repeats("clean_orders", "clean_orders", "order_id"),
         _repeats("clean_order_items", "clean_order_items", "order_id, order_item_id"),
@@ -171,7 +173,7 @@ CLEAN_KEY_ASSERTIONS_SQL = f"WITH {FEATURE_CTES}\n" + "\nUNION ALL\n".join(
     ]
 )
 
-CLEAN_TABLES_BUILD_SQL = f"WITH {CLEAN_TABLE_CTES}\n" + "\nUNION ALL\n".join(
+CLEAN_TABLES_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS row_count"
     for t in ("clean_orders", "clean_order_items", "clean_customers", "clean_products", "clean_sellers", "clean_order_payments")
 )
@@ -246,7 +248,7 @@ def _profile_sql(numeric_only: bool) -> str:
 NULL_BLANK_PROFILE_SQL = _profile_sql(numeric_only=False)
 NUMERIC_PROFILE_SQL = _profile_sql(numeric_only=True)
 
-DELIVERY_DELAY_DISTRIBUTION_SQL = f"""WITH {CLEAN_TABLE_CTES}
+DELIVERY_DELAY_DISTRIBUTION_SQL = """
 SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year,
        CAST(month(order_purchase_timestamp) AS INTEGER) AS purchase_month,
        CAST(date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS INTEGER) AS delay_days,
@@ -257,21 +259,8 @@ WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
-CATEGORY_TRANSLATION_COVERAGE_SQL = f"""WITH {CLEAN_TABLE_CTES},
-products_keyed AS (
-  SELECT trim(product_id, ' ') AS product_id, lower(nullif(trim(product_category_name, ' '), '')) AS category_key
-  FROM kept_products
-),
-usable AS (SELECT DISTINCT category_key FROM translation_lookup WHERE category_key IS NOT NULL AND category_english IS NOT NULL),
-item_counts AS (SELECT product_id, count(*) AS n FROM clean_order_items GROUP BY 1)
-SELECT p.category_key AS product_category_name, count(*)::BIGINT AS products, coalesce(sum(i.n), 0)::BIGINT AS items
-FROM products_keyed p LEFT JOIN item_counts i ON i.product_id = p.product_id
-WHERE p.category_key IS NOT NULL AND p.category_key NOT IN (SELECT category_key FROM usable)
-GROUP BY 1
-"""
-
-CARRIER_HANDOFF_LAG_SQL = f"""WITH {CLEAN_TABLE_CTES},
-rows_ AS (
+CARRIER_HANDOFF_LAG_SQL = """
+WITH rows_ AS (
   SELECT i.seller_id, i.shipping_limit_date, o.order_approved_at, o.order_delivered_carrier_date,
          CASE WHEN o.order_approved_at IS NULL OR o.order_delivered_carrier_date IS NULL THEN NULL
               ELSE epoch(o.order_delivered_carrier_date) - epoch(o.order_approved_at) END AS secs

@@ -12,11 +12,12 @@ from collections import Counter
 import duckdb
 
 
-def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck(folder: str, sql: str, steps: str | None = None) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of ``sql`` over the tables in ``folder`` and, if given, those in ``steps``."""
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
+    for path in [file for place in (folder, steps) if place for file in glob.glob(os.path.join(place, "*.parquet"))]:
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}{'/*.parquet' * os.path.isdir(path)}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     rows = rel.fetchall()
@@ -42,8 +43,8 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def assert_same(df, folder: str, sql: str) -> None:
-    cols, expected = duck(folder, sql)
+def assert_same(df, folder: str, sql: str, steps: str | None = None) -> None:
+    cols, expected = duck(folder, sql, steps)
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns], (cols, df.columns)
     got = [tuple(r) for r in df.collect()]
     got_bag, exp_bag = bag(got), bag(expected)
