@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import trim_spaces
 
-from quayside.plans import audit, backlog, cleaning, features, insights, leads, modeling, publishing, upserts
+from quayside.plans import audit, backlog, cleaning, drift, features, insights, leads, modeling, publishing, track_record, upserts
 from quayside.session import work_path
 from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters as stream_counters
@@ -392,21 +392,46 @@ def upsert_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     return upserts.cleaned(kept, "order_payments")
 
 
-# Late-delivery model
+# Late-delivery model. Each source folder keeps its own model and the caps of its training period.
+
+
+def _fit_training_caps(spark: SparkSession, folder: str, clean: features.CleanTables) -> DataFrame:
+    """Fit the caps on orders of the training period, store them and return the stored ones."""
+    caps = features.holdout_caps(clean, features.TRAIN_CUTOFF)
+    return sinks.replace_table(caps, work_path(spark, "training_caps", source_tag(folder)))
+
+
+def open_order_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's input rows for open orders, with caps fitted on and kept from the training period."""
+    clean = _clean(spark, folder)
+    return features.open_order_features(clean, _fit_training_caps(spark, folder, clean))
 
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    fs = features.order_feature_store(_raw(spark, folder))
-    return modeling.train_and_evaluate(fs, work_path(spark, "models", "late_delivery", source_tag(folder)))
+    """Train and evaluate the model on features under the training period's caps; store both."""
+    clean = _clean(spark, folder)
+    rows = features.add_history(features.order_context(clean, _fit_training_caps(spark, folder, clean)))
+    return modeling.train_and_evaluate(rows, work_path(spark, "models", "late_delivery", source_tag(folder)))
 
 
 def late_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Score open orders with the stored model and its caps; both are fitted first if there are none."""
     root = work_path(spark, "models", "late_delivery", source_tag(folder))
-    model = modeling.load_model(spark, root)
-    if model is None:
+    if modeling.load_model(spark, root) is None:
         late_delivery_classifier(spark, folder)
-        model = modeling.load_model(spark, root)
-    return modeling.score_open_orders(_raw(spark, folder), model)
+    caps = sinks.read_current(spark, work_path(spark, "training_caps", source_tag(folder)))
+    rows = features.open_order_features(_clean(spark, folder), caps)
+    return modeling.score_open_orders(rows, modeling.load_model(spark, root))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature moved from the training to the test period."""
+    return drift.feature_drift(features.order_feature_store(_raw(spark, folder)))
+
+
+def seller_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's deliveries, and late ones, known when a labelled order was placed."""
+    return track_record.seller_track_record(_clean(spark, folder))
 
 
 # Further reports

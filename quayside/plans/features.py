@@ -15,7 +15,7 @@ Per-order rollups are aggregated before they are joined, so no join can multiply
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
 from quayside.operators.joins import DEFAULT_HOT_ROWS, salted_join
 from quayside.operators.percentiles import percentile_row
+from quayside.operators.timeline import latest_before
 from quayside.plans import cleaning
 from quayside.session import materialize
 
@@ -44,6 +45,9 @@ KEPT_CATEGORIES = (
 CAP_PERCENTILE = 0.99
 HISTORY_LENGTH = 3
 HOLDOUT_CUTOFF = "2018-01-01 00:00:00"
+TRAIN_CUTOFF = "2018-04-01 00:00:00"
+"""Orders purchased before this time train the late-delivery model; later ones test it."""
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 
 FEATURE_COLUMNS = (
     "order_id",
@@ -256,10 +260,23 @@ def customer_key_resolution(customers: DataFrame) -> DataFrame:
     )
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """Cleaned orders still under way: not delivered, with known purchase and promised dates."""
+    return orders.where(
+        F.col("order_status").isin(*OPEN_STATUSES)
+        & F.col("order_delivered_customer_date").isNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    )
+
+
 def order_context(
-    clean: CleanTables, caps: DataFrame | None = None, orders: DataFrame | None = None
+    clean: CleanTables, caps: DataFrame | None = None, orders: DataFrame | None = None, further: Sequence[str] = ()
 ) -> DataFrame:
-    """Labelled orders joined to customer, item and payment features (one row per order)."""
+    """Labelled orders joined to customer, item and payment features (one row per order).
+
+    ``orders`` are the cleaned orders to describe instead; their columns ``further`` are kept.
+    """
     items = clean.stored_items
     caps = price_caps(items) if caps is None else caps
     dims = item_dimensions(capped_items(items, caps), clean.products, clean.sellers)
@@ -296,6 +313,7 @@ def order_context(
             late_flag(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")).alias(
                 "is_late_delivery"
             ),
+            *further,
         )
     )
 
@@ -379,3 +397,34 @@ def holdout_capped_features(
         "prior_three_order_value",
     )
 
+
+def open_order_features(clean: CleanTables, caps: DataFrame, parts: int | None = None) -> DataFrame:
+    """One row per open order with the feature table's columns, except the label.
+
+    ``caps`` are those kept from the training period. The history counts labelled orders only: an order
+    still under way says nothing about later ones. Each labelled order leaves a state behind (the orders
+    so far, its time, the value of the last three). An open order takes the latest state of its customer.
+    """
+    is_open = F.col("order_delivered_customer_date").isNull().alias("is_open")
+    orders = cohort_orders(clean.orders).unionByName(open_orders(clean.orders)).select("*", is_open)
+    context = materialize(order_context(clean, caps, orders, further=["is_open"]), "open_and_labelled")
+
+    order = ["order_purchase_timestamp", "order_id"]
+    labelled = sequence_history(
+        context.where("NOT is_open").select("customer_key", *order, "item_value_capped"),
+        key="customer_key",
+        order=[F.col(name).asc() for name in order],
+        time_col="order_purchase_timestamp",
+        value_col="item_value_capped",
+        n_prior=HISTORY_LENGTH - 1,
+    )
+    value = F.coalesce("seq_prior_sum", F.lit(0)) + F.coalesce("item_value_capped", F.lit(0))
+    state = F.struct(F.col("seq_number").alias("orders"), F.col("order_purchase_timestamp").alias("at"), value.alias("value"))
+    timeline = context.where("is_open").unionByName(labelled.select("customer_key", *order, state.alias("state")), allowMissingColumns=True)
+    known = F.col("state_before")
+    return latest_before(timeline, "customer_key", order, "state", parts).where("is_open").select(
+        "*",
+        F.coalesce(known["orders"], F.lit(0)).cast("int").alias("prior_customer_orders"),
+        calendar_day_diff(known["at"], F.col("order_purchase_timestamp")).alias("days_since_prior_purchase"),
+        F.coalesce(known["value"], F.lit(0)).cast("decimal(14,2)").alias("prior_three_order_value"),
+    ).select(*(name for name in FEATURE_COLUMNS if name != "is_late_delivery"))

@@ -8,22 +8,18 @@ inside the pipeline on training rows only.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.plans import features
-from quayside.plans.features import CleanTables
+from quayside.plans.features import TRAIN_CUTOFF
 from quayside.session import materialize
 from quayside.sources import sinks
 
-TRAIN_CUTOFF = "2018-04-01 00:00:00"
 LABEL = "is_late_delivery"
 CATEGORICAL = ("customer_state", "product_category_bucket")
 NUMERIC = (
@@ -47,9 +43,9 @@ NUMERIC = (
 LOG_LOSS_EPS = 1e-15
 
 
-def model_frame(df: DataFrame) -> DataFrame:
-    """Features as doubles plus missing-value flags for the nullable ones."""
-    cols = [F.col(c) for c in ("order_id", "order_purchase_timestamp", *CATEGORICAL)]
+def model_frame(df: DataFrame, *further: Column) -> DataFrame:
+    """Features as doubles plus missing-value flags for the nullable ones, and ``further`` columns."""
+    cols = [*further, *(F.col(c) for c in ("order_id", "order_purchase_timestamp", *CATEGORICAL))]
     for c in NUMERIC:
         cols.append(F.col(c).cast("double").alias(c))
     for c in ("max_product_weight_g", "days_since_prior_purchase"):
@@ -124,31 +120,14 @@ def load_model(spark, model_root: str) -> PipelineModel | None:
     return None if path is None else PipelineModel.load(path)
 
 
-def open_orders(clean: CleanTables) -> DataFrame:
-    """Cleaned orders not yet delivered and not cancelled or unavailable, with known dates."""
-    return clean.orders.where(
-        F.col("order_delivered_customer_date").isNull()
-        & ~F.coalesce(F.col("order_status").isin("delivered", "canceled", "unavailable"), F.lit(False))
-        & F.col("order_purchase_timestamp").isNotNull()
-        & F.col("order_estimated_delivery_date").isNotNull()
-    )
-
-
-def score_open_orders(raw: Mapping[str, DataFrame], model: PipelineModel) -> DataFrame:
-    """Late-delivery risk of each open order, with history over labelled and open orders alike."""
-    clean = CleanTables(raw)
-    caps = features.price_caps(clean.stored_items)
-    labelled = features.order_context(clean, caps).withColumn("__open", F.lit(False))
-    pending = features.order_context(clean, caps, orders=open_orders(clean)).withColumn("__open", F.lit(True))
-    both = features.add_history(labelled.unionByName(pending))
-    rows = both.where("__open").drop("__open", LABEL)
-    scored = late_probability(model.transform(model_frame(rows)))
-    keys = rows.select("order_id", "customer_key", F.col("promised_delivery_days").alias("__days"))
-    return scored.select("order_id", "order_purchase_timestamp", "late_risk").join(keys, "order_id").select(
+def score_open_orders(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    """Late-delivery risk of each open order in ``rows`` (see ``features.open_order_features``)."""
+    scored = late_probability(model.transform(model_frame(rows, F.col("customer_key"), F.col("promised_delivery_days").alias("promised"))))
+    return scored.select(
         "order_id",
         "customer_key",
         "order_purchase_timestamp",
-        F.col("__days").alias("promised_delivery_days"),
+        F.col("promised").alias("promised_delivery_days"),
         F.col("late_risk").cast("double"),
         (F.col("late_risk") >= 0.5).cast("int").alias("predicted_late"),
     )

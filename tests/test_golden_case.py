@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from quayside.plans import audit, features, insights
-from quayside.plans.cleaning import clean_orders
+from quayside.plans.cleaning import clean_orders, translation_key_check
 
 D = Decimal
 
@@ -110,6 +110,47 @@ def test_cleaned_counts_and_caps(golden):
     assert raw_caps == {"price": D("888.4000"), "freight_value": D("45.0800")}
 
 
+def test_cleaned_rows(golden):
+    clean = features.CleanTables(golden)
+    orders = {r.order_id: (r.customer_id, r.order_status, r.order_purchase_timestamp) for r in clean.orders.collect()}
+    assert orders["o1"] == ("c1", "delivered", ts(1, 7, 10)) and orders["o2"][1] == "delivered"
+    items = {(r.order_id, r.order_item_id): (r.product_id, r.seller_id, r.price, r.freight_value) for r in clean.items.collect()}
+    assert items["o1", 1] == ("p1", "s1", D("10.00"), D("1.00"))
+    assert items["o2", 1] == ("p1", "s1", D("30.00"), D("0.00"))
+    assert items["o3", 1] == ("p3", "s3", D("0.00"), D("0.00"))
+    assert ("o6", None) not in items
+    assert {tuple(r) for r in clean.customers.collect()} == {
+        ("c1", "u1", None, "são paulo", "SP"), ("c2", "u1", None, "rio", "RJ"), ("c3", None, None, None, "M1")
+    }
+    assert {r.product_id: r.product_category_name for r in clean.products.collect()} == {
+        "p1": "health_beauty", "p2": "brinquedos", "p3": None, "p4": "telefonia"
+    }
+    assert {r.seller_id: r.seller_state for r in clean.sellers.collect()} == {"s1": "SP", "s2": "RJ", "s3": None}
+    paid = {(r.order_id, r.payment_sequential, r.payment_type, r.payment_installments, r.payment_value) for r in clean.payments.collect()}
+    assert paid == {
+        ("o1", 1, "credit_card", 3, D("20.00")), ("o1", 2, "voucher", 1, D("13.01")), ("o2", None, "boleto", 2, D("30.00")),
+        ("o3", 1, None, 0, D("0.00")), ("o5", 1, "credit_card", 10, D("1116.00")), ("o6", 1, "boleto", 0, D("0.00")),
+    }
+
+
+def test_steps_towards_the_features(golden):
+    clean = features.CleanTables(golden)
+    cohort = {(r.order_id, r.customer_id, r.is_late_delivery) for r in features.labelled_cohort(clean.orders).collect()}
+    assert cohort == {("o1", "c1", 0), ("o2", "c2", 1), ("o3", "c1", 0), ("o4", "c1", 1), ("o5", "c2", 0), ("o6", "c3", 0), ("o9", "c9", 0)}
+    assert {tuple(r) for r in features.customer_key_resolution(clean.customers).collect()} == {("c1", "u1"), ("c2", "u1"), ("c3", "c3")}
+    assert tuple(audit.target_rate(golden["shop_orders"]).first()) == (7, 2 / 7)
+    assert audit.duplicate_key_count(golden["order_items"]).first()[0] == 1
+    uncovered = {tuple(r) for r in insights.category_translation_coverage(clean).collect()}
+    assert uncovered == {("brinquedos", 1, 1), ("telefonia", 1, 1)}
+
+
+def test_repeated_translation_key_is_found(spark, golden):
+    # Made-up lookup: one key in three spellings, a blank one and a missing one.
+    rows = [("Toys", "a"), (" toys", "b"), ("toys ", None), ("x", "y"), (" ", "z"), (None, "z")]
+    lookup = spark.createDataFrame(rows, golden["product_category_translation"].schema)
+    assert [tuple(r) for r in translation_key_check(lookup).collect()] == [("toys", 3)]
+
+
 def test_feature_table(golden):
     rows = {r.order_id: r for r in features.order_feature_store(golden).collect()}
     assert sorted(rows) == ["o1", "o2", "o3", "o4", "o5", "o6"]

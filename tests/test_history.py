@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators.history import sequence_history, split_by_rank
-from quayside.plans import features, features_sql
+from quayside.plans import features
 from quayside.sources.tables import FEATURE_INPUTS, read_tables
-from tests.oracle import assert_same
+from tests.oracle import assert_same, bag
 
 
 def _plain(df):
@@ -45,8 +45,8 @@ def test_split_equals_plain_window(spark):
 
 def test_feature_store_with_every_customer_split(spark, sf001):
     raw = read_tables(spark, sf001, FEATURE_INPUTS)
-    df = features.order_feature_store(raw, rows_per_split=1)
-    assert_same(df, sf001, features_sql.ORDER_FEATURE_STORE_SQL)
+    split = features.order_feature_store(raw, rows_per_split=1)
+    assert bag(split.collect()) == bag(features.order_feature_store(raw).collect())
 
 
 def test_visit_sequence_with_every_person_split(spark, odd):

@@ -1,9 +1,9 @@
 """Salted joins must equal plain joins, whichever keys are hot."""
 
 from quayside.operators.joins import salted_join
-from quayside.plans import features, features_sql
+from quayside.plans import features
 from quayside.sources.tables import FEATURE_INPUTS, read_tables
-from tests.oracle import assert_same, bag
+from tests.oracle import bag
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -21,5 +21,5 @@ def test_salted_join_equals_plain_join(spark):
 
 def test_item_dimensions_with_every_key_salted(spark, sf001):
     clean = features.CleanTables(read_tables(spark, sf001, FEATURE_INPUTS))
-    dims = features.item_dimensions(features.capped_items(clean.stored_items), clean.products, clean.sellers, hot_rows=1)
-    assert_same(dims, sf001, features_sql.ITEM_DIMENSIONS_SQL)
+    plain, salted = (features.known_items(clean.stored_items, clean.products, clean.sellers, hot) for hot in (1_000_000, 1))
+    assert bag(salted.select(*plain.columns).collect()) == bag(plain.collect())

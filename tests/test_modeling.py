@@ -20,8 +20,10 @@ def test_classifier_beats_chance_on_later_orders(spark, sf001):
     assert row.test_auc > 0.6
     assert row.test_log_loss < 0.5
     model = modeling.load_model(spark, root)
-    scored = modeling.score_open_orders(raw, model)
+    clean = features.CleanTables(raw)
+    rows = features.open_order_features(clean, features.holdout_caps(clean, modeling.TRAIN_CUTOFF))
+    scored = modeling.score_open_orders(rows, model)
     risks = [r.late_risk for r in scored.collect()]
     assert risks and all(0.0 <= r <= 1.0 for r in risks)
-    open_ids = {r.order_id for r in modeling.open_orders(features.CleanTables(raw)).collect()}
+    open_ids = {r.order_id for r in features.open_orders(clean.orders).collect()}
     assert {r.order_id for r in scored.collect()} <= open_ids

@@ -7,10 +7,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans import audit, cleaning_sql, publishing, upserts
+from quayside.plans import audit, cleaning, publishing, upserts
 from quayside.sources import sinks
 from quayside.sources.tables import RAW_TABLES, MissingTablesError, read_table, read_tables
-from tests.oracle import assert_same, bag
+from tests.oracle import bag
 
 
 def _read_parts(path: str) -> bytes:
@@ -86,7 +86,7 @@ def test_clean_tables_are_published_as_views(spark, sf0001):
     assert set(counts) == set(publishing.CLEAN_TABLE_KEYS)
     for name, n in counts.items():
         assert spark.table(name).count() == n
-    assert_same(spark.table("clean_orders"), sf0001, cleaning_sql.CLEAN_ORDERS_SQL)
+    assert bag(spark.table("clean_orders").collect()) == bag(cleaning.clean_orders(raw["shop_orders"]).collect())
 
 
 def test_upserts_equal_cleaning_and_replays_change_nothing(spark, odd):
@@ -96,7 +96,7 @@ def test_upserts_equal_cleaning_and_replays_change_nothing(spark, odd):
     upserts.merge_load(raw.where(early), root, "shop_orders")
     late = raw.where(~F.coalesce(early, F.lit(False)))
     kept = upserts.merge_load(late, root, "shop_orders")
-    assert_same(upserts.cleaned(kept, "shop_orders"), odd, cleaning_sql.CLEAN_ORDERS_SQL)
+    assert bag(upserts.cleaned(kept, "shop_orders").collect()) == bag(cleaning.clean_orders(raw).collect())
     again = upserts.merge_load(late, root, "shop_orders")
     assert bag(again.collect()) == bag(kept.collect())
     # Loading in the other order gives the same store.

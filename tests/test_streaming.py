@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans import audit, cleaning, cleaning_sql, features_sql, insights
+from quayside.plans import audit, cleaning, features, insights
 from quayside.sources.tables import read_table, read_tables
 from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters, features as stream_features
-from tests.oracle import assert_same, bag
+from tests.oracle import bag
 
 TABLES = (
     "shop_orders",
@@ -54,7 +54,7 @@ def test_order_dedup_stream_equals_batch_cleaning(spark, split_sf001, sf001):
     root = tempfile.mkdtemp(prefix="quayside-stream-")
     got = stream_cleaning.streaming_order_dedup(spark, split_sf001, root, ONE_FILE)
     assert spark.read.parquet(f"{root}/changes").select("__batch_id").distinct().count() == 4
-    assert_same(got, sf001, cleaning_sql.CLEAN_ORDERS_SQL)
+    assert bag(got.collect()) == bag(cleaning.clean_orders(read_table(spark, sf001, "shop_orders")).collect())
 
 
 def test_item_dedup_stream_resumes_after_stop(spark, sf001):
@@ -64,7 +64,7 @@ def test_item_dedup_stream_resumes_after_stop(spark, sf001):
     assert first > 0
     split_tables(sf001, 5, target=src)
     got = stream_cleaning.streaming_item_dedup(spark, src, root, ONE_FILE)
-    assert_same(got, sf001, cleaning_sql.CLEAN_ORDER_ITEMS_SQL)
+    assert bag(got.collect()) == bag(cleaning.clean_order_items(read_table(spark, sf001, "order_items")).collect())
     again = stream_cleaning.streaming_item_dedup(spark, src, root, ONE_FILE)
     assert bag(again.collect()) == bag(got.collect())
 
@@ -94,7 +94,7 @@ def test_defect_counters_stream_equals_batch(spark, split_sf001, sf001):
 def test_feature_store_stream_equals_batch(spark, sf0001):
     src = split_tables(sf0001, 3)
     got = stream_features.streaming_feature_store(spark, src, tempfile.mkdtemp(prefix="quayside-stream-"), ONE_FILE)
-    assert_same(got, sf0001, features_sql.ORDER_FEATURE_STORE_SQL)
+    assert bag(got.collect()) == bag(features.order_feature_store(read_tables(spark, sf0001, TABLES)).collect())
 
 
 def test_best_rows_aggregate_equals_window(spark, odd):
