@@ -3,7 +3,8 @@
 A job reads only the tables it needs and returns a DataFrame. Many jobs run some Spark jobs when
 called, for instance to fit price caps or to store an intermediate that is read twice; the rest runs
 when the caller writes or collects the result. Jobs that publish, export or refresh data write as
-they run and return what they stored, read back.
+they run and return what they stored, read back. What is stored for one source folder never takes the place
+of what another one left; only the names of the cleaned tables in the catalog are shared.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def translation_key_check(spark: SparkSession, folder: str) -> DataFrame:
 def item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The discarded item rows, also stored as a table of their own."""
     discarded = cleaning.item_quarantine(read_table(spark, folder, "order_items"))
-    return sinks.replace_table(discarded, work_path(spark, "quarantine", "order_items"))
+    return sinks.replace_table(discarded, work_path(spark, "quarantine", "order_items", source_tag(folder)))
 
 
 def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
 def order_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild, check and store the feature table, export it as sorted CSV and return the stored rows."""
     stored = feature_store_refresh(spark, folder)
-    publishing.export_feature_csv(stored, work_path(spark, "exports", "feature_store_csv"))
+    publishing.export_feature_csv(stored, work_path(spark, "exports", "feature_store_csv", source_tag(folder)))
     return stored
 
 
@@ -182,7 +183,7 @@ def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def defect_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.defect_checks(read_tables(spark, folder, ("shop_orders", "order_items", "customers", "products", "sellers")))
+    return audit.defect_checks(read_tables(spark, folder, audit.DEFECT_TABLES))
 
 
 def integrity_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,22 +216,22 @@ def raw_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The quality audit, also written as a CSV report."""
-    report = audit.quality_audit(read_tables(spark, folder, RAW_TABLES, missing_ok=True))
-    return publishing.publish_report(report, "quality_audit", work_path(spark, "reports"))
+    report = audit.quality_audit(read_tables(spark, folder, RAW_TABLES))
+    return publishing.publish_report(report, "quality_audit", work_path(spark, "reports", source_tag(folder)))
 
 
 def eda_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The summary of all tables, also written as a CSV report."""
     report = audit.eda_summary(read_tables(spark, folder, RAW_TABLES))
-    return publishing.publish_report(report, "eda_summary", work_path(spark, "reports"))
+    return publishing.publish_report(report, "eda_summary", work_path(spark, "reports", source_tag(folder)))
 
 
 # Reports
 
 
-def _labelled_orders(spark: SparkSession, folder: str) -> DataFrame:
+def _labelled_orders(spark: SparkSession, folder: str, caps: DataFrame | None = None) -> DataFrame:
     """The feature table's orders without the customer history, which these reports don't need."""
-    return features.order_context(_clean(spark, folder))
+    return features.order_context(_clean(spark, folder), caps)
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,8 +267,8 @@ def feature_store_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_key_assertions(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
-    return insights.clean_key_assertions(clean, features.order_feature_store(clean.raw))
+    clean = _clean(spark, folder).stored()
+    return insights.clean_key_assertions(clean, features.feature_rows(clean))
 
 
 def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +276,7 @@ def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.state_late_rate(_labelled_orders(spark, folder))
+    return insights.state_late_rate(_labelled_orders(spark, folder, features.no_caps(spark)))
 
 
 def category_late_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +284,7 @@ def category_late_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_late_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.monthly_late_rate(_labelled_orders(spark, folder))
+    return insights.monthly_late_rate(_labelled_orders(spark, folder, features.no_caps(spark)))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +301,7 @@ def payment_item_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_customer_share(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.repeat_customer_share(_labelled_orders(spark, folder))
+    return insights.repeat_customer_share(_labelled_orders(spark, folder, features.no_caps(spark)))
 
 
 def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,26 +316,26 @@ def top_categories_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.refresh_feature_store(_raw(spark, folder), work_path(spark, "feature_store"))
+    return publishing.refresh_feature_store(_raw(spark, folder), work_path(spark, "feature_store", source_tag(folder)))
 
 
 def feature_store_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     fs = features.order_feature_store(_raw(spark, folder))
-    path = publishing.export_feature_csv(fs, work_path(spark, "exports", "feature_store_csv"))
+    path = publishing.export_feature_csv(fs, work_path(spark, "exports", "feature_store_csv", source_tag(folder)))
     return publishing.read_export_lines(spark, path)
 
 
 def clean_tables_build(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.publish_clean_tables(_raw(spark, folder), work_path(spark, "clean"))
+    return publishing.publish_clean_tables(_raw(spark, folder), work_path(spark, "clean", source_tag(folder)))
 
 
 def report_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    return publishing.export_reports(read_tables(spark, folder, RAW_TABLES), work_path(spark, "reports"))
+    return publishing.export_reports(read_tables(spark, folder, RAW_TABLES), work_path(spark, "reports", source_tag(folder)))
 
 
 def all_phases_run(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_tables(spark, folder, RAW_TABLES, missing_ok=True)
-    return publishing.run_all_phases(spark, tables, work_path(spark, "runs"))
+    return publishing.run_all_phases(spark, tables, work_path(spark, "runs", source_tag(folder)))
 
 
 # Streams. Each source folder keeps its own checkpoint and change log, so a rerun resumes.

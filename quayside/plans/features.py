@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import calendar_day_diff, day_of_week_sunday_zero, elapsed_days
@@ -93,6 +93,11 @@ class CleanTables:
         out.__dict__.update(cleaned)
         return out
 
+    def stored(self) -> "CleanTables":
+        """The same tables, each cleaned and stored once, for jobs that read them several times."""
+        tables = {name: materialize(getattr(self, name), f"clean_{name}") for name in ("orders", "items", "customers", "products", "sellers", "payments")}
+        return CleanTables.from_cleaned(tables | {"stored_items": tables["items"]})
+
     @cached_property
     def orders(self) -> DataFrame:
         return cleaning.clean_orders(self.raw["shop_orders"])
@@ -138,6 +143,11 @@ def price_caps(items: DataFrame, p: float = CAP_PERCENTILE) -> DataFrame:
     return percentile_row(items, ["price", "freight_value"], p, ["price_p99", "freight_p99"])
 
 
+def no_caps(spark: SparkSession) -> DataFrame:
+    """Caps that leave all money as it is, for results that hold no money: none need to be fitted."""
+    return spark.sql("SELECT CAST(NULL AS DECIMAL(14,4)) AS price_p99, CAST(NULL AS DECIMAL(14,4)) AS freight_p99")
+
+
 def capped_items(items: DataFrame, caps: DataFrame | None = None) -> DataFrame:
     """Cleaned items with ``price_capped`` and ``freight_capped`` (upper cap only, NULL kept).
 
@@ -348,9 +358,12 @@ def order_feature_store(
 
     Fails before reading any large table if the category lookup has a repeated key.
     """
-    clean = CleanTables(raw)
-    context = order_context(clean, caps)
-    return add_history(context, rows_per_split).select(*FEATURE_COLUMNS)
+    return feature_rows(CleanTables(raw), caps, rows_per_split)
+
+
+def feature_rows(clean: CleanTables, caps: DataFrame | None = None, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """The rows of the feature table, from cleaned tables."""
+    return add_history(order_context(clean, caps), rows_per_split).select(*FEATURE_COLUMNS)
 
 
 def customer_order_history(raw: Mapping[str, DataFrame], rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:

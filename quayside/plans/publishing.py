@@ -1,19 +1,18 @@
 """Publishing: stored feature table, CSV exports, cleaned tables and the full run.
 
-Stores are versioned folders (see :mod:`quayside.sources.sinks`): validation runs on the newly
-written data before it is published, so a failed or interrupted run never replaces good data.
+New data is validated as written, before it takes the place or the name of earlier data (see
+:mod:`quayside.sources.sinks`), so a failed or interrupted run never replaces good data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.numbering import number_rows
+from quayside.operators.timeline import running_totals
 from quayside.plans import audit, features
 from quayside.plans.features import CleanTables
 from quayside.session import materialize
@@ -42,27 +41,39 @@ def export_feature_csv(fs: DataFrame, root: str) -> str:
     return sinks.export_csv(fs, root, sort_by=["order_id"])
 
 
-def read_export_lines(spark: SparkSession, path: str, columns: Sequence[str] = features.FEATURE_COLUMNS) -> DataFrame:
-    """Data lines of a sorted export: ``line_number, order_id, csv_line``.
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of a sorted export as they are stored: ``line_number, order_id, csv_line``.
 
-    The files are parsed as CSV, so a quoted field may hold a line ending. The header is the row
-    whose every field is its column's name. Line numbers follow the ascending order ids.
+    Lines are numbered by file name and place, not by their content, so an export in a wrong order shows
+    as such. A line ending inside a quoted field doesn't end a line: a piece of text starts a line only if
+    all pieces before it hold an even number of quotes. The first line is the header and has no number.
     """
-    fields = ", ".join(f"`{name}` string" for name in columns)
-    # Cutting at line feeds keeps line endings inside quotes; the last field then ends with the other half.
-    rows = spark.read.schema(fields).option("multiLine", True).option("escape", '"').option("lineSep", "\n").csv(path)
-    rows = rows.withColumn(columns[-1], F.rtrim(F.col(columns[-1]), F.lit("\r")))
-    is_header = reduce(and_, (F.col(name).eqNullSafe(name) for name in columns))
-    parsed = rows.where(~is_header).select(F.coalesce("order_id", F.lit("")).alias("order_id"), sinks.csv_line(rows).alias("csv_line"))
-    numbered = number_rows(parsed, [F.col("order_id").asc(), F.col("csv_line").asc()], name="line_number")
-    return numbered.select(F.col("line_number").cast("long"), "order_id", "csv_line")
+    text = spark.read.option("lineSep", sinks.CRLF).text(path)
+    pieces = text.select(
+        F.lit(0).alias("export"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+        F.regexp_count("value", F.lit('"')).cast("long").alias("quotes"),
+    )
+    order = ["file", "block", "place"]
+    quoted = running_totals(pieces, "export", order, ["quotes"])
+    starts = (F.col("quotes_before") % 2 == 0).cast("long").alias("starts")
+    numbered = running_totals(quoted.select("export", *order, "value", starts), "export", order, ["starts"])
+    number = (F.col("starts_before") + F.col("starts") - 1).alias("line_number")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, "value"))), lambda piece: piece["value"]), sinks.CRLF)
+    lines = numbered.groupBy(number).agg(joined.alias("csv_line")).where("line_number > 0")
+    quoted_id = F.replace(F.regexp_extract("csv_line", '^"((?:[^"]|"")*)"', 1), F.lit('""'), F.lit('"'))
+    order_id = F.when(F.startswith("csv_line", F.lit('"')), quoted_id).otherwise(F.substring_index("csv_line", ",", 1))
+    return lines.select("line_number", order_id.alias("order_id"), "csv_line")
 
 
 def publish_clean_tables(raw: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Store the six cleaned tables as new versions and register them as views under their names.
+    """Store the six cleaned tables and give them their names in Spark's catalog.
 
-    Raw tables are only read. Each table must be unique on its key before it is published.
-    Returns ``table_name, row_count`` of the published tables.
+    Raw tables are only read. No name is switched before all tables are stored and found unique on their
+    keys, so a failed build leaves all earlier ones. Returns ``table_name, row_count`` of the named tables.
     """
     clean = CleanTables(raw)
     frames = {
@@ -73,16 +84,19 @@ def publish_clean_tables(raw: Mapping[str, DataFrame], root: str) -> DataFrame:
         "clean_sellers": clean.sellers,
         "clean_order_payments": clean.payments,
     }
-    counts = []
+    built = {}
     for name, df in frames.items():
-        keys = CLEAN_TABLE_KEYS[name]
-        stored = sinks.replace_table(df, f"{root}/{name}", validate=lambda s, k=keys: sinks.assert_unique(s, k))
-        stored.createOrReplaceTempView(name)
-        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        version, path = sinks.new_version_path(f"{root}/{name}")
+        df.write.parquet(path)
+        stored = df.sparkSession.read.parquet(path)
+        sinks.assert_unique(stored, CLEAN_TABLE_KEYS[name])
+        built[name] = (stored, version, path)
+    counts = []
+    for name, (stored, version, path) in built.items():
+        named = sinks.name_table(stored, path, name)
+        sinks.publish_version(stored.sparkSession, f"{root}/{name}", version, path)
+        counts.append(named.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_report(spark: SparkSession, path: str) -> tuple[str, int]:

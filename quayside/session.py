@@ -57,9 +57,15 @@ def _remove_made() -> None:
             _remove(spark, path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def stored_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as its calls take it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    files, target = stored_path(spark, path)
+    files.delete(target, True)
 
 
 @contextmanager

@@ -1,11 +1,17 @@
-"""Writing results: versioned tables, sorted CSV exports and small CSV reports.
+"""Writing results: versioned tables, tables in the catalog, sorted CSV exports and small CSV reports.
 
-Every write goes to a new folder under a target root and becomes current only when a record
+Every table is written to a new folder under a target root and becomes current only when a record
 naming it is appended to the root's version log. A reader always sees the last complete,
 validated version: a run that stops half-way, or fails validation, leaves the previous version
 current, and nothing already written is ever deleted or overwritten. Old versions stay on disk
 until the owner of the storage expires them.
 
+A table in Spark's catalog has a lasting name. Its location is switched to the new folder in one step.
+
+Exports are for readers that know neither a log nor a catalog. Each has one fixed folder, which always
+holds one complete export. The new export is written beside it, the earlier one is renamed away, and the
+new one is renamed into its place. If a run stops between the two renames, the next call completes them.
+
 CSV output follows the shop's dialect: comma separated, a field is double-quoted only when it
 holds a comma, quote or line break (quotes doubled), NULL is an empty field, edge spaces are
 kept, timestamps are ``yyyy-MM-dd HH:mm:ss`` and lines end with CRLF.
@@ -23,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import col
+from quayside.session import stored_path
 from quayside.sources.tables import is_missing_path
 
 LOG_FOLDER = "version_log"
@@ -101,6 +108,23 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise ValidationError(f"Repeated keys {list(keys)}: {[tuple(r)[:-1] for r in repeated]}")
 
 
+def name_table(stored: DataFrame, path: str, name: str) -> DataFrame:
+    """Make the Parquet folder ``path``, read as ``stored``, the catalog table ``name``; return that table.
+
+    All sessions that share the catalog read it by this name. Only external tables of equal columns are
+    switched, so that a table of someone else's is never lost.
+    """
+    spark = stored.sparkSession
+    if not spark.catalog.tableExists(name):
+        return spark.catalog.createTable(name, path=path, source="parquet")
+    fields = [[(f.name, f.dataType) for f in df.schema.fields] for df in (spark.table(name), stored)]
+    if spark.catalog.getTable(name).tableType != "EXTERNAL" or fields[0] != fields[1]:
+        raise ValidationError(f"Table {name} exists, but is not an external table with these columns")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    return spark.table(name)
+
+
 # CSV in the shop's dialect
 
 
@@ -156,12 +180,44 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     lines.select("__line").write.option("lineSep", CRLF).text(path)
 
 
+CURRENT = "current"
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    files, source = stored_path(spark, old)
+    if not files.rename(source, stored_path(spark, new)[1]):
+        raise OSError(f"Cannot rename {old} to {new}")
+
+
+def current_export(spark: SparkSession, root: str) -> str | None:
+    """The folder that holds the export of ``root``, or None before the first one.
+
+    Completes a replacement that was stopped after the earlier export had been renamed away.
+    """
+    files, current = stored_path(spark, f"{root}/{CURRENT}")
+    if not files.exists(current):
+        replaced = files.globStatus(stored_path(spark, f"{root}/replaced-by-*")[1]) or []
+        if not replaced:
+            return None
+        version = max(status.getPath().getName() for status in replaced).removeprefix("replaced-by-")
+        _rename(spark, f"{root}/incoming-{version}", f"{root}/{CURRENT}")
+    return f"{root}/{CURRENT}"
+
+
 def export_csv(df: DataFrame, root: str, sort_by: Sequence[str] | None = None) -> str:
-    """Write a new CSV export under ``root``, publish it as current and return its folder."""
-    version, path = new_version_path(root)
+    """Write a CSV export and put it in the place of the earlier one; return its fixed folder.
+
+    Earlier exports stay beside it as ``replaced-by-<version>`` until the owner of the storage removes them.
+    """
+    spark, root = df.sparkSession, root.rstrip("/")
+    version = new_version_path(root)[0]
+    incoming = f"{root}/incoming-{version}"
     if sort_by:
-        write_sorted_csv(df, path, sort_by)
+        write_sorted_csv(df, incoming, sort_by)
     else:
-        write_report_csv(df, path)
-    publish_version(df.sparkSession, root, version, path)
-    return path
+        write_report_csv(df, incoming)
+    current = current_export(spark, root)
+    if current is not None:
+        _rename(spark, current, f"{root}/replaced-by-{version}")
+    _rename(spark, incoming, f"{root}/{CURRENT}")
+    return f"{root}/{CURRENT}"

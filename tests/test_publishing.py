@@ -42,10 +42,11 @@ def test_sorted_export_dialect_and_order(spark):
         b'd,"line\nbreak",0.00,',
         b"e,,1.00,",
     ]
-    lines = publishing.read_export_lines(spark, path, df.columns).orderBy("line_number").collect()
+    lines = publishing.read_export_lines(spark, path).orderBy("line_number").collect()
     assert [r.line_number for r in lines] == [1, 2, 3, 4, 5]
     assert [r.order_id for r in lines] == ["a", "b", "c", "d", "e"]
-    assert sinks.current_version(spark, root) == path
+    assert [r.csv_line for r in lines] == [line.decode() for line in body]
+    assert sinks.current_export(spark, root) == path
 
 
 def test_empty_export_keeps_header(spark):
@@ -80,12 +81,66 @@ def test_feature_store_refresh_is_repeatable(spark, sf0001):
     assert bag(sinks.read_current(spark, root).collect()) == bag(second.collect())
 
 
-def test_clean_tables_are_published_as_views(spark, sf0001):
+def test_fixed_export_folder_holds_the_last_complete_export(spark, monkeypatch):
+    # Made-up exports of one row each.
+    def export(number):
+        return sinks.export_csv(spark.createDataFrame([("a", number)], "order_id string, v int"), root, sort_by=["order_id"])
+
+    root = tempfile.mkdtemp(prefix="quayside-export-")
+    assert sinks.current_export(spark, root) is None
+    assert export(1) == export(2) == f"{root}/current"
+    assert _read_parts(f"{root}/current") == b"order_id,v\r\na,2\r\n"
+
+    rename = sinks._rename
+
+    def stop_before_the_second(spark, old, new):
+        if "incoming" in old:
+            raise KeyboardInterrupt
+        rename(spark, old, new)
+
+    monkeypatch.setattr(sinks, "_rename", stop_before_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        export(3)
+    monkeypatch.undo()
+    assert not os.path.exists(f"{root}/current")
+    assert sinks.current_export(spark, root) == f"{root}/current"
+    assert _read_parts(f"{root}/current") == b"order_id,v\r\na,3\r\n"
+    export(4)
+    assert _read_parts(f"{root}/current") == b"order_id,v\r\na,4\r\n"
+
+
+def test_swapped_lines_of_an_export_show(spark):
+    folder = tempfile.mkdtemp(prefix="quayside-lines-")
+    # A made-up export over two files with two lines in the wrong order and a line ending inside quotes.
+    for part, text in enumerate([b'order_id,v\r\nb,1\r\na,2\r\n"c\r\n""d""",3\r\n', b"e,4\r\n"]):
+        with open(f"{folder}/part-{part}.csv", "wb") as file:
+            file.write(text)
+    lines = [tuple(r) for r in publishing.read_export_lines(spark, folder).orderBy("line_number").collect()]
+    assert lines == [(1, "b", "b,1"), (2, "a", "a,2"), (3, 'c\r\n"d"', '"c\r\n""d""",3'), (4, "e", "e,4")]
+
+
+def test_failed_build_leaves_the_named_tables(spark, sf0001, monkeypatch):
+    raw = read_tables(spark, sf0001, publishing.FEATURE_INPUTS)
+    root = tempfile.mkdtemp(prefix="quayside-clean-")
+    publishing.publish_clean_tables(raw, root)
+    before = bag(spark.table("clean_orders").collect())
+    fewer = raw | {"shop_orders": raw["shop_orders"].limit(5)}
+    with monkeypatch.context() as patch:
+        # Sellers are made to fail after the orders are stored.
+        patch.setitem(publishing.CLEAN_TABLE_KEYS, "clean_sellers", ("seller_state",))
+        with pytest.raises(sinks.ValidationError):
+            publishing.publish_clean_tables(fewer, root)
+    assert bag(spark.newSession().table("clean_orders").collect()) == before
+    publishing.publish_clean_tables(fewer, root)
+    assert spark.newSession().table("clean_orders").count() <= 5
+
+
+def test_clean_tables_are_published_by_name(spark, sf0001):
     raw = read_tables(spark, sf0001, publishing.FEATURE_INPUTS)
     counts = {r.table_name: r.row_count for r in publishing.publish_clean_tables(raw, tempfile.mkdtemp(prefix="quayside-clean-")).collect()}
     assert set(counts) == set(publishing.CLEAN_TABLE_KEYS)
     for name, n in counts.items():
-        assert spark.table(name).count() == n
+        assert spark.newSession().table(name).count() == n
     assert bag(spark.table("clean_orders").collect()) == bag(cleaning.clean_orders(raw["shop_orders"]).collect())
 
 
@@ -114,6 +169,12 @@ def test_readiness_names_every_missing_table_sorted(spark, sf0001):
     assert "order_items, order_payments" in str(err.value)
 
 
+def test_audit_needs_the_tables_of_its_rules(spark, sf0001):
+    tables = read_tables(spark, sf0001, [name for name in RAW_TABLES if name != "sellers"])
+    with pytest.raises(MissingTablesError):
+        audit.quality_audit(tables)
+
+
 def test_report_export_counts_lines(spark, odd):
     tables = read_tables(spark, odd, RAW_TABLES)
     out = {r.report: r for r in publishing.export_reports(tables, tempfile.mkdtemp(prefix="quayside-reports-")).collect()}
@@ -150,7 +211,7 @@ def test_export_numbers_every_line_once(spark):
     rows = spark.range(60_000).select(F.md5(F.col("id").cast("string")).alias("order_id"), F.col("id").alias("x"))
     odd = spark.createDataFrame([("order_id", -1), ("a\r\nb", -2)], "order_id string, x long")
     path = sinks.export_csv(rows.union(odd), tempfile.mkdtemp(prefix="quayside-export-"), sort_by=["order_id"])
-    lines = publishing.read_export_lines(spark, path, ["order_id", "x"])
+    lines = publishing.read_export_lines(spark, path)
     stats = lines.agg(F.count("*"), F.countDistinct("line_number"), F.max("line_number")).first()
     assert tuple(stats) == (60_002,) * 3
     assert lines.where(F.col("order_id").isin("order_id", "a\r\nb")).count() == 2

@@ -10,16 +10,16 @@ from tests.oracle import bag
 
 def test_feature_table_is_stored_and_exported(spark, sf0001):
     returned = jobs.order_feature_store(spark, sf0001)
-    stored = sinks.read_current(spark, work_path(spark, "feature_store"))
+    stored = sinks.read_current(spark, work_path(spark, "feature_store", source_tag(sf0001)))
     assert bag(stored.collect()) == bag(returned.collect())
-    export = sinks.current_version(spark, work_path(spark, "exports", "feature_store_csv"))
+    export = sinks.current_export(spark, work_path(spark, "exports", "feature_store_csv", source_tag(sf0001)))
     ids = [r.order_id for r in read_export_lines(spark, export).orderBy("line_number").collect()]
     assert ids == sorted(r.order_id for r in returned.collect())
 
 
 def test_quarantine_and_caps_are_stored(spark, sf0001):
     discarded = jobs.item_quarantine(spark, sf0001)
-    assert bag(sinks.read_current(spark, work_path(spark, "quarantine", "order_items")).collect()) == bag(discarded.collect())
+    assert bag(sinks.read_current(spark, work_path(spark, "quarantine", "order_items", source_tag(sf0001))).collect()) == bag(discarded.collect())
     used = jobs.holdout_capped_features(spark, sf0001).select("price_cap", "freight_cap").distinct()
     caps = sinks.read_current(spark, work_path(spark, "holdout_caps", source_tag(sf0001)))
     assert bag(caps.collect()) == bag(used.collect())
@@ -27,5 +27,5 @@ def test_quarantine_and_caps_are_stored(spark, sf0001):
 
 def test_report_is_written_as_csv(spark, sf0001):
     report = jobs.quality_audit(spark, sf0001)
-    header, rows = read_report(spark, sinks.current_version(spark, work_path(spark, "reports", "quality_audit")))
+    header, rows = read_report(spark, sinks.current_export(spark, work_path(spark, "reports", source_tag(sf0001), "quality_audit")))
     assert header == ",".join(report.columns) and rows == report.count()
