@@ -39,8 +39,3 @@ def rank_within_key(df: DataFrame, keys: Sequence[Column], prefer: Sequence[Colu
 def keep_best(df: DataFrame, keys: Sequence[Column], prefer: Sequence[Column]) -> DataFrame:
     """Rows ranked first within their key; the other rows are dropped."""
     return rank_within_key(df, keys, prefer).where(F.col(_RANK) == 1).drop(_RANK)
-
-
-def losers(df: DataFrame, keys: Sequence[Column], prefer: Sequence[Column]) -> DataFrame:
-    """The rows :func:`keep_best` drops, each copy once."""
-    return rank_within_key(df, keys, prefer).where(F.col(_RANK) > 1).drop(_RANK)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numeric import floor_at_zero
 from quayside.functions.text import col, normalize_text, trim_spaces
-from quayside.operators.dedup import keep_best, losers, present_first
+from quayside.operators.dedup import keep_best, present_first
 
 
 class CleaningRule:
@@ -116,9 +116,12 @@ def kept_raw_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def dropped_duplicates(df: DataFrame, table: str) -> DataFrame:
-    """Raw rows with a usable key that lost the per-key choice, each copy once."""
-    rule = RULES[table]
-    return losers(df.where(rule.has_key()), rule.key_columns(), rule.preference())
+    """Raw rows with a usable key that lost the per-key choice, each copy once.
+
+    They are what is left when every kept row is taken away once. This compares counts of equal rows,
+    so the copies of one key never meet in one task, however many there are.
+    """
+    return df.where(RULES[table].has_key()).exceptAll(best_rows(df, table).select(*df.columns))
 
 
 def missing_key_rows(df: DataFrame, table: str) -> DataFrame:

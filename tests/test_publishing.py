@@ -161,6 +161,24 @@ def test_upserts_equal_cleaning_and_replays_change_nothing(spark, odd):
     assert bag(other.collect()) == bag(kept.collect())
 
 
+def test_a_load_rewrites_only_its_buckets(spark, sf0001):
+    def files():
+        return {file: os.stat(file).st_mtime_ns for folder in upserts.current_buckets(spark, root)[1].values() for file in glob.glob(f"{folder}/part-*")}
+
+    raw = read_table(spark, sf0001, "shop_orders")
+    root = tempfile.mkdtemp(prefix="quayside-upsert-")
+    upserts.merge_load(raw, root, "shop_orders")
+    before = files()
+    # A made-up load: one order again, bought earlier than before.
+    one = raw.where("order_status = 'delivered' AND order_purchase_timestamp > '2017-01-01'").limit(1)
+    load = spark.createDataFrame(one.withColumn("order_purchase_timestamp", F.lit("2016-01-01").cast("timestamp_ntz")).collect(), raw.schema)
+    kept = upserts.merge_load(load, root, "shop_orders")
+    after = files()
+    assert len(before) >= upserts.LEAST_BUCKETS and len(before.items() - after.items()) == len(after.items() - before.items()) == 1
+    assert bag(upserts.cleaned(kept, "shop_orders").collect()) == bag(cleaning.clean_orders(raw.union(load)).collect())
+    assert upserts.merge_load(raw.limit(0), root, "shop_orders").count() == kept.count()
+
+
 def test_readiness_names_every_missing_table_sorted(spark, sf0001):
     tables = read_tables(spark, sf0001, ("shop_orders", "customers", "products", "sellers"))
     with pytest.raises(MissingTablesError) as err:

@@ -114,3 +114,41 @@ def test_batch_written_twice_counts_once(spark):
         rows = spark.range(3).withColumn(BATCH, F.lit(batch).cast("long")).withColumn(ATTEMPT, F.lit(attempt))
         rows.write.mode("append").parquet(f"{root}/changes")
     assert appended_rows(spark, root).count() == 6
+
+
+def test_readers_merge_a_snapshot_and_the_batches_after_it(spark, monkeypatch):
+    from quayside.sources import sinks
+    from quayside.streaming import changelog
+
+    root, schema = tempfile.mkdtemp(prefix="quayside-log-"), "k string, n long"
+
+    def log(batch, rows):
+        # Made-up changes; a batch may be written twice after a stop.
+        tagged = spark.createDataFrame(rows, schema).withColumn(changelog.BATCH, F.lit(batch).cast("long"))
+        tagged.write.mode("append").partitionBy(changelog.BATCH).parquet(f"{root}/changes")
+
+    def latest():
+        return {r.k: r.n for r in changelog.latest_rows(spark, root, ["k"], schema).collect()}
+
+    assert latest() == {}
+    log(0, [("a", 1), (None, 5)])
+    log(1, [("a", 2), ("b", 1)])
+    log(1, [("a", 2), ("b", 1)])
+    assert latest() == {"a": 2, "b": 1, None: 5}
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "publish_version", stop)
+        with pytest.raises(KeyboardInterrupt):
+            changelog.condense(spark, root, ["k"], schema)
+    assert latest() == {"a": 2, "b": 1, None: 5}
+
+    changelog.condense(spark, root, ["k"], schema)
+    log(2, [("b", 7)])
+    assert latest() == {"a": 2, "b": 7, None: 5}
+    assert [r.k for r in changelog._tail(spark, root, schema)[1].collect()] == ["b"]
+
+    monkeypatch.setattr(changelog, "MOST_TAIL_BATCHES", 0)
+    assert latest() == {"a": 2, "b": 7, None: 5} and changelog._tail(spark, root, schema)[1].isEmpty()
