@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import col
+from quayside.operators.timeline import running_totals
 
 DEFAULT_ACCURACY = 10_000
 # Targets per aggregate pass; wider requests run in chunks so plans stay small.
@@ -56,8 +57,8 @@ def exact_percentile_values(
 ) -> dict[tuple[str, float], Decimal | None]:
     """Exact continuous percentiles of numeric ``columns`` of ``df``; None when a column has no value.
 
-    Runs a few Spark jobs per narrowing round (one round suffices unless a bracket holds more than
-    ``max_bracket`` rows); only bounded histograms of bracketed values reach the driver.
+    Runs a few Spark jobs per narrowing round (one round suffices unless a bracket is too large); only
+    histograms of bracketed values reach the driver, of about ``max_bracket`` values together.
     """
     if not columns:
         return {}
@@ -74,7 +75,7 @@ def exact_percentile_values(
         return merged
     # A bracket shrinks to about 4 / accuracy of its rows per round; once it holds fewer rows
     # than that it cannot shrink further, so it must then be small enough to collect.
-    max_bracket = max(max_bracket, 4 * accuracy)
+    max_bracket = max(max_bracket // (len(columns) * len(percentiles)), 4 * accuracy)
     # Ranks are filled in once the first pass has counted the values.
     todo = {
         (c, float(p)): {
@@ -236,6 +237,26 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     return out
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Exact median of each numeric column as a double; None if it has no value. NaN is the largest value.
+
+    All columns are turned into rows of column and value and selected from together, so a table of a
+    thousand columns takes as many passes as one of ten. Equal values are counted before they are
+    shuffled. Only the medians reach the driver.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("column"), col(c).cast("double").alias("value")) for i, c in enumerate(columns))))
+    counts = df.select(cells.alias("cell")).select("cell.*").where("value IS NOT NULL").groupBy("column", "value").agg(F.count("*").alias("n"))
+    placed = running_totals(counts, "column", ["value"], ["n"])
+    sizes = placed.groupBy("column").agg(F.sum("n").alias("size"))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.expr(f"n_before <= {rank} AND {rank} < n_before + n"), F.col("value")))
+
+    middle = placed.join(F.broadcast(sizes), "column").groupBy("column").agg(at("(size - 1) div 2").alias("low"), at("size div 2").alias("high"))
+    found = {row["column"]: row.low if row.low == row.high else (row.low + row.high) / 2 for row in middle.collect()}
+    return {c: found.get(i) for i, c in enumerate(columns)}
+
+
 def percentile_table(
     df: DataFrame, columns: Sequence[str], percentiles: Sequence[float], data_type: str = "decimal(16,4)"
 ) -> DataFrame:

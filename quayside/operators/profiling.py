@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import col, is_ascii_blank
-from quayside.operators.percentiles import exact_percentile_values
+from quayside.operators.percentiles import exact_medians
 
 # Integer, decimal and floating types count as numeric.
 NUMERIC_TYPES = (
@@ -97,7 +97,7 @@ def numeric_stats(
     Columns: ``table_name, column_name, data_type, row_count, null_count, min_value, max_value,
     avg_value, stddev_value, median_value``. ``row_count`` is the non-null count. Mean and standard
     deviation are taken over exact values (decimals stay decimals until the end). The median is
-    exact (computed first by distributed selection), or ``percentile_approx`` with 0.1% rank
+    exact (computed first, for all columns at once), or ``percentile_approx`` with 0.1% rank
     accuracy when ``exact_median`` is false. The
     mean is the exact sum divided by the count (Spark's decimal ``avg`` would round it to the
     input scale plus four).
@@ -105,10 +105,7 @@ def numeric_stats(
     numeric = [f for f in df.schema.fields if is_numeric(f.dataType)]
     if not numeric:
         return None
-    medians = {}
-    if exact_median:
-        values = exact_percentile_values(df, [f.name for f in numeric], [0.5])
-        medians = {name: (None if v is None else float(v)) for (name, _p), v in values.items()}
+    medians = exact_medians(df, [f.name for f in numeric]) if exact_median else {}
     frames = []
     for fields in _batches(numeric, batch):
         aggs: list[Column] = []

@@ -1,11 +1,13 @@
 """Distributed exact percentiles against a brute-force computation."""
 
+import math
 import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from quayside.operators.percentiles import exact_percentile_values
+from quayside.operators.percentiles import exact_medians, exact_percentile_values
 
 
 def brute(values, p):
@@ -43,3 +45,26 @@ def test_empty_and_single(spark):
     assert exact_percentile_values(df, ["v"], [0.5, 0.99]) == {("v", 0.5): Decimal("2.50"), ("v", 0.99): Decimal("2.50")}
     empty = spark.createDataFrame([(None,)], "v decimal(12,2)")
     assert exact_percentile_values(empty, ["v"], [0.5]) == {("v", 0.5): None}
+
+
+def test_medians_of_all_columns_at_once(spark):
+    # Made-up columns: even and odd counts, many copies, NaN, infinity, nulls only and large whole numbers.
+    inf, nan = float("inf"), float("nan")
+    rows = [(i, i % 3, [1.5, nan, nan, nan][i % 4], [inf, None][i % 2], None, 2**62 + i) for i in range(8)]
+    df = spark.createDataFrame(rows, "a int, b int, c double, `d.e` double, f int, g long").repartition(5)
+    found = exact_medians(df, df.columns)
+    assert math.isnan(found.pop("c"))
+    assert found == {"a": 3.5, "b": 1.0, "d.e": inf, "f": None, "g": float(2**62 + 3)}
+
+
+def test_as_many_jobs_for_many_columns_as_for_few(spark):
+    def jobs(columns):
+        group = f"medians of {columns}"
+        spark.sparkContext.setJobGroup(group, group)
+        exact_medians(spark.range(50).select(*(F.col("id").alias(f"c{i}") for i in range(columns))), [f"c{i}" for i in range(columns)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs(300) <= jobs(3)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
