@@ -54,9 +54,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and list every capture by URL and time.
 
-    The pages have no capture time, so they are dated one second apart in the order of their ids.
+    The pages have no capture time, so they are dated by their ids: one second apart, within 68 years.
     """
-    captured = F.timestamp_seconds(F.coalesce("page_id", F.lit(0)))
+    captured = F.timestamp_seconds(F.pmod(F.coalesce("page_id", F.lit(0)), F.lit(1 << 31)))
     index = warc.archive_index(read_table(spark, folder, "pages"), captured, run_path(spark, "archive"))
     return index.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured", "file", "offset", "length"

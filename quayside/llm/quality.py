@@ -156,7 +156,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document, one row per input row.
 
     Whole texts are scored. Only the text enters the score; null and empty texts get the score of
-    a document without n-grams, and columns of other names are ignored.
+    a document without n-grams, and columns of other names are ignored. Ids may be null or repeated; a null
+    id counts as not held out.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -164,7 +165,9 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": batch["text"].map(shared.value.score).astype(float)})
 
-    scored = documents.select("doc_id", whole_text().alias("text")).mapInPandas(score, "doc_id long, score double")
+    # Ids travel as strings, because pandas turns whole numbers beside a null into floats.
+    texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), whole_text().alias("text"))
+    scored = texts.mapInPandas(score, "doc_id string, score double")
     return scored.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

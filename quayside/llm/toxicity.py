@@ -167,11 +167,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every document, one row per input row.
 
     Whole texts are scored, and nothing but the text enters the score. Null and empty texts get
-    the score of a text whose features are all 0.
+    the score of a text whose features are all 0. Ids may be null or repeated; a null id counts as not
+    held out.
     """
-    rows = documents.select("doc_id", whole_text().alias("text"))
+    # Ids travel as strings, because pandas turns whole numbers beside a null into floats.
+    rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), whole_text().alias("text"))
     return model.score(feature_table(rows, model.lexicons, "doc_id")).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+        F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"),
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
     )
 
 

@@ -8,12 +8,15 @@ runs are dealt out by ranges of that key, and a loser tree merges the runs of ea
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
+import itertools
 import re
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,8 @@ from quayside.llm.common import broadcast_if_small, whole_text
 
 RECORDS_PER_FILE = 2_000
 """Records per archive file. A file is read back whole, so this bounds a reading task's memory."""
+LINES_PER_RANGE = 1_000_000
+"""About how many index lines a task merges."""
 
 INDEX = T.StructType(
     [
@@ -56,10 +61,10 @@ def write_archive(pages: DataFrame, captured: Column, path: str) -> None:
 
     Of pages with equal payloads, the one with the smallest id is a response and the others
     revisit it. A null page text is an empty payload, and white space is removed from addresses. Rows
-    repeated with the same id are written as often as they occur.
+    repeated with the same id are written as often as they occur. A page without an id is never revisited.
     """
     rows = pages.select(
-        F.coalesce("page_id", F.lit(0)).cast("long").alias("page_id"),
+        F.col("page_id").cast("long").alias("page_id"),
         F.regexp_replace(whole_text("url"), r"[\x00-\x20]", "").alias("url"),
         whole_text("html").alias("html"),
         captured.alias("captured"),
@@ -70,7 +75,7 @@ def write_archive(pages: DataFrame, captured: Column, path: str) -> None:
     repeated.write.parquet(path_of_repeated)
     repeated = rows.sparkSession.read.parquet(path_of_repeated)
     rows = rows.join(broadcast_if_small(repeated, 200_000), "digest", "left")
-    revisits = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
+    revisits = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
 
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "),
@@ -87,9 +92,9 @@ def write_archive(pages: DataFrame, captured: Column, path: str) -> None:
         F.lit(f"WARC/1.1{_LINE}WARC-Type: "),
         F.when(revisits, "revisit").otherwise("response"),
         F.lit(f"{_LINE}WARC-Record-ID: <urn:page:"),
-        "page_id",
+        F.coalesce(F.col("page_id").cast("string"), F.lit("unnamed")),
         F.lit(f">{_LINE}WARC-Date: "),
-        F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp("captured", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit(f"{_LINE}WARC-Target-URI: "),
         "url",
         F.lit(f"{_LINE}WARC-Payload-Digest: sha1:"),
@@ -135,29 +140,34 @@ def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]
 
 
 def _number(name: str | None) -> int | None:
-    return int(re.search(r"-?\d+", name)[0]) if name else None
+    digits = re.search(r"-?\d+", name or "")
+    return int(digits[0]) if digits else None
+
+
+def place(line: tuple) -> tuple:
+    """What orders an index line: URL key, time and page; lines of pages without an id come first."""
+    return line[0], line[1], line[2] is not None, line[2] or 0
 
 
 def index_run(file: str, content: bytes) -> list[tuple]:
-    """The index lines of one archive file, sorted by URL key, time and page."""
+    """The index lines of one archive file, in order.
+
+    Size and digest of a response are taken from its stored payload, and a digest other than the declared
+    one is an error. A revisit has no payload of its own, so it keeps what it declares.
+    """
     lines = []
     for offset, length, fields, block in read_records(gzip.decompress(content)):
-        http = block[: block.index(b"\r\n\r\n")].decode()
-        lines.append(
-            (
-                url_key(fields.get("WARC-Target-URI", "")),
-                fields["WARC-Date"],
-                _number(fields["WARC-Record-ID"]),
-                fields["WARC-Type"],
-                _number(fields.get("WARC-Refers-To")),
-                fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                int(http.rsplit("Content-Length: ", 1)[1]),
-                file,
-                offset,
-                length,
-            )
-        )
-    return sorted(lines, key=lambda line: line[:3])
+        http, payload = block.split(b"\r\n\r\n", 1)
+        digest, size = fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(http.decode().rsplit("Content-Length: ", 1)[1])
+        if fields["WARC-Type"] == "response":
+            stored = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            if stored != digest:
+                raise ValueError(f"Damaged record at {offset} of {file}: its payload is not the declared one")
+            size = len(payload)
+        key = url_key(fields.get("WARC-Target-URI", ""))
+        ids = _number(fields["WARC-Record-ID"]), fields["WARC-Type"], _number(fields.get("WARC-Refers-To"))
+        lines.append((key, fields["WARC-Date"], *ids, digest, size, file, offset, length))
+    return sorted(lines, key=place)
 
 
 def merge_runs(runs: Iterable[Iterable], key: Callable) -> Iterator:
@@ -199,43 +209,43 @@ def index_runs(spark: SparkSession, path: str) -> DataFrame:
     """Index lines of all archive files in ``path``, one sorted run per file."""
     files = spark.read.format("binaryFile").load(f"{path}/records").where(F.col("length") > 0).select("path", "content")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"], batch["content"], strict=True):
-                yield _lines(index_run(file, content))
+            for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                yield _lines(index_run(file, content.as_py()))
 
-    return files.mapInPandas(read, INDEX)
+    return files.mapInArrow(read, INDEX)
 
 
-def _lines(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=INDEX.names)
-    return frame.astype({"page_id": "int64", "refers_to": "Int64"})
+def _lines(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64() if isinstance(field.dataType, T.LongType) else pa.string() for field in INDEX]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], INDEX.names)
 
 
-def merge_index(runs: DataFrame) -> DataFrame:
+def merge_index(runs: DataFrame, ranges: int) -> DataFrame:
     """All index lines in global order by URL key, time and page.
 
     Partitions hold consecutive ranges of the whole key, so that even the captures of one address
     can be spread over tasks; a task merges its pieces of all runs. Stored as files, the partitions
     in turn are the complete capture history.
     """
-    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = runs.repartitionByRange(partitions, *_ORDER).sortWithinPartitions("file", *_ORDER)
+    pieces = runs.repartitionByRange(ranges, *_ORDER).sortWithinPartitions("file", *_ORDER)
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_file: dict[str, list[tuple]] = {}
         for batch in batches:
-            batch["refers_to"] = batch["refers_to"].astype("Int64")
-            for line in batch.itertuples(index=False, name=None):
+            for line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 by_file.setdefault(line[7], []).append(line)
-        merged = list(merge_runs(by_file.values(), key=lambda line: line[:3]))
-        for start in range(0, len(merged), 10_000):
-            yield _lines(merged[start : start + 10_000])
+        merged = merge_runs(by_file.values(), key=place)
+        while part := list(itertools.islice(merged, 10_000)):
+            yield _lines(part)
 
-    return pieces.mapInPandas(merge, INDEX)
+    return pieces.mapInArrow(merge, INDEX)
 
 
 def archive_index(pages: DataFrame, captured: Column, path: str) -> DataFrame:
     """Write ``pages`` as archives in ``path`` and return the merged index read back from them."""
     write_archive(pages, captured, path)
-    return merge_index(index_runs(pages.sparkSession, path))
+    least = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return merge_index(index_runs(pages.sparkSession, path), max(least, -(-pages.count() // LINES_PER_RANGE)))

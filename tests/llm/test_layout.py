@@ -1,12 +1,14 @@
 """Sharding, nearest neighbours, web archives and the pipeline."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -94,6 +96,41 @@ def test_archive_round_trip(spark):
     assert [row.url_key for row in index] == sorted(row.url_key for row in index) and len(index) == len(html) + 1
 
 
+def test_archive_of_odd_pages(spark):
+    # Made-up pages: hashed, negative, missing and repeated ids, read in a session far from UTC.
+    rows = [(1 << 60, "http://a", "x"), ((1 << 60) + 1, "http://a", "x"), (None, "http://a", "x"), (None, "http://b", "y"), (0, "http://a", "z"), (-5, None, "z"), (0, "http://a", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        path = run_path(spark, "archive-odd")
+        index = warc.archive_index(pages, F.timestamp_seconds(F.lit(0)), path).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    found = [(row.page_id, row.record_type, row.refers_to, row.payload_bytes) for row in index]
+    first = 1 << 60
+    assert sorted(found, key=str) == sorted(
+        [(first, "response", None, 1), (first + 1, "revisit", first, 1), (None, "revisit", first, 1), (None, "response", None, 1)]
+        + [(-5, "response", None, 1)] + [(0, "revisit", -5, 1)] * 2, key=str)
+    assert {row.captured for row in index} == {"1970-01-01T00:00:00Z"}
+    assert warc.archive_index(pages.limit(0), F.timestamp_seconds(F.lit(0)), run_path(spark, "archive-none")).count() == 0
+
+
+def test_damaged_payload_is_an_error():
+    # A made-up record whose payload no longer has the declared digest.
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\n"
+    digest = base64.b32encode(hashlib.sha1(b"abc").digest())
+
+    def record(payload):
+        fields = [b"WARC/1.1", b"WARC-Type: response", b"WARC-Record-ID: <urn:page:1>", b"WARC-Date: 1970-01-01T00:00:00Z", b"WARC-Payload-Digest: sha1:" + digest]
+        fields.append(b"Content-Length: %d" % len(http + payload))
+        return gzip.compress(b"\r\n".join(fields) + b"\r\n\r\n" + http + payload + b"\r\n\r\n")
+
+    assert warc.index_run("f", record(b"abc"))[0][6] == 3
+    with pytest.raises(ValueError, match="Damaged"):
+        warc.index_run("f", record(b"abd"))
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     kept = corpus_pipeline.run(spark, sf0001)
     total = spark.read.parquet(f"{sf0001}/documents.parquet").count()
