@@ -26,6 +26,8 @@ SIMILARITY = 80
 """Least Jaccard similarity of linked documents, in percent."""
 FREQUENT_SHINGLES = 4_000_000
 """Most shingles that are treated as frequent; their table is sent to all executors."""
+MANY_IDS = 20
+"""A text that more ids share than this is looked up from a small table instead of by a shuffle."""
 _EARLY = np.uint64(3 * (1 << 64) // 10)
 _ROWS = 512
 
@@ -193,8 +195,8 @@ def _grouped_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     pairs = documents.groupBy("doc_id", text_key().alias("text_key")).agg(F.count("*").alias("rows"))
     pairs = materialize(pairs, "ids-and-texts")
-    first = materialize(pairs.groupBy("text_key").agg(F.min("doc_id").alias("first")), "first-copies")
-    copies = pairs.join(first, "text_key").where("NOT doc_id <=> first")
+    first = materialize(pairs.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("ids")), "first-copies")
+    copies = pairs.join(broadcast_if_small(first.where("ids > 1")), "text_key").where("NOT doc_id <=> first")
     texts = without_repeats(without_listed(documents.select("doc_id", "text"), copies), pairs.where("rows > 1"))
     sizes, components = similar_components(texts.select(text_key().alias("doc_id"), "text"))
 
@@ -207,6 +209,7 @@ def _grouped_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(broadcast_if_small(heads), "component", "left")
         .select(
             "text_key",
+            "ids",
             F.coalesce("size", F.lit(0)).cast("long").alias("n_shingles"),
             F.when(F.col("head").isNull(), F.col("first")).otherwise(F.col("head.first")).alias("head_id"),
             F.coalesce("head.text_key", "text_key").alias("head_key"),
@@ -215,6 +218,17 @@ def _grouped_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, materialize(groups, "text-groups")
 
 
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every id and text with its text's group.
+
+    The groups of texts that many ids share are sent to the ids, which then need not meet in one task.
+    """
+    shared = materialize(groups.where(f"ids > {MANY_IDS}"), "shared-texts")
+    sent = broadcast_if_small(shared)
+    rare = pairs.join(broadcast_if_small(shared.select("text_key")), "text_key", "left_anti")
+    return pairs.join(sent, "text_key").unionByName(rare.join(groups.where(f"ids <= {MANY_IDS}"), "text_key"))
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document, one row per input row.
 
@@ -226,8 +240,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     pairs, groups = _grouped_texts(documents)
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("head_id"))
     return (
-        pairs.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        .join(groups, "text_key")
+        _with_groups(pairs, groups)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         .select("doc_id", "n_shingles", component.alias("component_id"))
     )
 
@@ -238,5 +252,5 @@ def one_per_group(documents: DataFrame) -> DataFrame:
     Texts without shingles all stay, but any id and text are kept only once.
     """
     pairs, groups = _grouped_texts(documents)
-    others = pairs.join(groups, "text_key").where("n_shingles > 0 AND NOT (text_key = head_key AND doc_id <=> head_id)")
+    others = _with_groups(pairs, groups).where("n_shingles > 0 AND NOT (text_key = head_key AND doc_id <=> head_id)")
     return without_repeats(without_listed(documents, others), pairs.where("rows > 1"))
