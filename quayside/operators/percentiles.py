@@ -19,9 +19,10 @@ it has at most four decimals and is returned as a ``Decimal``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_FLOOR, ROUND_HALF_UP, Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -237,16 +238,22 @@ def _resolve(df: DataFrame, todo: dict, max_bracket: int) -> dict:
     return out
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each numeric column as a double; None if it has no value. NaN is the largest value.
+def exact_medians(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
+    """Exact median, as a double, of each numeric (table, column); None if it has no value. NaN is the largest.
 
-    All columns are turned into rows of column and value and selected from together, so a table of a
-    thousand columns takes as many passes as one of ten. Equal values are counted before they are
+    All columns are turned into rows of column and value and selected from together, so many tables of a
+    thousand columns take as many passes as one of ten. Equal values are counted before they are
     shuffled. Only the medians reach the driver.
     """
-    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("column"), col(c).cast("double").alias("value")) for i, c in enumerate(columns))))
-    counts = df.select(cells.alias("cell")).select("cell.*").where("value IS NOT NULL").groupBy("column", "value").agg(F.count("*").alias("n"))
-    placed = running_totals(counts, "column", ["value"], ["n"])
+    counts = []
+    for name, df in tables.items():
+        cells = [F.struct(F.lit(i).alias("column"), col(c).cast("double").alias("value")) for i, (table, c) in enumerate(columns) if table == name]
+        if cells:
+            values = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where("value IS NOT NULL")
+            counts.append(values.groupBy("column", "value").agg(F.count("*").alias("n")))
+    if not counts:
+        return {}
+    placed = running_totals(reduce(DataFrame.union, counts), "column", ["value"], ["n"])
     sizes = placed.groupBy("column").agg(F.sum("n").alias("size"))
 
     def at(rank: str) -> Column:
@@ -254,7 +261,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
 
     middle = placed.join(F.broadcast(sizes), "column").groupBy("column").agg(at("(size - 1) div 2").alias("low"), at("size div 2").alias("high"))
     found = {row["column"]: row.low if row.low == row.high else (row.low + row.high) / 2 for row in middle.collect()}
-    return {c: found.get(i) for i, c in enumerate(columns)}
+    return {column: found.get(i) for i, column in enumerate(columns)}
 
 
 def percentile_table(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.text import col, is_ascii_blank
-from quayside.operators.percentiles import exact_medians
+from quayside.operators.percentiles import MAX_TARGETS_PER_PASS, exact_medians, exact_percentile_values
 
 # Integer, decimal and floating types count as numeric.
 NUMERIC_TYPES = (
@@ -89,31 +89,49 @@ def _profile_row(table: str, column: str, data_type: str, nullable: str, nulls:
     )
 
 
+def numeric_medians(tables: Mapping[str, DataFrame]) -> dict[tuple[str, str], float | None]:
+    """Exact median of every numeric (table, column).
+
+    A table of few columns is searched by value ranges, which takes a few passes but no shuffle. That takes
+    more passes the more columns there are, and NaN has no place in a range. The columns of wide tables and
+    those with floating-point numbers are therefore selected together, in as many passes as a single one.
+    """
+    numeric = {name: [f for f in df.schema.fields if is_numeric(f.dataType)] for name, df in tables.items()}
+
+    def is_narrow(fields: list[T.StructField]) -> bool:
+        return len(fields) <= MAX_TARGETS_PER_PASS and not any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in fields)
+
+    narrow = [name for name, fields in numeric.items() if fields and is_narrow(fields)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        searched = list(pool.map(lambda name: exact_percentile_values(tables[name], [f.name for f in numeric[name]], [0.5]), narrow))
+    medians = {(name, c): None if v is None else float(v) for name, found in zip(narrow, searched, strict=True) for (c, _), v in found.items()}
+    return medians | exact_medians(tables, [(name, f.name) for name, fields in numeric.items() if name not in narrow for f in fields])
+
+
 def numeric_stats(
-    table_name: str, df: DataFrame, exact_median: bool = True, batch: int = DEFAULT_BATCH
+    table_name: str, df: DataFrame, medians: Mapping[tuple[str, str], float | None] | None = None, batch: int = DEFAULT_BATCH
 ) -> DataFrame | None:
     """Distribution of every numeric column; ``None`` if the table has none.
 
     Columns: ``table_name, column_name, data_type, row_count, null_count, min_value, max_value,
     avg_value, stddev_value, median_value``. ``row_count`` is the non-null count. Mean and standard
     deviation are taken over exact values (decimals stay decimals until the end). The median is
-    exact (computed first, for all columns at once), or ``percentile_approx`` with 0.1% rank
-    accuracy when ``exact_median`` is false. The
+    given (see ``numeric_medians``), or ``percentile_approx`` with 0.1% rank
+    accuracy without ``medians``. The
     mean is the exact sum divided by the count (Spark's decimal ``avg`` would round it to the
     input scale plus four).
     """
     numeric = [f for f in df.schema.fields if is_numeric(f.dataType)]
     if not numeric:
         return None
-    medians = exact_medians(df, [f.name for f in numeric]) if exact_median else {}
     frames = []
     for fields in _batches(numeric, batch):
         aggs: list[Column] = []
         rows: list[Column] = []
         for i, f in enumerate(fields):
             c = col(f.name)
-            if exact_median:
-                median = F.lit(medians[f.name]).cast("double")
+            if medians is not None:
+                median = F.lit(medians[table_name, f.name]).cast("double")
             else:
                 median = F.percentile_approx(c, F.lit(0.5), F.lit(1000))
             aggs += [
@@ -123,7 +141,7 @@ def numeric_stats(
                 F.max(c).cast("double").alias(f"hi{i}"),
                 F.try_divide(_exact_sum(c, f.dataType).cast("double"), F.count(c).cast("double")).alias(f"av{i}"),
                 F.stddev_samp(c).cast("double").alias(f"sd{i}"),
-                F.max(median).cast("double").alias(f"md{i}") if exact_median else median.cast("double").alias(f"md{i}"),
+                F.max(median).cast("double").alias(f"md{i}") if medians is not None else median.cast("double").alias(f"md{i}"),
             ]
             rows.append(
                 F.struct(

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from quayside.operators.profiling import null_blank_counts, numeric_stats
+from quayside.operators.profiling import null_blank_counts, numeric_medians, numeric_stats
 from quayside.plans import audit, features, publishing
 from quayside.sources import sinks
 from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_tables
@@ -58,7 +58,7 @@ def test_wide_table_profiles_in_batches(spark):
     df = spark.range(20).select(*cols, F.when(F.col("id") % 2 == 0, F.lit(" ")).alias("s"))
     nb = null_blank_counts("wide", df).collect()
     assert len(nb) == 151 and {r.column_name: r.blank_count for r in nb}["s"] == 10
-    stats = numeric_stats("wide", df).collect()
+    stats = numeric_stats("wide", df, numeric_medians({"wide": df})).collect()
     assert len(stats) == 150 and all(r.row_count == 20 for r in stats)
     assert {r.column_name: r.median_value for r in stats}["c3"] == 3.0
 

@@ -52,7 +52,7 @@ def test_medians_of_all_columns_at_once(spark):
     inf, nan = float("inf"), float("nan")
     rows = [(i, i % 3, [1.5, nan, nan, nan][i % 4], [inf, None][i % 2], None, 2**62 + i) for i in range(8)]
     df = spark.createDataFrame(rows, "a int, b int, c double, `d.e` double, f int, g long").repartition(5)
-    found = exact_medians(df, df.columns)
+    found = {column: median for (_, column), median in exact_medians({"t": df}, [("t", c) for c in df.columns]).items()}
     assert math.isnan(found.pop("c"))
     assert found == {"a": 3.5, "b": 1.0, "d.e": inf, "f": None, "g": float(2**62 + 3)}
 
@@ -61,7 +61,8 @@ def test_as_many_jobs_for_many_columns_as_for_few(spark):
     def jobs(columns):
         group = f"medians of {columns}"
         spark.sparkContext.setJobGroup(group, group)
-        exact_medians(spark.range(50).select(*(F.col("id").alias(f"c{i}") for i in range(columns))), [f"c{i}" for i in range(columns)])
+        names = [f"c{i}" for i in range(columns)]
+        exact_medians({"t": spark.range(50).select(*(F.col("id").alias(name) for name in names))}, [("t", name) for name in names])
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     try:
