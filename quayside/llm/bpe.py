@@ -3,11 +3,12 @@
 The merges are compiled one after the other into a deterministic automaton whose arcs are
 tokens. It accepts exactly the token sequences that merging by rank would give. A merge (a, b)
 adds one gadget: the new token ab may follow whatever a may follow, it leads where b leads, and
-from then on b no longer follows a. Arcs that a gadget inherits are stored as references to the
-tokens they come from and are written into the transition table when first asked for.
+from then on b no longer follows a. A gadget stores its own arc and references to the tokens it
+inherits from; an inherited arc is written into the transition table when a text first needs it,
+because a vocabulary of 49,000 tokens has about 600 million of them.
 
-A word then has one accepted path, found from left to right in time proportional to its length.
-Decoding emits the labels of the arcs.
+A word then has one accepted path, which is searched from left to right, the longest arc first,
+in time proportional to the word's length. Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ class TokenAutomaton:
         self._spellings = ahocorasick.Automaton()
         for token in vocabulary:
             self._spellings.add_word(token, None)
+        self._reach = max(map(len, vocabulary), default=0)
         self._cut: dict[tuple[str, str], int] = {}
         self._gadget: dict[str, tuple[int, str, str]] = {}
         self._table: dict[tuple[str, str], bool] = {}
@@ -83,10 +85,11 @@ class TokenAutomaton:
     def path(self, word: str, suffix: str) -> list[str]:
         """The accepted tokens that spell ``word``, whose last letter carries ``suffix``.
 
-        Follows the longest arc first and steps back from positions that lead nowhere, each of
-        which is left at most once.
+        Follows the longest arc first and steps back from positions that lead nowhere. The letters up
+        to a position have one accepted path, so a position left once is never tried again, and no
+        arc is longer than the longest token: the time grows in proportion to the word.
         """
-        ids, table, longest = self.ids, self._table, self._spellings.longest_prefix
+        ids, table, longest, reach = self.ids, self._table, self._spellings.longest_prefix, self._reach
         size = len(word)
         tokens: list[str] = []
         starts: list[int] = []
@@ -94,9 +97,9 @@ class TokenAutomaton:
         start, before, end = 0, None, size
         while start < size:
             if end == size:
-                token = word[start:] + suffix
+                token = word[start : start + reach] + suffix if size - start <= reach else None
                 if token not in ids or not (before is None or self.follows(token, before)):
-                    end = min(size - 1, start + longest(word[start:]))
+                    end = min(size - 1, start + longest(word[start : start + reach]))
             while start < end < size:
                 token = word[start:end]
                 if token in ids:

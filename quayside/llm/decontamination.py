@@ -1,9 +1,9 @@
 """Find benchmark items inside long documents, also if a few of their words were changed.
 
-MinHash containment search: every item keeps the smallest hashes of its word shingles. Items are
-divided into classes by size, and a class keeps so many hashes that an item contained to the wanted
-share must have one of them in the document. Documents are looked up in this small index; each hit is
-then checked by counting the item's shingles that the document really holds.
+MinHash containment search: every item keeps a sketch of its word shingles, the smallest hashes among
+the rarest ones. Items are partitioned by size, and a size keeps so many hashes that an item contained
+to the wanted share must have one of them in the document. Documents are looked up in this small index;
+each hit is then checked by counting the item's shingles that the document really holds.
 """
 
 from __future__ import annotations
@@ -44,15 +44,25 @@ def _joined(words: Column) -> Column:
 
 
 def item_sketches(benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """``item_id`` and ``hash``: the smallest shingle hashes of each item, as many as its class needs.
+    """``item_id`` and ``hash``: the sketch of each item, as many shingle hashes as its size needs.
 
-    Class c holds items of 2^(c-1) + 1 to 2^c shingles. Of n shingles at most (1 - containment) n may be
-    missing from a document, so among one more than that, at least one is present.
+    Of n shingles at most (1 - containment) n may be missing from a document, so among one more than
+    that, at least one is present. This holds for any choice of them: shingles of the fewest items come
+    first, then the smallest hashes. A phrase that many items open with is therefore looked up only for
+    items that would be found by this phrase alone.
     """
-    hashes = benchmark.select("item_id", F.sort_array(F.array_distinct(_shingles(whole_text(), F.xxhash64))).alias("hashes"))
-    size_class = F.ceil(F.log2(F.size("hashes")))
-    kept = F.floor(F.pow(F.lit(2.0), size_class) * (1 - containment) + 1e-9).cast("int") + 1
-    return hashes.where("hashes IS NOT NULL").select("item_id", F.explode(F.slice("hashes", F.lit(1), kept)).alias("hash"))
+    texts = benchmark.select("item_id", whole_text().alias("text"))
+    hashes = F.array_distinct(_shingles(F.col("text"), F.xxhash64))
+    shingled = materialize(
+        texts.select("item_id", text_key().alias("text_key"), F.explode(hashes).alias("hash")).distinct(), "benchmark-shingles"
+    )
+    shared = materialize(shingled.groupBy("hash").agg(F.count("*").alias("items")).where("items > 1"), "shared-shingles")
+    ranked = shingled.join(broadcast_if_small(shared), "hash", "left").select(
+        "item_id", "text_key", F.struct(F.coalesce("items", F.lit(1)).alias("items"), "hash").alias("shingle")
+    )
+    items = ranked.groupBy("item_id", "text_key").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
+    kept = F.floor(F.size("shingles") * (1 - containment) + 1e-9).cast("int") + 1
+    return items.select("item_id", F.explode(F.slice("shingles", F.lit(1), kept)["hash"]).alias("hash"))
 
 
 def _held_items(documents: DataFrame, benchmark: DataFrame, containment: float) -> DataFrame:
