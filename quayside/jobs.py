@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import trim_spaces
 
-from quayside.plans import audit, backlog, cleaning, drift, features, insights, leads, modeling, publishing, track_record, upserts
+from quayside.plans import audit, backlog, cleaning, drift, features, insights, lanes, leads, modeling, publishing
+from quayside.plans import references, repairs, snapshots, track_record, upserts
 from quayside.session import work_path
 from quayside.streaming import cleaning as stream_cleaning
 from quayside.streaming import counters as stream_counters
@@ -461,3 +462,19 @@ def daily_delivery_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def marketing_leads_quality(spark: SparkSession, folder: str) -> DataFrame:
     return leads.marketing_leads_quality(read_table(spark, folder, "marketing_leads"))
+
+
+def lane_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return lanes.lane_lead_times(_clean(spark, folder, ("shop_orders", "order_items", "customers", "sellers")))
+
+
+def open_order_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.open_order_snapshots(_clean(spark, folder))
+
+
+def source_repair_list(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.source_repair_list(read_tables(spark, folder, cleaning.RULES))
+
+
+def reference_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    return references.reference_discovery(read_tables(spark, folder, RAW_TABLES))

@@ -129,10 +129,10 @@ def missing_key_rows(df: DataFrame, table: str) -> DataFrame:
     return df.where(~F.coalesce(RULES[table].has_key(), F.lit(False)))
 
 
-# Normalizations applied to the kept raw row.
+# Normalizations applied to the kept raw row. Columns named as ``further`` are kept unchanged.
 
 
-def normalize_orders(kept: DataFrame) -> DataFrame:
+def normalize_orders(kept: DataFrame, *further: str) -> DataFrame:
     return kept.select(
         trim_spaces("order_id").alias("order_id"),
         trim_spaces("customer_id").alias("customer_id"),
@@ -142,10 +142,11 @@ def normalize_orders(kept: DataFrame) -> DataFrame:
         "order_delivered_carrier_date",
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
+        *further,
     )
 
 
-def normalize_order_items(kept: DataFrame) -> DataFrame:
+def normalize_order_items(kept: DataFrame, *further: str) -> DataFrame:
     return kept.select(
         trim_spaces("order_id").alias("order_id"),
         "order_item_id",
@@ -154,35 +155,39 @@ def normalize_order_items(kept: DataFrame) -> DataFrame:
         "shipping_limit_date",
         floor_at_zero(F.col("price"), "decimal(12,2)").alias("price"),
         floor_at_zero(F.col("freight_value"), "decimal(12,2)").alias("freight_value"),
+        *further,
     )
 
 
-def normalize_customers(kept: DataFrame) -> DataFrame:
+def normalize_customers(kept: DataFrame, *further: str) -> DataFrame:
     return kept.select(
         trim_spaces("customer_id").alias("customer_id"),
         normalize_text("customer_unique_id").alias("customer_unique_id"),
         "customer_zip_code_prefix",
         normalize_text("customer_city", "lower").alias("customer_city"),
         normalize_text("customer_state", "upper").alias("customer_state"),
+        *further,
     )
 
 
-def normalize_sellers(kept: DataFrame) -> DataFrame:
+def normalize_sellers(kept: DataFrame, *further: str) -> DataFrame:
     return kept.select(
         trim_spaces("seller_id").alias("seller_id"),
         "seller_zip_code_prefix",
         normalize_text("seller_city", "lower").alias("seller_city"),
         normalize_text("seller_state", "upper").alias("seller_state"),
+        *further,
     )
 
 
-def normalize_order_payments(kept: DataFrame) -> DataFrame:
+def normalize_order_payments(kept: DataFrame, *further: str) -> DataFrame:
     return kept.select(
         trim_spaces("order_id").alias("order_id"),
         "payment_sequential",
         normalize_text("payment_type", "lower").alias("payment_type"),
         floor_at_zero(F.col("payment_installments"), "int").alias("payment_installments"),
         floor_at_zero(F.col("payment_value"), "decimal(12,2)").alias("payment_value"),
+        *further,
     )
 
 
@@ -263,16 +268,22 @@ def clean_products(products: DataFrame, translation: DataFrame, validate: bool =
     return normalize_products(kept_raw_rows(products, "products"), translation)
 
 
-def normalize_products(kept_rows: DataFrame, translation: DataFrame) -> DataFrame:
-    """Trim the id and translate the normalized category of kept product rows."""
-    kept = kept_rows.select(
+def normalize_product_text(kept: DataFrame, *further: str) -> DataFrame:
+    """Kept product rows with a trimmed id and the category as the shop wrote it, normalized."""
+    return kept.select(
         trim_spaces("product_id").alias("product_id"),
-        normalize_text("product_category_name", "lower").alias("category_key"),
+        normalize_text("product_category_name", "lower").alias("product_category_name"),
         "product_weight_g",
         "product_length_cm",
         "product_height_cm",
         "product_width_cm",
+        *further,
     )
+
+
+def normalize_products(kept_rows: DataFrame, translation: DataFrame) -> DataFrame:
+    """Trim the id and translate the normalized category of kept product rows."""
+    kept = normalize_product_text(kept_rows).withColumnRenamed("product_category_name", "category_key")
     lookup = normalized_translation(translation).where(F.col("category_english").isNotNull())
     joined = kept.join(lookup, "category_key", "left")
     return joined.select(
