@@ -2,8 +2,9 @@
 
 The trees are fitted on a bounded sample and split it at the median of random projections. Every
 vector is then sent down every tree to its leaf. A query searches all trees through one priority
-queue that always opens the branch whose boundary lies nearest, until the opened leaves hold
-enough vectors. All vectors of these leaves are ranked by their exact distance.
+queue that always opens the branch whose boundary lies nearest, until near vectors are unlikely behind
+the next one or the opened leaves hold enough vectors. All vectors of these leaves are ranked by their
+exact distance.
 """
 
 from __future__ import annotations
@@ -30,6 +31,14 @@ SEARCH_ROWS = 30_000
 Vectors without any clusters are the hardest to find. In 64 dimensions this finds about 96% of their ten
 nearest with a full sample, and more on smaller tables and on tables larger than the sample.
 """
+SPREADS = 1.0
+"""How far behind a boundary neighbours are looked for.
+
+Along a random direction, a neighbour at distance r in d dimensions lies about r / sqrt(d) away from the
+query. Branches beyond so many times that distance are left closed. A neighbour missed in one tree by this
+is mostly found in another.
+"""
+QUERIES_PER_TASK = 100
 _CELLS = 1 << 22
 """Most numbers in the array of differences that a leaf's distances are computed from, if one query allows."""
 
@@ -41,7 +50,8 @@ class Tree:
     normals: np.ndarray
     cuts: np.ndarray
     children: np.ndarray
-    leaf_rows: np.ndarray
+    members: list[np.ndarray]
+    """Sampled vectors of each leaf, by their rows in the sample."""
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf number of each vector."""
@@ -57,10 +67,16 @@ class Tree:
         return found
 
 
+@dataclass
+class Forest:
+    sample: np.ndarray
+    trees: list[Tree]
+
+
 def grow_tree(sample: np.ndarray, leaf_rows: int, seed: int) -> Tree:
     """Split ``sample`` at medians of random projections until leaves hold at most ``leaf_rows``."""
     draw = np.random.default_rng(seed)
-    normals, cuts, children, sizes = [], [], [], []
+    normals, cuts, children, members = [], [], [], []
     waiting = [(np.arange(len(sample)), -1, 0)]
     while waiting:
         rows, parent, side = waiting.pop()
@@ -78,30 +94,45 @@ def grow_tree(sample: np.ndarray, leaf_rows: int, seed: int) -> Tree:
                 children.append([0, 0])
                 waiting += [(rows[~right], node, 0), (rows[right], node, 1)]
         if node is None:
-            sizes.append(len(rows))
-            node = -len(sizes)
+            members.append(rows.astype(np.int32))
+            node = -len(members)
         if parent >= 0:
             children[parent][side] = node
     width = sample.shape[1]
-    return Tree(np.array(normals).reshape(-1, width), np.array(cuts), np.array(children, np.int32).reshape(-1, 2), np.array(sizes))
+    return Tree(np.array(normals).reshape(-1, width), np.array(cuts), np.array(children, np.int32).reshape(-1, 2), members)
+
 
+def search_forest(forest: Forest, query: np.ndarray, k: int, enough: int = SEARCH_ROWS) -> list[tuple[int, int]]:
+    """(tree, leaf) pairs to look at for the ``k`` nearest, nearest boundary first.
 
-def search_forest(forest: list[Tree], query: np.ndarray, enough: int) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs to look at, nearest boundary first, until they hold ``enough`` sampled rows."""
-    margins = [tree.normals @ query - tree.cuts for tree in forest]
-    queue = [(0.0, number, 0 if len(tree.cuts) else -1) for number, tree in enumerate(forest)]
+    Ends when they hold ``enough`` sampled rows or the next boundary is too far away. How far is too far
+    follows from the ``k`` nearest sampled vectors seen so far; in the whole table they can only be nearer.
+    """
+    trees, sample = forest.trees, forest.sample
+    reach = min(1.0, SPREADS / np.sqrt(max(1, len(query))))
+    margins = [tree.normals @ query - tree.cuts for tree in trees]
+    queue = [(0.0, number, 0 if len(tree.cuts) else -1) for number, tree in enumerate(trees)]
     heapq.heapify(queue)
+    seen, best = np.zeros(len(sample), bool), np.full(k, np.inf)
     opened, rows = [], 0
     while queue and rows < enough:
         crossed, number, node = heapq.heappop(queue)
+        if crossed > reach * best[-1]:
+            break
         while node >= 0:
             margin = margins[number][node]
             near = int(margin >= 0)
-            children = forest[number].children[node]
+            children = trees[number].children[node]
             heapq.heappush(queue, (max(crossed, abs(margin)), number, int(children[1 - near])))
             node = int(children[near])
         opened.append((number, -node - 1))
-        rows += int(forest[number].leaf_rows[-node - 1])
+        members = trees[number].members[-node - 1]
+        rows += len(members)
+        new = members[~seen[members]]
+        seen[new] = True
+        distance = np.sqrt(((sample[new] - query) ** 2).sum(axis=1))
+        if len(distance) and distance.min() < best[-1]:
+            best = np.sort(np.concatenate([best, distance]))[:k]
     return opened
 
 
@@ -118,15 +149,15 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (width["width"] if width else 0))
 
 
-def fit_forest(vectors: DataFrame, trees: int = TREES, sample_rows: int = SAMPLE_ROWS) -> list[Tree]:
+def fit_forest(vectors: DataFrame, trees: int = TREES, sample_rows: int = SAMPLE_ROWS) -> Forest:
     """Grow the trees on about ``sample_rows`` of the distinct ``vectors``, chosen by a hash."""
     share = min(1.0, sample_rows / max(1, vectors.count()))
     chosen = vectors.where(F.pmod(F.xxhash64("first_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = chosen.select("first_id", "vector").toPandas().sort_values("first_id")["vector"]
     if rows.empty:
-        return []
+        return Forest(np.empty((0, 1)), [])
     sample = np.stack(rows.to_list())
-    return [grow_tree(sample, LEAF_ROWS, seed) for seed in range(trees)]
+    return Forest(sample, [grow_tree(sample, LEAF_ROWS, seed) for seed in range(trees)])
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -150,12 +181,12 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             vectors = np.stack(batch["vector"].to_list()) if len(batch) else np.empty((0, 1))
-            for number, tree in enumerate(forest.value):
+            for number, tree in enumerate(forest.value.trees):
                 yield batch.assign(tree=number, leaf=tree.leaves(vectors))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            opened = [search_forest(forest.value, vector, SEARCH_ROWS) for vector in batch["vector"]]
+            opened = [search_forest(forest.value, vector, k + 1) for vector in batch["vector"]]
             found = batch.assign(opened=opened).explode("opened")
             pairs = np.array(found.pop("opened").to_list(), np.int32).reshape(-1, 2)
             yield found.assign(tree=pairs[:, 0], leaf=pairs[:, 1])
@@ -179,7 +210,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
         return pd.concat(found) if found else pd.DataFrame({"query": [], "first_id": [], "score": []})
 
     placed = groups.select("first_id", "vector").mapInPandas(place, "first_id long, vector array<double>, tree int, leaf int")
-    distinct = asked.select(F.col("first_id").alias("query"), "vector").dropDuplicates(["query"])
+    # Queries are few and small, but each takes a search: without a fixed number, one task would get them all.
+    tasks = 1 + asked.count() // QUERIES_PER_TASK
+    distinct = asked.select(F.col("first_id").alias("query"), "vector").dropDuplicates(["query"]).repartition(tasks)
     probes = distinct.mapInPandas(search, "query long, vector array<double>, tree int, leaf int")
     near = (
         probes.groupBy("tree", "leaf")

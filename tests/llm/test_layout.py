@@ -53,6 +53,20 @@ def test_neighbours_found_where_few_leaves_are_opened(spark, tmp_path):
     assert len(found) == 1000 and hits >= 0.9 * len(found)
 
 
+def test_search_of_clustered_vectors_ends_early():
+    # Made-up vectors in clusters of about fifty.
+    draw = np.random.default_rng(12)
+    centres = draw.standard_normal((400, 64))
+    matrix = centres[draw.integers(0, len(centres), 20_000)] + 0.15 * draw.standard_normal((20_000, 64))
+    forest = nearest.Forest(matrix, [nearest.grow_tree(matrix, nearest.LEAF_ROWS, seed) for seed in range(nearest.TREES)])
+    opened, hits = 0, 0
+    for query in range(0, 2000, 50):
+        rows = np.concatenate([forest.trees[tree].members[leaf] for tree, leaf in nearest.search_forest(forest, matrix[query], 11)])
+        opened += len(rows)
+        hits += len(set(np.argsort(((matrix - matrix[query]) ** 2).sum(axis=1))[1:11]) & set(rows))
+    assert hits >= 0.95 * 400 and opened < 40 * nearest.SEARCH_ROWS / 4
+
+
 def test_neighbours_found_and_ties_by_id(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
     found = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0")).toPandas()
