@@ -469,7 +469,8 @@ def lane_lead_times(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_order_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshots.open_order_snapshots(_clean(spark, folder))
+    # Only the products' ids matter here, so repeated translations do no harm.
+    return snapshots.open_order_snapshots(features.CleanTables(_raw(spark, folder), validate=False))
 
 
 def source_repair_list(spark: SparkSession, folder: str) -> DataFrame:
