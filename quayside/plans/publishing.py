@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.timeline import running_totals
@@ -47,6 +47,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered by file name and place, not by their content, so an export in a wrong order shows
     as such. A line ending inside a quoted field doesn't end a line: a piece of text starts a line only if
     all pieces before it hold an even number of quotes. The first line is the header and has no number.
+    Where every piece holds an even number, each is a line, and no text has to be shuffled to join pieces.
     """
     text = spark.read.option("lineSep", sinks.CRLF).text(path)
     pieces = text.select(
@@ -57,16 +58,31 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         "value",
         F.regexp_count("value", F.lit('"')).cast("long").alias("quotes"),
     )
+    whole = pieces.where("quotes % 2 = 1").isEmpty()
+    lines = (_number_in_place(pieces) if whole else _join_pieces(pieces)).where("line_number > 0")
+    quoted_id = F.replace(F.regexp_extract("csv_line", '^"((?:[^"]|"")*)"', 1), F.lit('""'), F.lit('"'))
+    order_id = F.when(F.startswith("csv_line", F.lit('"')), quoted_id).otherwise(F.substring_index("csv_line", ",", 1))
+    return lines.select("line_number", order_id.alias("order_id"), "csv_line")
+
+
+def _number_in_place(pieces: DataFrame) -> DataFrame:
+    """Each piece as a line with its number, from 0, where it was read: only the sizes of file blocks are gathered."""
+    sizes = pieces.groupBy("file", "block").agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("file", "block", (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    placed = pieces.join(F.broadcast(shifts), ["file", "block"])
+    return placed.select((F.col("place") + F.col("shift")).alias("line_number"), F.col("value").alias("csv_line"))
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Numbered lines, from 0, each joined from the pieces that its quoted line endings cut it into."""
     order = ["file", "block", "place"]
     quoted = running_totals(pieces, "export", order, ["quotes"])
     starts = (F.col("quotes_before") % 2 == 0).cast("long").alias("starts")
     numbered = running_totals(quoted.select("export", *order, "value", starts), "export", order, ["starts"])
     number = (F.col("starts_before") + F.col("starts") - 1).alias("line_number")
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, "value"))), lambda piece: piece["value"]), sinks.CRLF)
-    lines = numbered.groupBy(number).agg(joined.alias("csv_line")).where("line_number > 0")
-    quoted_id = F.replace(F.regexp_extract("csv_line", '^"((?:[^"]|"")*)"', 1), F.lit('""'), F.lit('"'))
-    order_id = F.when(F.startswith("csv_line", F.lit('"')), quoted_id).otherwise(F.substring_index("csv_line", ",", 1))
-    return lines.select("line_number", order_id.alias("order_id"), "csv_line")
+    return numbered.groupBy(number).agg(joined.alias("csv_line"))
 
 
 def publish_clean_tables(raw: Mapping[str, DataFrame], root: str) -> DataFrame:

@@ -119,6 +119,17 @@ def test_swapped_lines_of_an_export_show(spark):
     assert lines == [(1, "b", "b,1"), (2, "a", "a,2"), (3, 'c\r\n"d"', '"c\r\n""d""",3'), (4, "e", "e,4")]
 
 
+def test_lines_without_quoted_endings_are_numbered_in_place(spark, monkeypatch):
+    # A made-up export over three files, one of them empty. No text needs a running total of quotes.
+    monkeypatch.setattr(publishing, "running_totals", None)
+    folder = tempfile.mkdtemp(prefix="quayside-lines-")
+    for part, text in enumerate([b'order_id,v\r\nb,1\r\n"a,""",2\r\n', b"", b"c,3\r\nd,4\r\n"]):
+        with open(f"{folder}/part-{part}.csv", "wb") as file:
+            file.write(text)
+    lines = [tuple(r) for r in publishing.read_export_lines(spark, folder).orderBy("line_number").collect()]
+    assert lines == [(1, "b", "b,1"), (2, 'a,"', '"a,""",2'), (3, "c", "c,3"), (4, "d", "d,4")]
+
+
 def test_failed_build_leaves_the_named_tables(spark, sf0001, monkeypatch):
     raw = read_tables(spark, sf0001, publishing.FEATURE_INPUTS)
     root = tempfile.mkdtemp(prefix="quayside-clean-")
