@@ -103,9 +103,15 @@ def condense(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -
 def latest_rows(spark: SparkSession, root: str, keys: Sequence[str], schema: str) -> DataFrame:
     """The latest logged row of every key; ``schema`` is that of the logged rows.
 
-    Condenses the log first if more than MOST_TAIL_BATCHES batches have come since the last snapshot.
+    Condenses the log first if more than MOST_TAIL_BATCHES batches have come since the last snapshot. A log of
+    a single batch, written once, holds every key once and is read as it is.
     """
-    if _tail(spark, root, schema)[1].select(BATCH).distinct().count() > MOST_TAIL_BATCHES:
+    snapshot, tail = _tail(spark, root, f"{schema}, {ATTEMPT} string")
+    writes = tail.groupBy(BATCH).agg(F.count_distinct(ATTEMPT).alias("attempts"))
+    batches, attempts = writes.agg(F.count("*"), F.sum("attempts")).first()
+    if snapshot is None and attempts == 1:
+        return tail.drop(BATCH, ATTEMPT)
+    if batches > MOST_TAIL_BATCHES:
         condense(spark, root, keys, schema)
     return _merged(spark, root, keys, schema).drop(BATCH)
 

@@ -152,3 +152,13 @@ def test_readers_merge_a_snapshot_and_the_batches_after_it(spark, monkeypatch):
 
     monkeypatch.setattr(changelog, "MOST_TAIL_BATCHES", 0)
     assert latest() == {"a": 2, "b": 7, None: 5} and changelog._tail(spark, root, schema)[1].isEmpty()
+
+
+def test_log_of_one_batch_is_read_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="quayside-log-")
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    tagged = rows.withColumn(changelog.BATCH, F.lit(0).cast("long")).withColumn(changelog.ATTEMPT, F.lit("first"))
+    tagged.write.partitionBy(changelog.BATCH).parquet(f"{root}/changes")
+    latest = changelog.latest_rows(spark, root, ["k"], "k string, v int")
+    assert bag(latest.collect()) == bag(rows.collect())
+    assert "Aggregate" not in latest._jdf.queryExecution().toString()
