@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import frequent_keys
 from quayside.session import materialize
 
 DEFAULT_ROWS_PER_SPLIT = 1_000_000
@@ -84,8 +85,8 @@ def sequence_history(
     """
     df = materialize(df, "sequence_input")
     limit = max(rows_per_split, df.count() // MOST_SPLIT_KEYS)
-    counts = df.groupBy(F.col(key).alias("__busy")).agg(F.count("*").alias("__rows"))
-    busy = materialize(counts.where(F.col("__rows") > limit), "busy_keys")
+    counts = frequent_keys(df, key, limit).select(F.col(key).alias("__busy"), F.col("__n").alias("__rows"))
+    busy = materialize(counts, "busy_keys")
     busy_rows = busy.agg(F.sum("__rows")).first()[0]
 
     def outputs(number: Column, previous: Column, total: Column | None) -> list[Column]:

@@ -16,6 +16,9 @@ from quayside.functions.text import col, normalize_text, trim_spaces
 from quayside.operators.dedup import keep_best, present_first
 
 
+_KEY = "__key"
+
+
 class CleaningRule:
     """How one raw table is cleaned: which rows have a usable key and which copy wins.
 
@@ -111,8 +114,26 @@ def best_rows(df: DataFrame, table: str) -> DataFrame:
 
 def kept_raw_rows(df: DataFrame, table: str) -> DataFrame:
     """The raw rows that cleaning keeps for ``table``, untouched (one per trimmed key)."""
+    return _keyed_rows(df, table).drop(_KEY)
+
+
+def _keyed_rows(df: DataFrame, table: str) -> DataFrame:
+    """The raw rows that cleaning keeps, with their trimmed text key."""
     rule = RULES[table]
-    return keep_best(df.where(rule.has_key()), rule.key_columns(), rule.preference())
+    text_key, *grouped = rule.key_columns()
+    keyed = df.where(rule.has_key()).withColumn(_KEY, text_key)
+    return keep_best(keyed, [F.col(_KEY), *grouped], rule.preference())
+
+
+def _clean(df: DataFrame, table: str) -> DataFrame:
+    """The kept rows, normalized.
+
+    The key is the very column that the rows were grouped by. Spark then knows that they lie together by
+    key, and joins them on it without another shuffle.
+    """
+    key = RULES[table].text_key
+    rows = NORMALIZERS[table](_keyed_rows(df, table), _KEY)
+    return rows.select(*(F.col(_KEY).alias(key) if name == key else name for name in rows.columns if name != _KEY))
 
 
 def dropped_duplicates(df: DataFrame, table: str) -> DataFrame:
@@ -203,27 +224,27 @@ NORMALIZERS = {
 
 def clean_orders(orders: DataFrame) -> DataFrame:
     """One row per trimmed order id, keeping the earliest purchase (NULL last)."""
-    return normalize_orders(kept_raw_rows(orders, "shop_orders"))
+    return _clean(orders, "shop_orders")
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:
     """One row per (trimmed order id, item number) with non-negative money."""
-    return normalize_order_items(kept_raw_rows(items, "order_items"))
+    return _clean(items, "order_items")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """One row per trimmed customer id, preferring a record with a stable person id."""
-    return normalize_customers(kept_raw_rows(customers, "customers"))
+    return _clean(customers, "customers")
 
 
 def clean_sellers(sellers: DataFrame) -> DataFrame:
     """One row per trimmed seller id, keeping the smallest raw id."""
-    return normalize_sellers(kept_raw_rows(sellers, "sellers"))
+    return _clean(sellers, "sellers")
 
 
 def clean_order_payments(payments: DataFrame) -> DataFrame:
     """One row per (trimmed order id, sequence number); NULL sequence numbers form one group."""
-    return normalize_order_payments(kept_raw_rows(payments, "order_payments"))
+    return _clean(payments, "order_payments")
 
 
 def normalized_translation(translation: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from quayside import jobs
-from quayside.plans import audit, features
+from quayside.plans import audit, cleaning, features
 from quayside.sources.tables import FEATURE_INPUTS, RAW_TABLES, read_tables
 
 BUILDS = {
@@ -37,3 +37,9 @@ def test_plan_has_no_python_and_no_global_window(spark, sf0001, name):
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line):
             assert ", [], [" not in line, line
+
+
+def test_cleaned_rows_are_grouped_by_key_without_another_shuffle(spark, sf0001):
+    customers = read_tables(spark, sf0001, ["customers"])["customers"]
+    plan = _plan(cleaning.clean_customers(customers).groupBy("customer_id").count())
+    assert plan.count("Exchange hashpartitioning") == 1
