@@ -43,6 +43,7 @@ KEPT_CATEGORIES = (
     "telephony",
 )
 CAP_PERCENTILE = 0.99
+MOST_SENT_SELLERS = 1_000_000
 HISTORY_LENGTH = 3
 HOLDOUT_CUTOFF = "2018-01-01 00:00:00"
 TRAIN_CUTOFF = "2018-04-01 00:00:00"
@@ -167,13 +168,16 @@ def known_items(
 ) -> DataFrame:
     """Items with category, weight and seller state; items of unknown product or seller drop.
 
-    A seller or product holding more than ``hot_rows`` items is salted so its items spread over
-    many join tasks (see :mod:`quayside.operators.joins`).
+    Up to MOST_SENT_SELLERS sellers are sent to the items. Of more, and of products, one holding more than
+    ``hot_rows`` items is salted so its items spread over many join tasks (see :mod:`quayside.operators.joins`).
     """
     prod = products.select("product_id", "product_category_name", "product_weight_g")
-    sell = sellers.select("seller_id", "seller_state")
-    with_product = salted_join(items, prod, "product_id", "inner", hot_rows)
-    return salted_join(with_product, sell, "seller_id", "inner", hot_rows, counted=items)
+    sell = materialize(sellers.select("seller_id", "seller_state"), "seller_states")
+    if sell.count() <= MOST_SENT_SELLERS:
+        with_seller = items.join(F.broadcast(sell), "seller_id")
+    else:
+        with_seller = salted_join(items, sell, "seller_id", "inner", hot_rows)
+    return salted_join(with_seller, prod, "product_id", "inner", hot_rows, counted=items)
 
 
 def item_dimensions(
@@ -285,7 +289,8 @@ def order_context(
 ) -> DataFrame:
     """Labelled orders joined to customer, item and payment features (one row per order).
 
-    ``orders`` are the cleaned orders to describe instead; their columns ``further`` are kept.
+    ``orders`` are the cleaned orders to describe instead; their columns ``further`` are kept. What is grouped
+    by order is joined first, because it already lies together by order.
     """
     items = clean.stored_items
     caps = price_caps(items) if caps is None else caps
@@ -299,9 +304,9 @@ def order_context(
     )
     base = cohort_orders(clean.orders) if orders is None else orders
     return (
-        base.join(cust, "customer_id", "inner")
-        .join(items, "order_id", "inner")
+        base.join(items, "order_id", "inner")
         .join(pays, "order_id", "left")
+        .join(cust, "customer_id", "inner")
         .select(
             "order_id",
             "customer_id",
@@ -378,11 +383,15 @@ def customer_order_history(raw: Mapping[str, DataFrame], rows_per_split: int = D
 
 
 def holdout_caps(clean: CleanTables, cutoff: str = HOLDOUT_CUTOFF, p: float = CAP_PERCENTILE) -> DataFrame:
-    """Caps fitted only on items of orders purchased before ``cutoff``."""
+    """Caps fitted only on items of orders purchased before ``cutoff``.
+
+    Their money is stored first, because fitting reads it several times.
+    """
     train_orders = clean.orders.where(
         F.col("order_purchase_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
     ).select("order_id")
-    return price_caps(clean.stored_items.join(train_orders, "order_id", "left_semi"), p)
+    items = clean.stored_items.select("order_id", "price", "freight_value").join(train_orders, "order_id", "left_semi")
+    return price_caps(materialize(items.select("price", "freight_value"), "training_money"), p)
 
 
 def holdout_capped_features(

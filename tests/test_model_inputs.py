@@ -100,6 +100,14 @@ def test_later_items_never_change_the_kept_caps(spark):
     assert uncapped.order_id == "c" and uncapped.item_value_capped == 622
 
 
+def test_caps_are_fitted_on_stored_money(built, monkeypatch):
+    clean, _, _ = built
+    fitted = []
+    monkeypatch.setattr(features, "price_caps", lambda items, p: fitted.append(items))
+    features.holdout_caps(clean, features.TRAIN_CUTOFF)
+    assert fitted[0].columns == ["price", "freight_value"] and fitted[0].inputFiles()
+
+
 def test_open_orders_are_never_labelled(built):
     clean, store, _ = built
     rows = features.open_order_features(clean, features.holdout_caps(clean, features.TRAIN_CUTOFF))
