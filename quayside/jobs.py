@@ -405,7 +405,7 @@ def _fit_training_caps(spark: SparkSession, folder: str, clean: features.CleanTa
 
 def open_order_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model's input rows for open orders, with caps fitted on and kept from the training period."""
-    clean = _clean(spark, folder)
+    clean = _clean(spark, folder).with_stored_people()
     return features.open_order_features(clean, _fit_training_caps(spark, folder, clean))
 
 

@@ -25,7 +25,7 @@ from quayside.functions.dates import calendar_day_diff, day_of_week_sunday_zero,
 from quayside.functions.labels import bucket_category, late_flag
 from quayside.functions.numeric import cap_at
 from quayside.operators.history import DEFAULT_ROWS_PER_SPLIT, sequence_history
-from quayside.operators.joins import DEFAULT_HOT_ROWS, salted_join
+from quayside.operators.joins import DEFAULT_HOT_ROWS, rows_of_few, salted_join
 from quayside.operators.percentiles import percentile_row
 from quayside.operators.timeline import latest_before
 from quayside.plans import cleaning
@@ -94,6 +94,23 @@ class CleanTables:
         out.__dict__.update(cleaned)
         return out
 
+    def with_stored_people(self) -> "CleanTables":
+        """The same tables with orders and customers cleaned and stored once, for jobs that look up orders by person."""
+        return CleanTables.from_cleaned({
+            "orders": materialize(self.orders, "clean_orders"), "items": self.items, "stored_items": self.stored_items,
+            "customers": materialize(self.customers, "clean_customers"), "products": self.products, "sellers": self.sellers,
+            "payments": self.payments,
+        })
+
+    def of_orders(self, orders: DataFrame) -> "CleanTables":
+        """The same tables with the items, payments and customers of ``orders``, which are few and stored, only."""
+        items = materialize(rows_of_few(self.stored_items, orders, "order_id"), "items_of_orders")
+        return CleanTables.from_cleaned({
+            "orders": orders, "items": items, "stored_items": items, "products": self.products, "sellers": self.sellers,
+            "customers": rows_of_few(self.customers, orders, "customer_id"),
+            "payments": rows_of_few(self.payments, orders, "order_id"),
+        })
+
     def stored(self) -> "CleanTables":
         """The same tables, each cleaned and stored once, for jobs that read them several times."""
         tables = {name: materialize(getattr(self, name), f"clean_{name}") for name in ("orders", "items", "customers", "products", "sellers", "payments")}
@@ -420,6 +437,16 @@ def holdout_capped_features(
     )
 
 
+def orders_of_waiting_people(clean: CleanTables) -> DataFrame:
+    """Open orders (``is_open``) and the labelled orders of the same people; all others have no part in their history."""
+    people = customer_key_resolution(clean.customers)
+    waiting = rows_of_few(people, open_orders(clean.orders), "customer_id")
+    records = rows_of_few(people, waiting, "customer_key")
+    is_open = F.col("order_delivered_customer_date").isNull().alias("is_open")
+    orders = cohort_orders(clean.orders).unionByName(open_orders(clean.orders)).select("*", is_open)
+    return rows_of_few(orders, records, "customer_id")
+
+
 def open_order_features(clean: CleanTables, caps: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per open order with the feature table's columns, except the label.
 
@@ -427,9 +454,8 @@ def open_order_features(clean: CleanTables, caps: DataFrame, parts: int | None =
     still under way says nothing about later ones. Each labelled order leaves a state behind (the orders
     so far, its time, the value of the last three). An open order takes the latest state of its customer.
     """
-    is_open = F.col("order_delivered_customer_date").isNull().alias("is_open")
-    orders = cohort_orders(clean.orders).unionByName(open_orders(clean.orders)).select("*", is_open)
-    context = materialize(order_context(clean, caps, orders, further=["is_open"]), "open_and_labelled")
+    orders = materialize(orders_of_waiting_people(clean), "orders_of_waiting_people")
+    context = materialize(order_context(clean.of_orders(orders), caps, orders, further=["is_open"]), "open_and_labelled")
 
     order = ["order_purchase_timestamp", "order_id"]
     labelled = sequence_history(

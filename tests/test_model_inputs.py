@@ -100,6 +100,18 @@ def test_later_items_never_change_the_kept_caps(spark):
     assert uncapped.order_id == "c" and uncapped.item_value_capped == 622
 
 
+def test_only_people_with_open_orders_are_described(built, monkeypatch):
+    clean, store, _ = built
+    described = []
+    context = features.order_context
+    monkeypatch.setattr(features, "order_context", lambda *args, **kinds: described.append(context(*args, **kinds)) or described[0])
+    features.open_order_features(clean, features.no_caps(store.sparkSession))
+    people = {True: set(), False: set()}
+    for row in described[0].select("is_open", "customer_key").collect():
+        people[row.is_open].add(row.customer_key)
+    assert people[False] <= people[True] and described[0].where("NOT is_open").count() < store.count()
+
+
 def test_caps_are_fitted_on_stored_money(built, monkeypatch):
     clean, _, _ = built
     fitted = []
