@@ -411,7 +411,10 @@ def open_order_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate the model on features under the training period's caps; store both."""
-    clean = _clean(spark, folder)
+    return _train(spark, folder, _clean(spark, folder))
+
+
+def _train(spark: SparkSession, folder: str, clean: features.CleanTables) -> DataFrame:
     rows = features.add_history(features.order_context(clean, _fit_training_caps(spark, folder, clean)))
     return modeling.train_and_evaluate(rows, work_path(spark, "models", "late_delivery", source_tag(folder)))
 
@@ -419,10 +422,11 @@ def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def late_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score open orders with the stored model and its caps; both are fitted first if there are none."""
     root = work_path(spark, "models", "late_delivery", source_tag(folder))
+    clean = _clean(spark, folder).with_stored_people()
     if modeling.load_model(spark, root) is None:
-        late_delivery_classifier(spark, folder)
+        _train(spark, folder, clean)
     caps = sinks.read_current(spark, work_path(spark, "training_caps", source_tag(folder)))
-    rows = features.open_order_features(_clean(spark, folder), caps)
+    rows = features.open_order_features(clean, caps)
     return modeling.score_open_orders(rows, modeling.load_model(spark, root))
 
 
