@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.plans import audit, cleaning, features, insights
 from quayside.sources.tables import read_table, read_tables
 from quayside.streaming import cleaning as stream_cleaning
-from quayside.streaming import counters, features as stream_features
+from quayside.streaming import changelog, counters, features as stream_features
 from tests.oracle import bag
 
 TABLES = (
