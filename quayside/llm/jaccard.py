@@ -11,6 +11,7 @@ with the first member bounds their own overlap too tightly are skipped. Only wha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,31 @@ FREQUENT_SHINGLES = 4_000_000
 MANY_IDS = 20
 """A text that more ids share than this is looked up from a small table instead of by a shuffle."""
 _EARLY = np.uint64(3 * (1 << 64) // 10)
+_RANGES = np.arange(1, 16, dtype=np.uint64) << np.uint64(60)
+"""Where the hashes of a batch are cut, so that they are counted in ranges of a sixteenth."""
 _ROWS = 512
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, _ROWS):
-        part = batch.slice(start, _ROWS)
-        yield from zip(part["doc_id"].to_pylist(), shingle_sets(part["text"].to_pylist()), strict=True)
+        yield batch.slice(start, _ROWS)
+
+
+def count_shingles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``shingle`` and ``seen`` of the early shingles of a batch of texts and of those that several texts share.
+
+    The hashes are sorted in place and counted range by range, so that little more than two copies
+    of them is held at a time.
+    """
+    parts = [np.concatenate([*shingle_sets(part["text"].to_pylist()), np.empty(0, np.uint64)]) for part in _parts(batch)]
+    shingles = np.concatenate([*parts, np.empty(0, np.uint64)])
+    del parts
+    shingles.sort()
+    for same_range in np.split(shingles, np.searchsorted(shingles, _RANGES)):
+        hashes, counts = np.unique(same_range, return_counts=True)
+        kept = (counts > 1) | (hashes < _EARLY)
+        columns = [pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["shingle", "seen"])
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -47,12 +66,7 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles for _, shingles in _sets(batch)]
-            hashes, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            kept = (counts > 1) | (hashes < _EARLY)
-            columns = [pa.array(hashes[kept].view(np.int64)), pa.array(counts[kept], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["shingle", "seen"])
+        return chain.from_iterable(map(count_shingles, batches))
 
     counted = texts.mapInArrow(reported, "shingle long, seen long").groupBy("shingle").agg(F.sum("seen").alias("seen"))
     counted = materialize(counted.where("seen >= 4"), "frequent-shingles")
@@ -79,9 +93,9 @@ def index_entries(texts: DataFrame) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = frequent.value
-        for batch in batches:
+        for part in chain.from_iterable(map(_parts, batches)):
             docs, sizes, kept = [], [], []
-            for doc, shingles in _sets(batch):
+            for doc, shingles in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"].to_pylist()), strict=True):
                 if not len(shingles):
                     continue
                 if len(hashes):
@@ -130,8 +144,7 @@ def compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(start, _ROWS)
+            for part in _parts(batch):
                 left, right = (shingle_sets(part[f"text_{side}"].to_pylist()) for side in "ab")
                 counts = [(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))) for x, y in zip(left, right, strict=True)]
                 columns = [part["a"], part["b"], *(pa.array(column, pa.int32()) for column in zip(*counts, strict=True))]

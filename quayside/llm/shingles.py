@@ -9,7 +9,7 @@ import numpy as np
 WORDS = 5
 """Words per shingle."""
 
-_CHUNK = 1 << 21
+_CHUNK = 1 << 18
 _draw = np.random.default_rng(20240229)
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
