@@ -15,18 +15,24 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import limit_batches
+
 _ROWS = 256
 """Documents per Arrow batch that the operators return, to bound a task's memory."""
-_CACHE = 1_000_000
-"""Words whose tokens a task remembers."""
+_CACHE = 250_000
+"""Words whose ids a task remembers."""
+_ARCS = 100_000
+"""Arcs that are kept in the transition table."""
 
 
 def byte_letters() -> list[str]:
@@ -48,19 +54,21 @@ class TokenAutomaton:
         self._cut: dict[tuple[str, str], int] = {}
         self._gadget: dict[str, tuple[int, str, str]] = {}
         self._table: dict[tuple[str, str], bool] = {}
+        # Halves and results refer to the vocabulary's own strings instead of holding copies.
+        own = {token: token for token in vocabulary}
         for rank, (left, right) in enumerate(merges):
-            self._add_gadget(rank, left, right)
+            self._add_gadget(rank, own.get(left, left), own.get(right, right), own.get(left + right, left + right))
 
-    def _add_gadget(self, rank: int, left: str, right: str) -> None:
+    def _add_gadget(self, rank: int, left: str, right: str, merged: str) -> None:
         self._cut.setdefault((left, right), rank)
-        self._gadget.setdefault(left + right, (rank, left, right))
+        self._gadget.setdefault(merged, (rank, left, right))
 
     def follows(self, token: str, after: str) -> bool:
         """Whether the automaton has an arc ``token`` from the state reached by ``after``."""
         key = (after, token)
         known = self._table.get(key)
         if known is None:
-            if len(self._table) > 500_000:
+            if len(self._table) >= _ARCS:
                 self._table.clear()
             known = self._table[key] = self._resolve(after, token)
         return known
@@ -142,49 +150,54 @@ class WordEncoder:
         split = next(p for p in tokenizer["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.markers = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
 
     def _letters(self, word: str) -> str:
         return word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
 
-    def _chunk(self, chunk: str) -> list[int]:
-        """Ids of a piece of normalized text without white space."""
-        ids = []
-        for word in [chunk] if chunk.isalpha() else self.words.findall(chunk):
-            found = self.cache.get(word) if word != chunk else None
-            if found is None:
-                spelled = word if word.isascii() and word.isprintable() else self._letters(word)
-                found = [self.automaton.ids[token] for token in self.automaton.path(spelled, self.suffix)]
-                if len(word) <= 64:
-                    self.cache[word] = found
-            ids += found
+    def _word(self, word: str) -> bytes:
+        spelled = word if word.isascii() and word.isprintable() else self._letters(word)
+        return array("i", [self.automaton.ids[token] for token in self.automaton.path(spelled, self.suffix)]).tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Packed ids of a piece of normalized text without white space."""
         if len(self.cache) >= _CACHE:
             self.cache.clear()
+        if chunk.isalpha():
+            ids = self._word(chunk)
+        else:
+            found = []
+            for word in self.words.findall(chunk):
+                known = self.cache.get(word) or self._word(word)
+                if len(word) <= 64:
+                    self.cache[word] = known
+                found.append(known)
+            ids = b"".join(found)
         if len(chunk) <= 64:
             self.cache[chunk] = ids
         return ids
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str) -> bytes:
         # A capital sigma is lower-cased without regard to its place in the word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         # str.split() also cuts at four control characters that are not white space in Unicode.
         odd = any(mark in text for mark in "\x1c\x1d\x1e\x1f")
-        ids, known = [], self.cache
-        for chunk in regex.split(r"\p{White_Space}+", text) if odd else text.split():
-            found = known.get(chunk)
-            ids += self._chunk(chunk) if found is None else found
-        return ids
+        chunks = regex.split(r"\p{White_Space}+", text) if odd else text.split()
+        known = self.cache.get
+        return b"".join([known(chunk) or self._chunk(chunk) for chunk in chunks])
 
-    def encode(self, text: str | None) -> list[int]:
-        """Token ids of a text; none for a null or empty one."""
+    def packed(self, text: str | None) -> bytes:
+        """Token ids of a text as 32-bit integers, which take a fraction of a list's memory."""
         if not text:
-            return []
+            return b""
         if self.markers is None or "<" not in text:
             return self._plain(text)
-        ids = []
-        for part in self.markers.split(text):
-            ids += [self.special[part]] if part in self.special else self._plain(part)
-        return ids
+        parts = self.markers.split(text)
+        return b"".join([array("i", [self.special[part]]).tobytes() if part in self.special else self._plain(part) for part in parts])
+
+    def encode(self, text: str | None) -> list[int]:
+        """Token ids of a text; none for a null or empty one."""
+        return array("i", self.packed(text)).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs that ``ids`` name, joined by a space."""
@@ -193,6 +206,7 @@ class WordEncoder:
 
 def _shared_encoder(documents: DataFrame, tokenizer_file: str):
     """Compile the vocabulary once and send it to the executors; its size does not depend on data."""
+    limit_batches(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         return documents.sparkSession.sparkContext.broadcast(WordEncoder(file.read()))
 
@@ -208,8 +222,10 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                ids = [encoder.value.encode(text.as_py()) for text in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
+                ids = [encoder.value.packed(text.as_py()) for text in part["text"]]
+                ends = np.cumsum([0, *(len(one) // 4 for one in ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "token_ids"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(encode, "doc_id long, token_ids array<int>")

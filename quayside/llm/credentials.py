@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.session import limit_batches
+
 BASE_KINDS = ("assign", "access", "hex")
 CHECKED_KIND = "checked"
 SPANS_TYPE = T.ArrayType(
@@ -150,11 +152,13 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     Whole texts are scanned row by row, without a shuffle. Null and empty texts have no spans;
     repeated rows stay; other columns are ignored.
     """
+    limit_batches(documents.sparkSession)
     return documents.select("doc_id", secret_spans("text").alias("spans"))
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """All documents and columns, with the secrets in ``text`` replaced by a mark."""
+    limit_batches(documents.sparkSession)
     return documents.withColumn("text", redacted("text"))
 
 

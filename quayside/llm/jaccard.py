@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quayside.llm.common import broadcast_if_small, text_key, without_listed, without_repeats
 from quayside.llm.components import connected_components
 from quayside.llm.shingles import shingle_sets
-from quayside.session import materialize
+from quayside.session import limit_batches, materialize
 
 SIMILARITY = 80
 """Least Jaccard similarity of linked documents, in percent."""
@@ -190,6 +190,7 @@ def _unconnected_pairs(lists: DataFrame, compared: DataFrame, components: DataFr
 
 def similar_components(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set sizes (doc, size) and components (id, component) of different texts (doc_id, text)."""
+    limit_batches(texts.sparkSession)
     entries = materialize(index_entries(texts), "index-entries")
     lists = materialize(index_lists(entries), "index-lists")
     near = lists.where(f"doc != first_doc AND least(size - place, first_size - first_place) >= {_needed('size', 'first_size')}")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.common import held_out, text_key, training_rows, whole_text, without_listed
-from quayside.session import materialize
+from quayside.session import limit_batches, materialize
 
 TRAINING_ROWS = 12_000
 """Most labelled documents that lexicons, trees and curve are fitted on."""
@@ -100,6 +100,7 @@ def learn_lexicon(rows: DataFrame, term: Column, min_share: float = 0.002, lift:
 
 def feature_table(rows: DataFrame, lexicons: Lexicons, *kept: str) -> DataFrame:
     """``features`` (array of double) of each text beside the ``kept`` columns."""
+    limit_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(lexicons)
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "quayside"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark send at most 8 MB at once to Python functions, unless the session has a limit of its own.
+
+    Spark's own limit of 64 MB is held several times over by every running task: while the batch grows
+    in the executor, in the Python worker, and in what a function derives from it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under this library's folder in the shared root."""
     return "/".join([shared_root(spark), _APP_FOLDER, *parts])
